@@ -13,20 +13,29 @@ def _table_location(spark: SparkSession, name: str) -> str:
     return output_path(spark, "tables", spark.catalog.currentDatabase(), name)
 
 
+def _current_location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for r in rows:
+        if r.col_name == "Location":
+            return r.data_type
+    return None
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as catalog table ``name``, replacing its rows and schema.
 
-    A table the catalog already knows keeps its location.  A new table is
+    The table keeps its location when the catalog knows it; a new table is
     created over a folder under the session's output folder, so a table
     written by an earlier session whose catalog is gone is replaced instead of
     colliding with its leftover files.  A table is never overwritten while the
     plan reads it; callers materialise such input first.  Returns the stored table.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
-    if not spark.catalog.tableExists(name):
-        writer = writer.option("path", _table_location(spark, name))
-    writer.saveAsTable(name)
+    location = None
+    if spark.catalog.tableExists(name):
+        location = _current_location(spark, name)
+    location = location or _table_location(spark, name)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 
