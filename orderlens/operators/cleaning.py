@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import coerce_decimal, text_issue
-from orderlens.functions.text import UNKNOWN_CATEGORY, fill_missing_category
+from orderlens.functions.text import MISSING_MARKERS, UNKNOWN_CATEGORY, fill_missing_category
 
 CLEANED_COLUMNS = ["id", "category", "price", "quantity", "total_value"]
 
@@ -31,6 +31,18 @@ def clean_export(dirty: DataFrame, fill: str = UNKNOWN_CATEGORY) -> DataFrame:
     )
 
 
+def raw_category_filter(category: str) -> Column:
+    """A filter on the raw export that keeps every row whose cleaned category can equal ``category``.
+
+    It is a plain comparison on the stored column, so Spark pushes it into the
+    Parquet scan; the exact test on the cleaned category still follows.
+    """
+    raw = F.col("category")
+    if category == UNKNOWN_CATEGORY:
+        return raw.isNull() | (raw == F.lit("")) | raw.isin(*MISSING_MARKERS) | (raw == F.lit(category))
+    return raw == F.lit(category)
+
+
 def is_complete(price: str = "price", quantity: str = "quantity") -> Column:
     return F.col(price).isNotNull() & F.col(quantity).isNotNull()
 

@@ -353,7 +353,11 @@ def load_sales_report(spark: SparkSession, data_dir: str,
 def revenue_summary_for_category(spark: SparkSession, data_dir: str,
                                  min_total_value: float = DEFAULT_MIN_TOTAL_VALUE,
                                  category: str | None = None) -> DataFrame:
-    return reports.summary_at_least(_complete_lines(spark, data_dir), min_total_value, category)
+    """Summed line value per category at or above the threshold, optionally for one category."""
+    dirty = tables.sales_dirty(spark, data_dir)
+    if category is not None:
+        dirty = dirty.where(cleaning.raw_category_filter(category))
+    return reports.summary_at_least(cleaning.cleaned_complete_rows(dirty), min_total_value, category)
 
 
 def category_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,19 +14,22 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
+# NULL is written as an empty field and an empty text as a quoted "".  Like
+# other CSV readers, the reader takes both back as NULL.
+_CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a headered CSV folder, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a headered CSV folder; with no schema, types are inferred (an extra pass)."""
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_READ_OPTIONS)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     return reader.csv(path)
 
@@ -34,10 +37,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> str:
     """Write ``df`` as a Parquet folder partitioned by ``columns``, replacing it fully.
 
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition instead of one file per (task, partition) pair.
+    Rows are clustered by the partition columns with a ``rebalance`` hint, so
+    each task writes few files per partition, and adaptive execution splits a
+    partition that holds a large share of the rows (a busy month) over several
+    tasks instead of one.
     """
-    (df.repartition(*columns)
+    (df.hint("rebalance", *columns)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .partitionBy(*columns)
@@ -51,7 +56,7 @@ def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> str:
     Spark stages the new files and swaps each partition in at job commit, so a
     stopped job leaves the old partition content in place.
     """
-    (df.repartition(*columns)
+    (df.hint("rebalance", *columns)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*columns)
