@@ -12,8 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shape of an order-date text: a date, then optionally 'T' or a space
-# and a time of day (hh:mm, hh:mm:ss or hh:mm:ss.fraction).
+# The date part: four, two and two ASCII digits separated by dashes.
+DATE_HEAD_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+# Accepted time-of-day suffix after the date: 'T' or a space, then hh:mm,
+# hh:mm:ss or hh:mm:ss.fraction.
+TIME_SUFFIX_PATTERN = r"^[T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?$"
+
+# The whole accepted shape, for readers that prefer one pattern.
 ORDER_DATE_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
@@ -25,12 +31,22 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_order_date(text: Column | str) -> Column:
-    """Strictly parse order-date text to a DATE, NULL when not a valid date."""
+    """Strictly parse order-date text to a DATE, NULL when not a valid date.
+
+    The first ten characters must be four, two and two ASCII digits separated
+    by dashes (a simple anchored pattern) and a longer text must continue with
+    a time of day (its pattern is only tried on those rows).  Those ten
+    characters then go through Spark's date cast, which yields NULL for days a
+    month does not have (2025-02-30) and months outside 1-12.  Year 0000 is not
+    a calendar year.
+    """
     t = _col(text)
-    return F.when(
-        t.rlike(ORDER_DATE_PATTERN),
-        F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"),
+    head = F.substring(t, 1, 10)
+    shape_ok = head.rlike(DATE_HEAD_PATTERN) & (F.substring(t, 1, 4) != F.lit("0000"))
+    suffix_ok = F.when(F.length(t) == 10, F.lit(True)).otherwise(
+        t.substr(F.lit(11), F.length(t)).rlike(TIME_SUFFIX_PATTERN)
     )
+    return F.when(shape_ok & suffix_ok, head.try_cast("date"))
 
 
 def order_year(text: Column | str) -> Column:

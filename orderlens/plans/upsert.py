@@ -84,10 +84,26 @@ def committed_batches(spark: SparkSession, log_path: str) -> set[str]:
     return {r.batch for r in spark.read.schema(_LOG_SCHEMA).parquet(log_path).distinct().collect()}
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, fact_path: str, stage_path: str) -> None:
-    """Merge one batch of fact versions into the partitioned fact folder."""
+def _partition_values(spark: SparkSession, path: str) -> set[tuple]:
+    """(year, month) partitions present in a partitioned folder, from its file listing."""
+    found = set()
+    for f in spark.read.parquet(path).inputFiles():
+        parts = dict(p.split("=", 1) for p in f.split("/") if "=" in p and p.split("=", 1)[0] in PARTITIONS)
+        y, m = parts.get("year"), parts.get("month")
+        found.add((None if y in (None, "__HIVE_DEFAULT_PARTITION__") else int(y),
+                   None if m in (None, "__HIVE_DEFAULT_PARTITION__") else int(m)))
+    return found
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, fact_path: str, stage_path: str,
+                fact_exists: bool = True) -> None:
+    """Merge one batch of fact versions into the partitioned fact folder.
+
+    Only the partitions that hold the batch's orders now, or will hold their new
+    versions, are read and rewritten.
+    """
     incoming = latest_per_order(batch)
-    if not _exists(spark, fact_path):
+    if not fact_exists:
         overwrite_partitions(incoming.select(*UPSERT_COLUMNS), fact_path, PARTITIONS)
         return
     fact = read_fact(spark, fact_path)
@@ -95,16 +111,16 @@ def merge_batch(spark: SparkSession, batch: DataFrame, fact_path: str, stage_pat
         incoming.select("order_id"), "order_id", "left_semi"
     ).select(*PARTITIONS)
     touched = holders.unionByName(incoming.select(*PARTITIONS)).distinct().collect()
-    keys = [(r.year, r.month) for r in touched]
+    keys = {(r.year, r.month) for r in touched}
     in_touched = F.lit(False)
     for y, m in keys:
         in_touched = in_touched | (F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)))
     merged = latest_per_order(fact.where(in_touched).unionByName(incoming.select(*UPSERT_COLUMNS)))
-    merged.write.mode("overwrite").parquet(stage_path)
-    staged = spark.read.parquet(stage_path).select(*UPSERT_COLUMNS)
-    present = {(r.year, r.month) for r in staged.select(*PARTITIONS).distinct().collect()}
+    # Stage first: the fact folder is never overwritten by a plan that reads it.
+    merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(stage_path)
+    staged = spark.read.schema(UPSERT_SCHEMA).parquet(stage_path).select(*UPSERT_COLUMNS)
     overwrite_partitions(staged, fact_path, PARTITIONS)
-    for y, m in set(keys) - present:
+    for y, m in keys - _partition_values(spark, stage_path):
         # Every order of this partition moved to another one: leave it empty.
         part = os.path.join(
             fact_path,
@@ -114,25 +130,49 @@ def merge_batch(spark: SparkSession, batch: DataFrame, fact_path: str, stage_pat
         staged.drop(*PARTITIONS).limit(0).write.mode("overwrite").parquet(part)
 
 
+# Largest number of feed rows merged in one pass when several batches are pending.
+MAX_ROWS_PER_MERGE = 5_000_000
+
+
+def _merge_groups(sizes: list[tuple[str, int]], max_rows: int) -> list[list[str]]:
+    """Consecutive pending batches grouped while their rows stay within ``max_rows``."""
+    groups, current, rows = [], [], 0
+    for key, n in sizes:
+        if current and rows + n > max_rows:
+            groups.append(current)
+            current, rows = [], 0
+        current.append(key)
+        rows += n
+    if current:
+        groups.append(current)
+    return groups
+
+
 def upsert_fact_sales(raw: DataFrame, fact_path: str, state_path: str,
-                      batch_key=None) -> DataFrame:
+                      batch_key=None, max_rows_per_merge: int = MAX_ROWS_PER_MERGE) -> DataFrame:
     """Merge the feed into the fact folder batch by batch, in arrival order.
 
     ``batch_key`` is a column naming each record's batch, ordered like arrival
     (default: the arrival month of ingest_ts, ``yyyy-MM``).  Batches already
     in the commit log under ``state_path`` are skipped, so calling this again
-    after a stop resumes where it left off.  Returns the final fact content.
+    after a stop resumes where it left off.  When several batches are pending
+    (catching up after a stop, or a first load), consecutive ones are merged in
+    one pass of at most ``max_rows_per_merge`` rows; the latest version of an
+    order wins whichever way batches are grouped, so the result is the same.
+    Returns the final fact content.
     """
     spark = raw.sparkSession
     key = batch_key if batch_key is not None else F.date_format("ingest_ts", "yyyy-MM")
     keyed = raw.withColumn("_batch", key.cast("string"))
-    batches = [r._batch for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
+    sizes = [(r._batch, r["count"]) for r in keyed.groupBy("_batch").count().orderBy("_batch").collect()]
     log_path = os.path.join(state_path, "committed")
     done = committed_batches(spark, log_path)
-    for b in batches:
-        if b in done:
-            continue
-        batch = fact_versions(keyed.where(F.col("_batch") == F.lit(b)))
-        merge_batch(spark, batch, fact_path, os.path.join(state_path, "stage", f"batch={b}"))
-        spark.createDataFrame([(b,)], _LOG_SCHEMA).write.mode("append").parquet(log_path)
+    pending = [(k, n) for k, n in sizes if k not in done]
+    fact_exists = _exists(spark, fact_path)
+    for group in _merge_groups(pending, max_rows_per_merge):
+        batch = fact_versions(keyed.where(F.col("_batch").isin(group)))
+        stage = os.path.join(state_path, "stage", f"batch={group[0]}")
+        merge_batch(spark, batch, fact_path, stage, fact_exists)
+        fact_exists = True
+        spark.createDataFrame([(b,) for b in group], _LOG_SCHEMA).write.mode("append").parquet(log_path)
     return read_fact(spark, fact_path)

@@ -29,7 +29,8 @@ def _one_col(spark, values, ddl="v string"):
 def test_order_dates_parse_strictly(spark):
     texts = ["2025-03-04", "2024-02-29", "2025-07-04T09:15:00", "2025-07-04 09:15", "2025-02-30",
              "2025-13-01", "31/12/2024", "2024-3-7", " 2024-08-09", "", "n/a", None, "20240517",
-             "2025-07-04T25:00:00", "２０２５-01-01"]
+             "2025-07-04T25:00:00", "２０２５-01-01", "0000-01-01", "2025-00-10", "2025-01-00",
+             "2025-01-01T10:00junk", "2025-01-01T"]
     rows = _one_col(spark, texts).select(
         parse_order_date("v").alias("d"), order_year("v").alias("y"), order_month("v").alias("m")
     ).collect()

@@ -70,16 +70,21 @@ def test_upsert_resumes_and_ignores_batch_split(spark, small_dir, scratch):
     base = fresh_dir(scratch, "upsert")
     # Stop after the first three arrival months, then resume.
     first = raw.where(F.date_format("ingest_ts", "yyyy-MM") <= "2024-03")
-    upsert.upsert_fact_sales(first, f"{base}/a/fact", f"{base}/a/state")
-    resumed = upsert.upsert_fact_sales(raw, f"{base}/a/fact", f"{base}/a/state")
+    upsert.upsert_fact_sales(first, f"{base}/a/fact", f"{base}/a/state", max_rows_per_merge=1)
+    resumed = upsert.upsert_fact_sales(raw, f"{base}/a/fact", f"{base}/a/state", max_rows_per_merge=1)
     assert resumed.count() == expected
     assert_rows_equal(resumed.collect(), truth.collect())
 
     # Quarterly batches give the same final table.
     quarters = F.concat(F.year("ingest_ts").cast("string"), F.lit("-Q"), F.quarter("ingest_ts").cast("string"))
-    other = upsert.upsert_fact_sales(raw, f"{base}/b/fact", f"{base}/b/state", batch_key=quarters)
+    other = upsert.upsert_fact_sales(raw, f"{base}/b/fact", f"{base}/b/state", batch_key=quarters,
+                                     max_rows_per_merge=1)
     assert_rows_equal(other.collect(), truth.collect())
 
+    # Catching up in merged groups of pending batches gives the same table too.
+    grouped = upsert.upsert_fact_sales(raw, f"{base}/c/fact", f"{base}/c/state", max_rows_per_merge=1500)
+    assert_rows_equal(grouped.collect(), truth.collect())
+
 
 def test_dirty_export_chain_rerun_is_stable(spark, small_dir):
     first = {r.output: r.rows for r in q.dirty_export_to_reports(spark, small_dir).collect()}
