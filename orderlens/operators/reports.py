@@ -65,6 +65,37 @@ def summary_at_least(df: DataFrame, min_total_value: float = 30.0,
     )
 
 
+# Summed line value per category kept at or above a threshold; :category, when
+# bound to a value, restricts the sum to that category.  Values are bound, never
+# spliced into the text.
+SUMMARY_AT_LEAST_SQL = """
+SELECT category, SUM(total_value) AS total_value_sum
+FROM {view}
+GROUP BY category
+HAVING SUM(total_value) >= :min_total_value
+"""
+SUMMARY_FOR_CATEGORY_SQL = """
+SELECT category, SUM(total_value) AS total_value_sum
+FROM {view}
+WHERE category = :category
+GROUP BY category
+HAVING SUM(total_value) >= :min_total_value
+"""
+
+
+def summary_at_least_sql(lines: DataFrame, min_total_value: float = 30.0,
+                         category: str | None = None, view: str = "sales_lines") -> DataFrame:
+    """:func:`summary_at_least` written as parameterized SQL over a temporary view of ``lines``."""
+    from orderlens.sources.catalog import run_sql
+
+    lines.createOrReplaceTempView(view)
+    params = {"min_total_value": float(min_total_value)}
+    if category is None:
+        return run_sql(lines.sparkSession, SUMMARY_AT_LEAST_SQL.format(view=view), params)
+    params["category"] = category
+    return run_sql(lines.sparkSession, SUMMARY_FOR_CATEGORY_SQL.format(view=view), params)
+
+
 def grand_total(df: DataFrame, value: str = "total_value",
                 alias: str = "total_revenue") -> DataFrame:
     """One row with the sum of non-null values; 0.0 for an empty or all-NULL input."""

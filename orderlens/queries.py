@@ -357,7 +357,7 @@ def revenue_summary_for_category(spark: SparkSession, data_dir: str,
     dirty = tables.sales_dirty(spark, data_dir)
     if category is not None:
         dirty = dirty.where(cleaning.raw_category_filter(category))
-    return reports.summary_at_least(cleaning.cleaned_complete_rows(dirty), min_total_value, category)
+    return reports.summary_at_least_sql(cleaning.cleaned_complete_rows(dirty), min_total_value, category)
 
 
 def category_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:
