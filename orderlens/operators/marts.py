@@ -9,7 +9,7 @@ never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_order_date
@@ -68,9 +68,11 @@ def with_revenue_share(stats: DataFrame, column: str = "total_revenue",
                        alias: str = "revenue_share_pct") -> DataFrame:
     """Add ``100 × column / sum(column)`` rounded to 2 dp; NULL on a zero or NULL total.
 
-    The grand total is a scalar subquery over the (small) aggregated input.
+    ``stats`` is an aggregate (one row per group).  The grand total is a window
+    over those rows, so the source is scanned once and the window's single
+    partition holds one row per group.
     """
-    grand = stats.agg(F.sum(column)).scalar()
+    grand = F.sum(column).over(Window.partitionBy())
     return stats.withColumn(alias, percent(F.col(column), grand))
 
 

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import percent, round_half_away, safe_ratio
 
 
-def _total(df: DataFrame, column: str) -> Column:
-    """Grand total of ``column`` as a scalar subquery (computed once)."""
-    return df.agg(F.sum(column)).scalar()
+def _total(column: str) -> Column:
+    """Grand total of ``column`` over an aggregated frame (one row per group).
+
+    A window over the aggregated rows keeps the total in the same plan, so the
+    source is scanned once; the window's single partition holds one row per
+    group, not raw rows.
+    """
+    return F.sum(column).over(Window.partitionBy())
 
 
 def category_revenue_sum(df: DataFrame, key: str = "category",
@@ -153,7 +158,7 @@ def category_feature_table(sales: DataFrame, key: str = "category",
         F.min(value).cast("double").alias("min_order_value"),
         F.max(value).cast("double").alias("max_order_value"),
     )
-    grand = _total(stats, "total_revenue")
+    grand = _total("total_revenue")
     share = round_half_away(
         round_half_away(safe_ratio(F.col("total_revenue"), grand), 2) * F.lit(100.0), 0
     )

@@ -30,3 +30,15 @@ def category_spelling_variants(raw: DataFrame, column: str = "category") -> Data
         .getItem(0).getField("spelling").alias("dominant"),
     )
     return grouped.where(F.col("n_spellings") >= 2).select("normalized", "spellings", "rows", "dominant")
+
+
+def category_canonical_labels(variants: DataFrame) -> DataFrame:
+    """One row per stored spelling of a label with variants: the spelling, its
+    normalized form and the dominant spelling to merge it into.
+
+    ``variants`` is the output of :func:`category_spelling_variants` (one row
+    per normalized label), so the explode works on a small frame.
+    """
+    return variants.select(
+        F.explode("spellings").alias("spelling"), "normalized", F.col("dominant").alias("canonical")
+    )

@@ -30,6 +30,7 @@ from orderlens.operators import (
     variants,
 )
 from orderlens.operators.generate import GeneratorParams, generate_orders
+from orderlens.operators.joins import fits_broadcast
 from orderlens.plans import bi_refresh, dirty_export, ingest, upsert
 from orderlens.sources import tables
 from orderlens.streaming import jobs as streams
@@ -39,6 +40,8 @@ DEFAULT_MIN_TOTAL_VALUE = 30.0
 DEFAULT_DEPARTMENT = "Operations"
 DEFAULT_REBUILD_YEAR, DEFAULT_REBUILD_MONTH = 2025, 11
 DEFAULT_SAMPLE_FRACTION, DEFAULT_SAMPLE_SEED = 0.01, 42
+# Largest price list turned into a literal map inside the generator's expressions.
+MAX_LITERAL_PRICES = 10_000
 
 
 def _tag(data_dir: str) -> str:
@@ -91,6 +94,15 @@ def refresh_bi_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi_refresh.refresh_bi_marts(_raw(spark, data_dir))
 
 
+def monthly_sales_mart_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mart over the latest delivered version of each order.
+
+    Corrected re-sends replace the earlier version instead of adding to it, and
+    exact re-deliveries count once, so revenue and order counts are per order.
+    """
+    return marts.monthly_sales(marts.build_fact(quality.latest_order_versions(_raw(spark, data_dir))))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's order count and revenue against the fact's."""
     fact = _fact(spark, data_dir)
@@ -196,6 +208,11 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.category_spelling_variants(_raw(spark, data_dir))
 
 
+def category_canonical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge map for category labels: each variant spelling and the dominant spelling it belongs to."""
+    return variants.category_canonical_labels(variants.category_spelling_variants(_raw(spark, data_dir)))
+
+
 # --- feed quality ---------------------------------------------------------
 
 def ingest_sales_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +313,10 @@ def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     by = {}
     for r in fitted:
         by.setdefault(r.parameter, {})[r.level] = r.estimate
-    prices = {r.category: r.base_price for r in tables.price_list(spark, data_dir).collect()}
+    price_list = tables.price_list(spark, data_dir)
+    if not fits_broadcast(price_list, MAX_LITERAL_PRICES):
+        raise ValueError(f"price list has more than {MAX_LITERAL_PRICES} rows; too large for a literal map")
+    prices = {r.category: r.base_price for r in price_list.collect()}
     n = raw.count()
     params = GeneratorParams(
         start_date="2024-01-01",

@@ -470,3 +470,18 @@ SELECT order_date, COUNT(*) FILTER (WHERE NOT is_late) AS on_time_records,
        SUM(total_value) FILTER (WHERE NOT is_late) AS on_time_revenue
 FROM d WHERE order_date IS NOT NULL GROUP BY order_date
 """
+
+MONTHLY_SALES_MART_LATEST_SQL = f"""
+WITH latest AS (SELECT * FROM sales_raw
+                QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_ts DESC) = 1),
+fact AS (SELECT CAST(year({_ORDER_DATE}) AS INTEGER) AS year, CAST(month({_ORDER_DATE}) AS INTEGER) AS month,
+                total_value FROM latest)
+SELECT year, month, SUM(total_value) AS total_revenue, COUNT(*) AS orders_count,
+       AVG(total_value) AS avg_order_value
+FROM fact GROUP BY year, month
+"""
+
+CATEGORY_CANONICAL_LABELS_SQL = f"""
+WITH v AS ({CATEGORY_SPELLING_VARIANTS_SQL})
+SELECT unnest(spellings) AS spelling, normalized, dominant AS canonical FROM v
+"""

@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_order_date
-from orderlens.functions.numbers import percent
-from orderlens.operators.marts import build_fact
+from orderlens.operators.marts import build_fact, with_revenue_share
 from orderlens.operators.quality import clean_records, quarantine_records, with_validation
 from orderlens.session import checkpoint_path, output_path
 from orderlens.sources.tables import SALES_RAW_SCHEMA
 
+# Layout of the state and outputs these jobs keep; part of their folder names,
+# so a change of layout starts from fresh checkpoints instead of old state.
+STATE_LAYOUT = "2"
+
 FACT_STREAM_SCHEMA = (
     "order_id BIGINT, order_date DATE, year INT, month INT, category STRING, region STRING, "
     "customer_segment STRING, price DOUBLE, quantity BIGINT, total_value DOUBLE"
@@ -45,7 +48,7 @@ class StreamLocation:
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, feed: "Feed") -> "StreamLocation":
         """Folders keyed by job name and feed, so two feeds never share state."""
-        tag = hashlib.sha1(feed.key.encode("utf-8")).hexdigest()[:12]
+        tag = hashlib.sha1(f"{STATE_LAYOUT}:{feed.key}".encode("utf-8")).hexdigest()[:12]
         return cls(output_path(spark, "streams", job, tag), checkpoint_path(spark, "streams", job, tag))
 
     def out(self, name: str) -> str:
@@ -136,8 +139,7 @@ def _stream_mart(spark, feed, loc, keys, job, with_avg=True, with_share=False) -
             )
         out = state.select(*cols)
         if with_share:
-            grand = out.agg(F.sum("total_revenue")).scalar()
-            out = out.withColumn("revenue_share_pct", percent(F.col("total_revenue"), grand))
+            out = with_revenue_share(out)
         return out
 
     _complete(running, loc.out("result"), loc.chk("result"), job, finish)
