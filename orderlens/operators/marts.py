@@ -81,6 +81,44 @@ def region_segment(fact: DataFrame) -> DataFrame:
     return fact.groupBy("region", "customer_segment").agg(_revenue(), _orders())
 
 
+# Grouping keys of each mart, in the order of their output columns.
+MART_KEYS = {
+    "agg_sales_monthly": ["year", "month"],
+    "agg_category_performance": ["category"],
+    "agg_region_segment": ["region", "customer_segment"],
+}
+
+
+def all_marts(fact: DataFrame) -> dict[str, DataFrame]:
+    """The three marts from one pass over the fact.
+
+    A single aggregation with grouping sets computes every mart's groups
+    (each task combines its rows for all three before the shuffle), and the
+    result, a few rows per month, category and region pair, is checkpointed so
+    the three marts are cut from it without reading the fact again.
+    """
+    keys = ["year", "month", "category", "region", "customer_segment"]
+    sets = list(MART_KEYS.values())
+    grouped = fact.groupingSets(sets, *keys).agg(
+        F.grouping_id().alias("gid"),
+        F.sum("total_value").cast("double").alias("total_revenue"),
+        F.count(F.lit(1)).alias("orders_count"),
+        F.count("total_value").alias("valued"),
+    ).checkpoint()
+    out = {}
+    for name, cols in MART_KEYS.items():
+        gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
+        rows = grouped.where(F.col("gid") == F.lit(gid))
+        avg = F.when(F.col("valued") > 0, F.col("total_revenue") / F.col("valued")).alias("avg_order_value")
+        if name == "agg_region_segment":
+            out[name] = rows.select(*cols, "total_revenue", "orders_count")
+        elif name == "agg_category_performance":
+            out[name] = with_revenue_share(rows.select(*cols, "total_revenue", "orders_count", avg))
+        else:
+            out[name] = rows.select(*cols, "total_revenue", "orders_count", avg)
+    return out
+
+
 def reconcile_marts(fact: DataFrame, marts: dict[str, DataFrame],
                     tolerance: float = 1e-9) -> DataFrame:
     """Compare each mart's order count and revenue with the fact's.

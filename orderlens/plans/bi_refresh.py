@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.marts import (
     FACT_COLUMNS,
+    all_marts,
     build_fact,
     category_performance,
     monthly_sales,
@@ -44,6 +45,8 @@ def refresh_bi_marts(raw: DataFrame, stage_table: str = "sales_raw_stage",
                      fact_table: str = "fact_sales") -> DataFrame:
     """Stage the feed, rebuild the fact and the three marts, and report each table.
 
+    The three marts come from one pass over the stored fact (grouping sets).
+
     Returns one row per written table: table_name, row_count, total_revenue
     (the sum of ``total_value`` for stage and fact, of ``total_revenue`` for
     marts).  The report reads the stored tables, so it describes what was written.
@@ -51,8 +54,8 @@ def refresh_bi_marts(raw: DataFrame, stage_table: str = "sales_raw_stage",
     spark = raw.sparkSession
     stage = replace_table(raw, stage_table)
     fact = replace_table(build_fact(stage), fact_table)
-    for name, make in MART_TABLES.items():
-        replace_table(make(fact), name)
+    for name, mart in all_marts(fact).items():
+        replace_table(mart, name)
     return table_report(spark, [stage_table, fact_table, *MART_TABLES])
 
 

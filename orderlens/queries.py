@@ -106,11 +106,7 @@ def monthly_sales_mart_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's order count and revenue against the fact's."""
     fact = _fact(spark, data_dir)
-    return marts.reconcile_marts(fact, {
-        "agg_sales_monthly": marts.monthly_sales(fact),
-        "agg_category_performance": marts.category_performance(fact),
-        "agg_region_segment": marts.region_segment(fact),
-    })
+    return marts.reconcile_marts(fact, marts.all_marts(fact))
 
 
 def write_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
