@@ -123,3 +123,16 @@ def test_ingest_splits_every_record_once(spark, small_dir):
     assert result.count() == n
     assert spark.table("orders_clean").count() + spark.table("orders_quarantine").count() == n
     assert spark.table("orders_clean").count() == result.where("valid").count()
+
+
+def test_upsert_reapplies_a_batch_cut_off_before_its_commit(spark, small_dir, scratch):
+    raw = tables.sales_raw(spark, small_dir)
+    truth = upsert.latest_per_order(upsert.fact_versions(raw))
+    base = fresh_dir(scratch, "upsert-crash")
+    first = raw.where(F.date_format("ingest_ts", "yyyy-MM") <= "2024-02")
+    upsert.upsert_fact_sales(first, f"{base}/fact", f"{base}/state", max_rows_per_merge=1)
+    # The next month's rows reach the fact folder, but the job stops before logging the batch.
+    march = raw.where(F.date_format("ingest_ts", "yyyy-MM") == "2024-03")
+    upsert.merge_batch(spark, upsert.fact_versions(march), f"{base}/fact", f"{base}/state/stage/crash")
+    resumed = upsert.upsert_fact_sales(raw, f"{base}/fact", f"{base}/state")
+    assert_rows_equal(resumed.collect(), truth.collect())
