@@ -1,4 +1,4 @@
-"""Reference SQL for the named queries, in DuckDB's dialect.
+"""Answer SQL for the named queries, in DuckDB's dialect.
 
 Each constant states, over views named after the tables (``sales_raw``,
 ``sales_dirty``, ``sales_clean``, ``employees``, ``price_list``), what the
