@@ -42,3 +42,16 @@ def category_canonical_labels(variants: DataFrame) -> DataFrame:
     return variants.select(
         F.explode("spellings").alias("spelling"), "normalized", F.col("dominant").alias("canonical")
     )
+
+
+def merge_category_labels(rows: DataFrame, canonical: DataFrame, column: str = "category") -> DataFrame:
+    """Rewrite ``column`` to the canonical spelling of its label; labels without variants stay.
+
+    ``canonical`` is the small merge map of :func:`category_canonical_labels`;
+    it is broadcast after a size check, so the rows are never shuffled for it.
+    """
+    from orderlens.operators.joins import join_small
+
+    mapping = canonical.select(F.col("spelling").alias("_spelling"), F.col("canonical").alias("_canonical"))
+    joined = join_small(rows, mapping, on=rows[column].eqNullSafe(mapping["_spelling"]), how="left")
+    return joined.withColumn(column, F.coalesce(F.col("_canonical"), F.col(column))).drop("_spelling", "_canonical")

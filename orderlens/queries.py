@@ -103,6 +103,17 @@ def monthly_sales_mart_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_sales(marts.build_fact(quality.latest_order_versions(_raw(spark, data_dir))))
 
 
+def category_performance_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category mart after merging label variants into their dominant spelling.
+
+    Case, outer-space and Unicode-form variants of a category stop splitting its
+    revenue; labels without variants are unchanged.
+    """
+    raw = _raw(spark, data_dir)
+    canonical = variants.category_canonical_labels(variants.category_spelling_variants(raw))
+    return marts.category_performance(marts.build_fact(variants.merge_category_labels(raw, canonical)))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's order count and revenue against the fact's."""
     fact = _fact(spark, data_dir)

@@ -485,3 +485,15 @@ CATEGORY_CANONICAL_LABELS_SQL = f"""
 WITH v AS ({CATEGORY_SPELLING_VARIANTS_SQL})
 SELECT unnest(spellings) AS spelling, normalized, dominant AS canonical FROM v
 """
+
+CATEGORY_PERFORMANCE_MERGED_SQL = f"""
+WITH m AS ({CATEGORY_CANONICAL_LABELS_SQL}),
+fact AS (SELECT COALESCE(m.canonical, s.category) AS category, s.total_value
+         FROM sales_raw s LEFT JOIN m ON s.category = m.spelling),
+c AS (SELECT category, SUM(total_value) AS total_revenue, COUNT(*) AS orders_count,
+             AVG(total_value) AS avg_order_value
+      FROM fact GROUP BY category)
+SELECT category, total_revenue, orders_count, avg_order_value,
+       ROUND(100.0 * total_revenue / NULLIF(SUM(total_revenue) OVER (), 0), 2) AS revenue_share_pct
+FROM c
+"""
