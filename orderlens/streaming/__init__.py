@@ -4,6 +4,8 @@ from orderlens.streaming.jobs import (
     Feed,
     StreamLocation,
     read_feed,
+    start_append,
+    start_complete,
     stream_category_performance,
     stream_dedup_orders,
     stream_fact_sales,
@@ -17,6 +19,8 @@ __all__ = [
     "Feed",
     "StreamLocation",
     "read_feed",
+    "start_append",
+    "start_complete",
     "stream_category_performance",
     "stream_dedup_orders",
     "stream_fact_sales",

@@ -20,6 +20,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_order_date
@@ -87,34 +88,51 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, name: str) -> None:
-    _run(
+# Process what has arrived, then stop; pass e.g. {"processingTime": "1 minute"}
+# to the start_* functions to keep a job running.
+CATCH_UP = {"availableNow": True}
+
+
+def start_append(df: DataFrame, path: str, checkpoint: str, name: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Start appending a stream to a Parquet folder through the exactly-once file sink."""
+    return (
         df.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .queryName(name)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
 
-def _complete(df: DataFrame, path: str, checkpoint: str, name: str, finish) -> None:
-    """Run an aggregation in complete mode; each batch rewrites ``path`` from the full state."""
+def start_complete(df: DataFrame, path: str, checkpoint: str, name: str, finish,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Start a streaming aggregation in complete mode; each micro-batch rewrites
+    ``path`` with ``finish`` applied to the full aggregate state (idempotent on replay)."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(path)
 
-    _run(
+    return (
         df.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .outputMode("complete")
         .queryName(name)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
 
+def _append(df: DataFrame, path: str, checkpoint: str, name: str) -> None:
+    _run(start_append(df, path, checkpoint, name))
+
+
+def _complete(df: DataFrame, path: str, checkpoint: str, name: str, finish) -> None:
+    _run(start_complete(df, path, checkpoint, name, finish))
+
+
 def stream_fact_sales(spark: SparkSession, feed: Feed, loc: StreamLocation) -> DataFrame:
     """Append each arriving record to the fact folder as a fact row; returns the fact."""
     records = read_feed(spark, feed)
