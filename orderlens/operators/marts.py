@@ -89,26 +89,37 @@ MART_KEYS = {
 }
 
 
-def all_marts(fact: DataFrame) -> dict[str, DataFrame]:
-    """The three marts from one pass over the fact.
+_GROUP_KEYS = ["year", "month", "category", "region", "customer_segment"]
+
+
+def _grouping_id(cols: list[str]) -> int:
+    """grouping_id() of a grouping set: one bit per key, set when the key is aggregated away."""
+    return sum(1 << (len(_GROUP_KEYS) - 1 - i) for i, k in enumerate(_GROUP_KEYS) if k not in cols)
+
 
-    A single aggregation with grouping sets computes every mart's groups
-    (each task combines its rows for all three before the shuffle), and the
-    result, a few rows per month, category and region pair, is checkpointed so
-    the three marts are cut from it without reading the fact again.
+def mart_groups(fact: DataFrame) -> DataFrame:
+    """Every mart's groups and the fact's grand total from one pass over the fact.
+
+    A single aggregation with grouping sets computes the monthly, category and
+    region-by-segment groups plus the empty set (the whole fact); each task
+    combines its rows for all of them before the shuffle.  The result, a few
+    rows per month, category and region pair, is checkpointed so the marts are
+    cut from it without reading the fact again.
     """
-    keys = ["year", "month", "category", "region", "customer_segment"]
-    sets = list(MART_KEYS.values())
-    grouped = fact.groupingSets(sets, *keys).agg(
+    sets = [*MART_KEYS.values(), []]
+    return fact.groupingSets(sets, *_GROUP_KEYS).agg(
         F.grouping_id().alias("gid"),
         F.sum("total_value").cast("double").alias("total_revenue"),
         F.count(F.lit(1)).alias("orders_count"),
         F.count("total_value").alias("valued"),
     ).checkpoint()
+
+
+def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
+    """The three marts cut from :func:`mart_groups`."""
     out = {}
     for name, cols in MART_KEYS.items():
-        gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
-        rows = grouped.where(F.col("gid") == F.lit(gid))
+        rows = groups.where(F.col("gid") == F.lit(_grouping_id(cols)))
         avg = F.when(F.col("valued") > 0, F.col("total_revenue") / F.col("valued")).alias("avg_order_value")
         if name == "agg_region_segment":
             out[name] = rows.select(*cols, "total_revenue", "orders_count")
@@ -119,16 +130,31 @@ def all_marts(fact: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def reconcile_marts(fact: DataFrame, marts: dict[str, DataFrame],
-                    tolerance: float = 1e-9) -> DataFrame:
+def all_marts(fact: DataFrame) -> dict[str, DataFrame]:
+    """The three marts from one pass over the fact (see :func:`mart_groups`)."""
+    return marts_from_groups(mart_groups(fact))
+
+
+def fact_totals_from_groups(groups: DataFrame) -> DataFrame:
+    """One row: the fact's row count and revenue, from the empty grouping set."""
+    return groups.where(F.col("gid") == F.lit(_grouping_id([]))).select(
+        F.col("orders_count").alias("fact_rows"), F.col("total_revenue").alias("fact_revenue")
+    )
+
+
+def reconcile_marts(fact: DataFrame | None, marts: dict[str, DataFrame],
+                    tolerance: float = 1e-9, fact_totals: DataFrame | None = None) -> DataFrame:
     """Compare each mart's order count and revenue with the fact's.
 
-    Each mart contributes one tiny aggregate row; the fact is aggregated once.
+    Each mart contributes one tiny aggregate row.  The fact's totals are
+    ``fact_totals`` when given (one row: fact_rows, fact_revenue), else one
+    aggregation over ``fact``.
     """
-    fact_totals = fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("total_value").cast("double").alias("fact_revenue"),
-    )
+    if fact_totals is None:
+        fact_totals = fact.agg(
+            F.count(F.lit(1)).alias("fact_rows"),
+            F.sum("total_value").cast("double").alias("fact_revenue"),
+        )
     parts = [
         m.agg(
             F.sum("orders_count").cast("bigint").alias("mart_orders"),

@@ -115,9 +115,11 @@ def category_performance_merged(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mart's order count and revenue against the fact's."""
-    fact = _fact(spark, data_dir)
-    return marts.reconcile_marts(fact, marts.all_marts(fact))
+    """Each mart's order count and revenue against the fact's, all from one pass over the fact."""
+    groups = marts.mart_groups(_fact(spark, data_dir))
+    return marts.reconcile_marts(
+        None, marts.marts_from_groups(groups), fact_totals=marts.fact_totals_from_groups(groups)
+    )
 
 
 def write_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
