@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import materialize
+
 from orderlens.functions.dates import parse_order_date
 from orderlens.functions.numbers import percent
 
@@ -112,7 +114,7 @@ def mart_groups(fact: DataFrame) -> DataFrame:
         F.sum("total_value").cast("double").alias("total_revenue"),
         F.count(F.lit(1)).alias("orders_count"),
         F.count("total_value").alias("valued"),
-    ).checkpoint()
+    ).transform(materialize)
 
 
 def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:

@@ -37,13 +37,20 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    Without it, a folder under ``orderlens.output.dir`` is used when that is set;
+    with neither, there is no shared place to keep state and this raises.
+    """
     d = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        out = spark.conf.get(OUTPUT_DIR_CONF, None)
+        if out:
+            return os.path.join(out.rstrip("/"), "_checkpoints")
         raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; name a shared folder for checkpoints"
+            f"neither {CHECKPOINT_DIR_CONF} nor {OUTPUT_DIR_CONF} is set; name a shared folder"
         )
     return d.rstrip("/")
 
@@ -60,3 +67,18 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "orderlens", *parts)
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the result.
+
+    Used for small intermediate results (aggregates, lookup tables, model
+    cells) that later steps read more than once: the rows are written once to
+    reliable storage, lineage is cut, and a lost executor costs a re-read rather
+    than a recomputation from the source.  When the session names no checkpoint
+    folder but does name an output folder, a folder under it is used.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_path(df.sparkSession, "rdd"))
+    return df.checkpoint(eager=True)
