@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.marts import (
     FACT_COLUMNS,
-    all_marts,
     build_fact,
     category_performance,
+    fact_totals_from_groups,
+    mart_groups,
+    marts_from_groups,
     monthly_sales,
     region_segment,
 )
@@ -54,14 +56,25 @@ def refresh_bi_marts(raw: DataFrame, stage_table: str = "sales_raw_stage",
     spark = raw.sparkSession
     stage = replace_table(raw, stage_table)
     fact = replace_table(build_fact(stage), fact_table)
-    for name, mart in all_marts(fact).items():
+    groups = mart_groups(fact)
+    for name, mart in marts_from_groups(groups).items():
         replace_table(mart, name)
-    return table_report(spark, [stage_table, fact_table, *MART_TABLES])
+    # The pass that built the marts also totalled the stored fact.
+    fact_totals = fact_totals_from_groups(groups).select(
+        F.col("fact_rows").alias("row_count"), F.col("fact_revenue").alias("total_revenue")
+    )
+    return table_report(spark, [stage_table, fact_table, *MART_TABLES], {fact_table: fact_totals})
 
 
-def table_report(spark: SparkSession, tables: list[str]) -> DataFrame:
+def table_report(spark: SparkSession, tables: list[str],
+                 known: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Row count and revenue per stored table; ``known`` supplies totals already computed
+    (one row: row_count, total_revenue) so those tables are not scanned again."""
     parts = []
     for name in tables:
+        if known and name in known:
+            parts.append(known[name].select(F.lit(name).alias("table_name"), "row_count", "total_revenue"))
+            continue
         t = spark.table(name)
         value = "total_value" if "total_value" in t.columns else "total_revenue"
         parts.append(t.agg(
