@@ -53,3 +53,14 @@ def test_price_list_is_broadcast(spark, small_dir):
 def test_window_reports_aggregate_before_the_window(spark, small_dir):
     plan = _plan(q.category_window_reports(spark, small_dir))
     assert plan.index("Window") < plan.index("HashAggregate")
+
+
+def test_shares_and_lookups_scan_the_feed_once(spark, small_dir):
+    lines = cleaning.cleaned_complete_rows(tables.sales_dirty(spark, small_dir))
+    plans = {query.__name__: _plan(query(spark, small_dir))
+             for query in (q.category_performance_mart, q.category_window_reports, q.region_segment_share,
+                           q.detect_price_outliers, q.category_price_index)}
+    plans["feature_table"] = _plan(reports.category_feature_table(lines))
+    for name, plan in plans.items():
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+        assert len(scans) == 1, (name, scans)
