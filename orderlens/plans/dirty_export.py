@@ -134,3 +134,20 @@ def dirty_export_to_reports(dirty: DataFrame, out_dir: str, min_total_value: flo
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+LINES_CSV_SCHEMA = "id BIGINT, category STRING, price BIGINT, quantity BIGINT"
+
+
+def summarize_csv_export(spark: SparkSession, csv_path: str, out_path: str,
+                         schema: str | None = LINES_CSV_SCHEMA) -> DataFrame:
+    """Read a headered CSV export of order lines, sum ``price × quantity`` by category
+    and write the summary as a headered CSV folder; returns the summary read back.
+
+    With ``schema=None`` the column types are inferred from the file (an extra pass).
+    """
+    lines = read_csv(spark, csv_path, schema)
+    lines = lines.withColumn("total_value", F.col("price") * F.col("quantity"))
+    write_csv(category_revenue_sum(lines), out_path)
+    value_type = "BIGINT" if schema else "DOUBLE"
+    return read_csv(spark, out_path, f"category STRING, total_value {value_type}").orderBy("category")

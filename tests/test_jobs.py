@@ -136,3 +136,14 @@ def test_upsert_reapplies_a_batch_cut_off_before_its_commit(spark, small_dir, sc
     upsert.merge_batch(spark, upsert.fact_versions(march), f"{base}/fact", f"{base}/state/stage/crash")
     resumed = upsert.upsert_fact_sales(raw, f"{base}/fact", f"{base}/state")
     assert_rows_equal(resumed.collect(), truth.collect())
+
+
+def test_csv_export_summary_from_a_csv_file(spark, scratch):
+    folder = fresh_dir(scratch, "csv-export")
+    src = os.path.join(folder, "lines.csv")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("id,category,price,quantity\n1,A,10,2\n2,B,15,1\n3,A,7,5\n4,C,20,1\n5,B,12,3\n\n")
+    out = dirty_export.summarize_csv_export(spark, src, os.path.join(folder, "summary"))
+    assert [tuple(r) for r in out.collect()] == [("A", 55), ("B", 51), ("C", 20)]
+    inferred = dirty_export.summarize_csv_export(spark, src, os.path.join(folder, "summary2"), schema=None)
+    assert [tuple(r) for r in inferred.collect()] == [("A", 55.0), ("B", 51.0), ("C", 20.0)]
