@@ -1,4 +1,5 @@
-"""Detection of category labels that differ only in case, outer spaces or Unicode form."""
+"""Labels (categories, regions, segments) that differ only in case, outer spaces or Unicode
+form: detection, a merge map to the dominant spelling, and the merge itself."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import normalize_label
 
 
-def category_spelling_variants(raw: DataFrame, column: str = "category") -> DataFrame:
+def spelling_variants(raw: DataFrame, column: str = "category") -> DataFrame:
     """One row per normalized label that has two or more stored spellings.
 
     Rows are first reduced to one row per distinct spelling (map-side partial
@@ -32,11 +33,11 @@ def category_spelling_variants(raw: DataFrame, column: str = "category") -> Data
     return grouped.where(F.col("n_spellings") >= 2).select("normalized", "spellings", "rows", "dominant")
 
 
-def category_canonical_labels(variants: DataFrame) -> DataFrame:
+def canonical_labels(variants: DataFrame) -> DataFrame:
     """One row per stored spelling of a label with variants: the spelling, its
     normalized form and the dominant spelling to merge it into.
 
-    ``variants`` is the output of :func:`category_spelling_variants` (one row
+    ``variants`` is the output of :func:`spelling_variants` (one row
     per normalized label), so the explode works on a small frame.
     """
     return variants.select(
@@ -44,10 +45,10 @@ def category_canonical_labels(variants: DataFrame) -> DataFrame:
     )
 
 
-def merge_category_labels(rows: DataFrame, canonical: DataFrame, column: str = "category") -> DataFrame:
+def merge_labels(rows: DataFrame, canonical: DataFrame, column: str = "category") -> DataFrame:
     """Rewrite ``column`` to the canonical spelling of its label; labels without variants stay.
 
-    ``canonical`` is the small merge map of :func:`category_canonical_labels`;
+    ``canonical`` is the small merge map of :func:`canonical_labels`;
     it is broadcast after a size check, so the rows are never shuffled for it.
     """
     from orderlens.operators.joins import join_small

@@ -110,8 +110,21 @@ def category_performance_merged(spark: SparkSession, data_dir: str) -> DataFrame
     revenue; labels without variants are unchanged.
     """
     raw = _raw(spark, data_dir)
-    canonical = variants.category_canonical_labels(variants.category_spelling_variants(raw))
-    return marts.category_performance(marts.build_fact(variants.merge_category_labels(raw, canonical)))
+    canonical = variants.canonical_labels(variants.spelling_variants(raw))
+    return marts.category_performance(marts.build_fact(variants.merge_labels(raw, canonical)))
+
+
+def region_segment_mart_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-by-segment mart after merging region and segment label variants.
+
+    Each column's variant spellings (case, outer spaces, Unicode form) are
+    rewritten to the dominant spelling of their normalized label first.
+    """
+    raw = _raw(spark, data_dir)
+    for column in ("region", "customer_segment"):
+        canonical = variants.canonical_labels(variants.spelling_variants(raw, column))
+        raw = variants.merge_labels(raw, canonical, column)
+    return marts.region_segment(marts.build_fact(raw))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +227,12 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return variants.category_spelling_variants(_raw(spark, data_dir))
+    return variants.spelling_variants(_raw(spark, data_dir))
 
 
 def category_canonical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge map for category labels: each variant spelling and the dominant spelling it belongs to."""
-    return variants.category_canonical_labels(variants.category_spelling_variants(_raw(spark, data_dir)))
+    return variants.canonical_labels(variants.spelling_variants(_raw(spark, data_dir)))
 
 
 # --- feed quality ---------------------------------------------------------

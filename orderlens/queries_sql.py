@@ -497,3 +497,26 @@ SELECT category, total_revenue, orders_count, avg_order_value,
        ROUND(100.0 * total_revenue / NULLIF(SUM(total_revenue) OVER (), 0), 2) AS revenue_share_pct
 FROM c
 """
+
+
+def _canonical_labels_sql(column: str) -> str:
+    return f"""
+WITH s AS (SELECT {column} AS spelling, COUNT(*) AS rows FROM sales_raw
+           WHERE {column} IS NOT NULL GROUP BY {column}),
+n AS (SELECT lower(trim(nfc_normalize(spelling), {_UNICODE_SPACES})) AS normalized, spelling, rows FROM s),
+v AS (SELECT normalized, list(spelling) AS spellings, arg_min(spelling, (-rows, spelling)) AS dominant
+      FROM n GROUP BY normalized HAVING COUNT(*) >= 2)
+SELECT unnest(spellings) AS spelling, dominant AS canonical FROM v
+"""
+
+
+REGION_SEGMENT_MART_MERGED_SQL = f"""
+WITH r AS ({_canonical_labels_sql("region")}),
+g AS ({_canonical_labels_sql("customer_segment")}),
+fact AS (SELECT COALESCE(r.canonical, s.region) AS region,
+                COALESCE(g.canonical, s.customer_segment) AS customer_segment, s.total_value
+         FROM sales_raw s LEFT JOIN r ON s.region = r.spelling
+                          LEFT JOIN g ON s.customer_segment = g.spelling)
+SELECT region, customer_segment, SUM(total_value) AS total_revenue, COUNT(*) AS orders_count
+FROM fact GROUP BY region, customer_segment
+"""
