@@ -25,13 +25,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes.  Row-level shuffles
+# (latest version per order, duplicate report, upsert merges) move close to the
+# whole feed, so the shuffle must start with enough partitions: adaptive
+# execution can merge small partitions after the fact but never splits a large
+# one outside joins.  Start high and let it coalesce to ~256 MB partitions.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "orderlens",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  conf: dict[str, str] | None = None, large_cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the recommended settings.
+
+    ``large_cluster`` adds :data:`LARGE_CLUSTER_CONF`; explicit ``conf`` wins over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    base = {**RECOMMENDED_CONF, **(LARGE_CLUSTER_CONF if large_cluster else {})}
+    for k, v in {**base, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
