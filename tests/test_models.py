@@ -131,3 +131,17 @@ def test_preview_rows_come_from_the_table(spark, small_dir):
     rows = q.preview_rows(spark, small_dir).collect()
     everything = set(map(tuple, tables.sales_raw(spark, small_dir).collect()))
     assert len(rows) == 5 and all(tuple(r) in everything for r in rows)
+
+
+def test_binned_roc_area_matches_pairwise_count(spark):
+    # Scores with ties inside and across bins; the pairwise count treats ties as half.
+    scores = [(0.91, 1.0), (0.91, 0.0), (0.75, 1.0), (0.5, 0.0), (0.5, 1.0), (0.2, 0.0), (0.05, 0.0), (0.99, 1.0)]
+    pos = [s for s, y in scores if y == 1.0]
+    neg = [s for s, y in scores if y == 0.0]
+    expected = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    df = spark.createDataFrame(scores, "p double, label double")
+    bins = df.groupBy(F.floor(F.col("p") * modeling.ROC_BINS).alias("bin")).agg(
+        F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col("label") == 0.0, 1).otherwise(0)).alias("neg"),
+    )
+    assert math.isclose(modeling.roc_area_from_bins(bins).collect()[0].auc, expected, rel_tol=1e-12)
