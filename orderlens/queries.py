@@ -192,6 +192,11 @@ def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.forecast_monthly_revenue(marts.monthly_sales(_fact(spark, data_dir)))
 
 
+def forecast_monthly_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly forecast's error on the last observed year, forecast from the years before."""
+    return modeling.forecast_backtest(marts.monthly_sales(_fact(spark, data_dir)))
+
+
 # --- raw feed: sums, parts, lookups ---------------------------------------
 
 def category_revenue_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,3 +145,14 @@ def test_binned_roc_area_matches_pairwise_count(spark):
         F.sum(F.when(F.col("label") == 0.0, 1).otherwise(0)).alias("neg"),
     )
     assert math.isclose(modeling.roc_area_from_bins(bins).collect()[0].auc, expected, rel_tol=1e-12)
+
+
+def test_forecast_backtest_compares_the_last_year(spark, small_dir):
+    rows = q.forecast_monthly_revenue_backtest(spark, small_dir).collect()
+    monthly = {(r.year, r.month): r.total_revenue for r in q.monthly_sales_mart(spark, small_dir).collect()
+               if r.year is not None}
+    last = max(y for y, _ in monthly)
+    assert rows and all(r.year == last for r in rows)
+    for r in rows:
+        assert math.isclose(r.actual_revenue, monthly[(r.year, r.month)])
+        assert r.abs_pct_error == round(abs(r.forecast_revenue - r.actual_revenue) / abs(r.actual_revenue) * 100, 2)
