@@ -8,6 +8,8 @@ Subpackages:
 * ``plans``     - end-to-end jobs that write their outputs
 * ``streaming`` - Structured Streaming jobs over the order feed
 * ``queries``   - one function per named query, taking ``(spark, data_dir)``
+* ``queries_sql`` - answer SQL (DuckDB dialect) for the queries with an exact result
+* ``session``   - session settings, shared output and checkpoint folders
 """
 
 __version__ = "0.1.0"

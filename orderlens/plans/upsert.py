@@ -15,7 +15,9 @@ batch (for example one arrival day) is merged as follows:
 A batch whose key is in the commit log is skipped on restart.  A stop between
 the partition swap and the log append re-applies the batch, which is harmless
 because the merge keeps the latest version and is idempotent.  The work per
-batch grows with the partitions it touches, not with the whole fact.
+batch grows with the partitions it touches, not with the whole fact, apart
+from the semi join, which reads the fact's order_id column.  Pending batches
+are merged together, in arrival order, up to a row budget per pass.
 """
 
 from __future__ import annotations
