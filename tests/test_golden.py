@@ -148,3 +148,17 @@ def test_same_month_of_two_years_gives_two_rows(spark):
     raw = raw.withColumn("price", raw.total_value).withColumn("quantity", raw.order_id * 0 + 1)
     rows = marts.monthly_sales(marts.build_fact(raw)).collect()
     assert sorted((r.year, r.month, r.total_revenue) for r in rows) == [(2024, 1, 10.0), (2025, 1, 20.0)]
+
+
+def test_running_total_ends_at_grand_total_and_layout_does_not_matter(spark, small_dir):
+    from orderlens.sources import tables
+
+    lines = cleaning.cleaned_complete_rows(tables.sales_dirty(spark, small_dir))
+    one = reports.category_window_reports(lines.repartition(1)).collect()
+    many = reports.category_window_reports(lines.repartition(7, "id")).collect()
+    assert [r.category for r in one] == [r.category for r in many]
+    assert one[-1].running_total == pytest.approx(one[-1].overall_total, rel=1e-12)
+    assert sum(r.percentage_of_total for r in one) == pytest.approx(100.0, abs=0.01 * len(one))
+    for a, b in zip(one, many):
+        assert a.rank_by_sales == b.rank_by_sales and a.above_avg == b.above_avg
+        assert a.category_total == pytest.approx(b.category_total, rel=1e-12)
