@@ -106,12 +106,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, fact_path: str, stage_pat
     """
     incoming = latest_per_order(batch)
     if not fact_exists:
-        overwrite_partitions(incoming.select(*UPSERT_COLUMNS), fact_path, PARTITIONS)
+        overwrite_partitions(incoming.select(*UPSERT_COLUMNS), fact_path, PARTITIONS, sort_by=["order_id"])
         return
     fact = read_fact(spark, fact_path)
-    holders = fact.select("order_id", *PARTITIONS).join(
-        incoming.select("order_id"), "order_id", "left_semi"
-    ).select(*PARTITIONS)
+    # The id range of the batch is pushed into the scan: row groups whose
+    # order_id statistics fall outside it are skipped (fact files are written
+    # sorted by order_id, and order ids grow with time in an order feed).
+    lo, hi = incoming.agg(F.min("order_id"), F.max("order_id")).first()
+    holders = (
+        fact.where(F.col("order_id").between(F.lit(lo), F.lit(hi)))
+        .select("order_id", *PARTITIONS)
+        .join(incoming.select("order_id"), "order_id", "left_semi")
+        .select(*PARTITIONS)
+    )
     touched = holders.unionByName(incoming.select(*PARTITIONS)).distinct().collect()
     keys = {(r.year, r.month) for r in touched}
     in_touched = F.lit(False)
@@ -121,7 +128,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, fact_path: str, stage_pat
     # Stage first: the fact folder is never overwritten by a plan that reads it.
     merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(stage_path)
     staged = spark.read.schema(UPSERT_SCHEMA).parquet(stage_path).select(*UPSERT_COLUMNS)
-    overwrite_partitions(staged, fact_path, PARTITIONS)
+    overwrite_partitions(staged, fact_path, PARTITIONS, sort_by=["order_id"])
     for y, m in keys - _partition_values(spark, stage_path):
         # Every order of this partition moved to another one: leave it empty.
         part = os.path.join(

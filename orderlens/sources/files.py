@@ -50,13 +50,19 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> str:
     return path
 
 
-def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> str:
+def overwrite_partitions(df: DataFrame, path: str, columns: list[str],
+                         sort_by: list[str] | None = None) -> str:
     """Replace only the partitions present in ``df`` under ``path``.
 
     Spark stages the new files and swaps each partition in at job commit, so a
-    stopped job leaves the old partition content in place.
+    stopped job leaves the old partition content in place.  ``sort_by`` sorts
+    rows inside each written file, which keeps Parquet row-group statistics on
+    those columns tight for later range filters.
     """
-    (df.hint("rebalance", *columns)
+    df = df.hint("rebalance", *columns)
+    if sort_by:
+        df = df.sortWithinPartitions(*columns, *sort_by)
+    (df
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*columns)
