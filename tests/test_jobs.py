@@ -36,6 +36,7 @@ def test_replace_table_replaces_rows_and_schema(spark):
 
 
 def test_bound_parameters_are_literal(spark):
+    # A made-up category that looks like SQL, to show it is compared as plain text.
     replace_table(spark.createDataFrame([("x' OR '1'='1", 1.0), ("y", 2.0)], "category string, v double"),
                   "param_probe")
     rows = run_sql(spark, "SELECT category FROM param_probe WHERE category = ?", ["x' OR '1'='1"]).collect()
