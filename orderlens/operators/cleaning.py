@@ -18,17 +18,22 @@ from orderlens.functions.text import MISSING_MARKERS, UNKNOWN_CATEGORY, fill_mis
 CLEANED_COLUMNS = ["id", "category", "price", "quantity", "total_value"]
 
 
-def clean_export(dirty: DataFrame, fill: str = UNKNOWN_CATEGORY) -> DataFrame:
-    """Every input row with the category filled and price, quantity, total_value typed."""
+def cleaned_columns(fill: str = UNKNOWN_CATEGORY) -> list[Column]:
+    """The cleaning projection over the export's columns: id, category, price, quantity, total_value."""
     price = coerce_decimal("price")
     quantity = coerce_decimal("quantity")
-    return dirty.select(
-        F.col("id"),
+    return [
+        F.col("id").alias("id"),
         fill_missing_category("category", fill).alias("category"),
         price.alias("price"),
         quantity.alias("quantity"),
         (price * quantity).alias("total_value"),
-    )
+    ]
+
+
+def clean_export(dirty: DataFrame, fill: str = UNKNOWN_CATEGORY) -> DataFrame:
+    """Every input row with the category filled and price, quantity, total_value typed."""
+    return dirty.select(*cleaned_columns(fill))
 
 
 def raw_category_filter(category: str) -> Column:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import CLEANED_COLUMNS, clean_export, is_complete
+from orderlens.operators.cleaning import CLEANED_COLUMNS, clean_export, cleaned_columns, is_complete
 from orderlens.operators.reports import (
     category_feature_table,
     category_revenue_sum,
@@ -39,11 +39,9 @@ def clean_profile(dirty: DataFrame) -> DataFrame:
     nulls_before, nulls_after, rows.
     """
     raw_cols = dirty.columns
-    cleaned = clean_export(dirty)
     both = dirty.select(
         *[F.col(c).alias(f"raw_{c}") for c in raw_cols],
-        *[cleaned_col.alias(f"clean_{name}") for name, cleaned_col in
-          zip(cleaned.columns, _cleaned_expressions(cleaned))],
+        *[col.alias(f"clean_{name}") for name, col in zip(CLEANED_COLUMNS, cleaned_columns())],
     )
     aggs = [F.count_if(F.col(f"raw_{c}").isNull()).alias(f"b{i}") for i, c in enumerate(raw_cols)]
     aggs += [F.count_if(F.col(f"clean_{c}").isNull()).alias(f"a{i}") for i, c in enumerate(CLEANED_COLUMNS)]
@@ -58,15 +56,6 @@ def clean_profile(dirty: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (measure, column_name, value)")
 
 
-def _cleaned_expressions(cleaned: DataFrame):
-    """The cleaning projection's expressions, reusable over the raw columns."""
-    from orderlens.functions.numbers import coerce_decimal
-    from orderlens.functions.text import fill_missing_category
-
-    price, quantity = coerce_decimal("price"), coerce_decimal("quantity")
-    return [F.col("id"), fill_missing_category("category"), price, quantity, price * quantity]
-
-
 def clean_sales_file(dirty: DataFrame, out_dir: str) -> dict[str, str]:
     """Clean the export and write its outputs under ``out_dir``.
 
