@@ -143,6 +143,28 @@ def category_window_reports(sales: DataFrame, key: str = "category",
     return out.orderBy(F.col("category_total").desc(), F.col(key).asc())
 
 
+def share_of_total(sales: DataFrame, key: str = "category") -> DataFrame:
+    """Each category's total, the grand total and its percent share, ordered by category."""
+    return category_window_reports(sales, key).select(
+        key, "category_total", "overall_total", "percentage_of_total"
+    ).orderBy(F.col(key).asc())
+
+
+def rank_by_sales(sales: DataFrame, key: str = "category") -> DataFrame:
+    """Each category's total and rank, largest first (ties share a rank)."""
+    return category_window_reports(sales, key).select(key, "category_total", "rank_by_sales")
+
+
+def running_total(sales: DataFrame, key: str = "category") -> DataFrame:
+    """Each category's total and the running total from the largest, largest first."""
+    return category_window_reports(sales, key).select(key, "category_total", "running_total")
+
+
+def above_average(sales: DataFrame, key: str = "category") -> DataFrame:
+    """Each category's total, the mean category total and a 0/1 at-or-above flag, largest first."""
+    return category_window_reports(sales, key).select(key, "category_total", "avg_category_total", "above_avg")
+
+
 def category_feature_table(sales: DataFrame, key: str = "category",
                            value: str = "total_value") -> DataFrame:
     """Order count, revenue, mean, min and max line value and whole-percent revenue share.

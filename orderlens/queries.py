@@ -411,6 +411,26 @@ def category_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_window_reports(_complete_lines(spark, data_dir))
 
 
+def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of the grand total per category of the cleaned lines, ordered by category."""
+    return reports.share_of_total(_complete_lines(spark, data_dir))
+
+
+def rank_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of the cleaned lines ranked by total, largest first."""
+    return reports.rank_by_sales(_complete_lines(spark, data_dir))
+
+
+def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of the cleaned lines' category totals from the largest."""
+    return reports.running_total(_complete_lines(spark, data_dir))
+
+
+def above_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of the cleaned lines at or above the mean category total."""
+    return reports.above_average(_complete_lines(spark, data_dir))
+
+
 def category_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table of the complete rows, written as a CSV folder and read back."""
     return dirty_export.write_feature_table(

@@ -520,3 +520,23 @@ fact AS (SELECT COALESCE(r.canonical, s.region) AS region,
 SELECT region, customer_segment, SUM(total_value) AS total_revenue, COUNT(*) AS orders_count
 FROM fact GROUP BY region, customer_segment
 """
+
+SHARE_OF_TOTAL_SQL = f"""
+SELECT category, category_total, overall_total, percentage_of_total
+FROM ({CATEGORY_WINDOW_REPORTS_SQL}) ORDER BY category
+"""
+
+RANK_BY_SALES_SQL = f"""
+SELECT category, category_total, rank_by_sales
+FROM ({CATEGORY_WINDOW_REPORTS_SQL}) ORDER BY category_total DESC, category
+"""
+
+RUNNING_TOTAL_SQL = f"""
+SELECT category, category_total, running_total
+FROM ({CATEGORY_WINDOW_REPORTS_SQL}) ORDER BY category_total DESC, category
+"""
+
+ABOVE_AVERAGE_SQL = f"""
+SELECT category, category_total, avg_category_total, above_avg
+FROM ({CATEGORY_WINDOW_REPORTS_SQL}) ORDER BY category_total DESC, category
+"""
