@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_order_date
+from orderlens.functions.numbers import percent
 from orderlens.operators.joins import join_small
 
 # Rejection reasons, in the order they are listed on a record.
@@ -182,3 +183,24 @@ def latest_order_versions(raw: DataFrame) -> DataFrame:
         .alias("row")
     )
     return latest.select("order_id", *[F.col("row").getField(c).alias(c) for c in cols if c != "order_id"])
+
+
+def inbound_file_lateness(raw: DataFrame, grace_days: int = 3) -> DataFrame:
+    """Per inbound file: records that arrived after their order month was closed.
+
+    A month is closed ``grace_days`` days after its last day; a record with a
+    valid order date arriving later changes a month that monthly reports have
+    already shown.  Rows: source_file, records, dated_records, late_records,
+    late_revenue (sum of non-null total_value of late records, NULL if none),
+    late_share_pct (late / dated records, 2 dp, NULL without dated records).
+    """
+    d = parse_order_date("order_date")
+    closes = F.date_add(F.last_day(d), grace_days)
+    late = d.isNotNull() & (F.to_date("ingest_ts") > closes)
+    per_file = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(d).alias("dated_records"),
+        F.count_if(late).alias("late_records"),
+        F.sum(F.when(late, F.col("total_value"))).cast("double").alias("late_revenue"),
+    )
+    return per_file.withColumn("late_share_pct", percent(F.col("late_records"), F.col("dated_records")))

@@ -271,6 +271,11 @@ def inbound_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inbound_file_audit(_raw(spark, data_dir))
 
 
+def inbound_file_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inbound file, how many records arrived after their order month was closed."""
+    return quality.inbound_file_lateness(_raw(spark, data_dir))
+
+
 # --- profiles -------------------------------------------------------------
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:

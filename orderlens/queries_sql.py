@@ -540,3 +540,13 @@ ABOVE_AVERAGE_SQL = f"""
 SELECT category, category_total, avg_category_total, above_avg
 FROM ({CATEGORY_WINDOW_REPORTS_SQL}) ORDER BY category_total DESC, category
 """
+
+INBOUND_FILE_LATENESS_SQL = f"""
+WITH r AS (SELECT source_file, total_value, {_ORDER_DATE} AS d, CAST(ingest_ts AS DATE) AS arrived FROM sales_raw),
+l AS (SELECT *, d IS NOT NULL AND arrived > last_day(d) + INTERVAL 3 DAY AS late FROM r)
+SELECT source_file, COUNT(*) AS records, COUNT(d) AS dated_records,
+       COUNT(*) FILTER (WHERE late) AS late_records,
+       SUM(total_value) FILTER (WHERE late) AS late_revenue,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE late) / NULLIF(COUNT(d), 0), 2) AS late_share_pct
+FROM l GROUP BY source_file
+"""
