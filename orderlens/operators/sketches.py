@@ -7,6 +7,7 @@ many rows a hot group holds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +45,28 @@ def approx_distinct_orders_by_month(raw: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
+def record_identity(df: DataFrame) -> list:
+    """Columns that identify each stored record, independent of Spark's partitioning.
+
+    For a Parquet scan these are the file name and the row's index inside the
+    file, so even identical copies of a record are told apart; for other
+    inputs, the feed's own key (order_id, ingest_ts).
+    """
+    try:
+        df.select("_metadata.file_name", "_metadata.row_index").schema
+        return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    except AnalysisException:
+        return [F.col("order_id"), F.col("ingest_ts")]
+
+
 def sample_records(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each record with probability ``fraction``, reproducibly.
+    """Keep each record independently with probability ``fraction``, reproducibly.
 
-    The draw is a hash of (seed, order_id, ingest_ts), so the sample does not
-    depend on partitioning, task retries or executor loss.  Exact
-    re-deliveries share order_id and ingest_ts and are kept or dropped together.
+    The draw is a hash of the seed and the record's identity
+    (:func:`record_identity`), so the sample does not depend on partitioning,
+    task retries or executor loss, and needs no shuffle.
     """
-    u = uniform(seed, "sample", F.col("order_id"), F.col("ingest_ts"))
+    u = uniform(seed, "sample", *record_identity(raw))
     return raw.where(u < F.lit(float(fraction)))
 
 

@@ -156,3 +156,22 @@ def test_forecast_backtest_compares_the_last_year(spark, small_dir):
     for r in rows:
         assert math.isclose(r.actual_revenue, monthly[(r.year, r.month)])
         assert r.abs_pct_error == round(abs(r.forecast_revenue - r.actual_revenue) / abs(r.actual_revenue) * 100, 2)
+
+
+def test_identical_copies_are_sampled_independently(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.conftest import fresh_dir
+    from tests.test_odd_rows import RAW_SCHEMA, ts
+
+    # 2,000 identical made-up records: a shared key would keep all or none of them.
+    folder = fresh_dir(scratch, "copies")
+    row = (1, "2025-03-01", "Kitchen", "North", "retail", 10.0, 2, 20.0, None, ts("2025-03-02"), "f.csv")
+    cols = list(zip(*([row] * 2000)))
+    pq.write_table(pa.table({f.name: pa.array(list(c), type=f.type) for f, c in zip(RAW_SCHEMA, cols)},
+                            schema=RAW_SCHEMA), os.path.join(folder, "sales_raw.parquet"))
+    raw = tables.sales_raw(spark, folder)
+    kept = sketches.sample_records(raw, 0.5, 3).count()
+    assert 850 < kept < 1150
+    assert kept == sketches.sample_records(raw.repartition(5), 0.5, 3).count()
