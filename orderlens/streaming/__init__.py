@@ -6,6 +6,7 @@ from orderlens.streaming.jobs import (
     read_feed,
     start_append,
     start_complete,
+    start_routed,
     stream_category_performance,
     stream_dedup_orders,
     stream_fact_sales,
@@ -21,6 +22,7 @@ __all__ = [
     "read_feed",
     "start_append",
     "start_complete",
+    "start_routed",
     "stream_category_performance",
     "stream_dedup_orders",
     "stream_fact_sales",

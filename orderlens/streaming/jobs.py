@@ -31,7 +31,7 @@ from orderlens.sources.tables import SALES_RAW_SCHEMA
 
 # Layout of the state and outputs these jobs keep; part of their folder names,
 # so a change of layout starts from fresh checkpoints instead of old state.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 FACT_STREAM_SCHEMA = (
     "order_id BIGINT, order_date DATE, year INT, month INT, category STRING, region STRING, "
@@ -227,20 +227,52 @@ def stream_on_time_daily_revenue(spark: SparkSession, feed: Feed, loc: StreamLoc
     return spark.read.parquet(loc.out("daily"))
 
 
+def start_routed(df: DataFrame, outputs: dict, checkpoint: str, name: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream that writes each micro-batch to several folders from one read.
+
+    ``outputs`` maps a folder to a function of the batch.  The batch is cached
+    for the writes, and each write goes to ``<folder>/batch=<id>`` with
+    overwrite, so a batch replayed after a failure replaces its own files and
+    every record lands once; each folder's files appear only at job commit.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for folder, select in outputs.items():
+                select(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    return (
+        df.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+        .trigger(**(trigger or CATCH_UP))
+        .start()
+    )
+
+
 def stream_ingest_validation(spark: SparkSession, feed: Feed, loc: StreamLocation) -> DataFrame:
     """Route each arriving record to the clean or the quarantine folder.
 
+    One read of each micro-batch feeds both folders (see :func:`start_routed`).
     Returns (order_id, ingest_ts, source_file, valid, reasons) for every
     record, read back from the two folders, which together hold each record once.
     """
     validated = with_validation(read_feed(spark, feed))
-    _append(clean_records(validated), loc.out("clean"), loc.chk("clean"), "stream_clean")
-    _append(quarantine_records(validated), loc.out("quarantine"), loc.chk("quarantine"), "stream_quarantine")
-    clean = spark.read.parquet(loc.out("clean")).select(
+    _run(start_routed(
+        validated,
+        {loc.out("clean"): clean_records, loc.out("quarantine"): quarantine_records},
+        loc.chk("routed"), "stream_ingest_validation",
+    ))
+    keys = "order_id BIGINT, ingest_ts TIMESTAMP_NTZ, source_file STRING"
+    clean = spark.read.schema(keys).parquet(loc.out("clean")).select(
         "order_id", "ingest_ts", "source_file",
         F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"),
     )
-    quarantine = spark.read.parquet(loc.out("quarantine")).select(
+    quarantine = spark.read.schema(f"{keys}, reasons ARRAY<STRING>").parquet(loc.out("quarantine")).select(
         "order_id", "ingest_ts", "source_file", F.lit(False).alias("valid"), "reasons",
     )
     return clean.unionByName(quarantine)
