@@ -203,28 +203,41 @@ def stream_dedup_orders(spark: SparkSession, feed: Feed, loc: StreamLocation,
 
 def stream_on_time_daily_revenue(spark: SparkSession, feed: Feed, loc: StreamLocation,
                                  late_after_days: int = 30) -> DataFrame:
-    """Daily on-time revenue by order day; records arriving later go to a side table."""
+    """Daily on-time revenue by order day; records arriving later go to a side table.
+
+    One read of each micro-batch feeds both outputs (see :func:`start_routed`):
+    the late records, all columns, and the batch's per-day partial counts and
+    sums.  The daily result adds the partials of all batches; a day has at most
+    one partial per batch, so this stays small.
+    """
     records = read_feed(spark, feed)
     d = parse_order_date("order_date")
     dated = records.withColumn("order_day", d).where(F.col("order_day").isNotNull()).withColumn(
         "is_late", F.datediff(F.to_date("ingest_ts"), F.col("order_day")) > F.lit(late_after_days)
     )
-    late = dated.where("is_late").drop("order_day", "is_late")
-    _append(late, loc.out("late"), loc.chk("late"), "stream_late_records")
-    daily = dated.groupBy("order_day").agg(
-        F.count_if(~F.col("is_late")).alias("on_time_records"),
-        F.count_if(F.col("is_late")).alias("late_records"),
-        F.sum(F.when(~F.col("is_late"), F.col("total_value"))).alias("on_time_revenue"),
-    )
 
-    def finish(state: DataFrame) -> DataFrame:
-        return state.select(
-            F.col("order_day").alias("order_date"), "on_time_records", "late_records",
-            F.col("on_time_revenue").cast("double").alias("on_time_revenue"),
+    def late_rows(batch: DataFrame) -> DataFrame:
+        return batch.where("is_late").drop("order_day", "is_late")
+
+    def daily_partials(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("order_day").agg(
+            F.count_if(~F.col("is_late")).alias("on_time_records"),
+            F.count_if(F.col("is_late")).alias("late_records"),
+            F.sum(F.when(~F.col("is_late"), F.col("total_value"))).cast("double").alias("on_time_revenue"),
         )
 
-    _complete(daily, loc.out("daily"), loc.chk("daily"), "stream_on_time_daily", finish)
-    return spark.read.parquet(loc.out("daily"))
+    _run(start_routed(
+        dated, {loc.out("late"): late_rows, loc.out("daily_parts"): daily_partials},
+        loc.chk("routed"), "stream_on_time_daily",
+    ))
+    parts = spark.read.schema(
+        "order_day DATE, on_time_records BIGINT, late_records BIGINT, on_time_revenue DOUBLE"
+    ).parquet(loc.out("daily_parts"))
+    return parts.groupBy(F.col("order_day").alias("order_date")).agg(
+        F.sum("on_time_records").cast("bigint").alias("on_time_records"),
+        F.sum("late_records").cast("bigint").alias("late_records"),
+        F.sum("on_time_revenue").alias("on_time_revenue"),
+    )
 
 
 def start_routed(df: DataFrame, outputs: dict, checkpoint: str, name: str,
