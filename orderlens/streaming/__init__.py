@@ -7,6 +7,7 @@ from orderlens.streaming.jobs import (
     start_append,
     start_complete,
     start_routed,
+    write_routed_batch,
     stream_category_performance,
     stream_dedup_orders,
     stream_fact_sales,
@@ -23,6 +24,7 @@ __all__ = [
     "start_append",
     "start_complete",
     "start_routed",
+    "write_routed_batch",
     "stream_category_performance",
     "stream_dedup_orders",
     "stream_fact_sales",

@@ -240,6 +240,19 @@ def stream_on_time_daily_revenue(spark: SparkSession, feed: Feed, loc: StreamLoc
     )
 
 
+def write_routed_batch(batch: DataFrame, batch_id: int, outputs: dict) -> None:
+    """Write one micro-batch to every output folder under ``batch=<id>``, replacing it.
+
+    The batch is cached so its source is read once for all outputs.
+    """
+    batch.persist()
+    try:
+        for folder, select in outputs.items():
+            select(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+    finally:
+        batch.unpersist()
+
+
 def start_routed(df: DataFrame, outputs: dict, checkpoint: str, name: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Start a stream that writes each micro-batch to several folders from one read.
@@ -251,12 +264,7 @@ def start_routed(df: DataFrame, outputs: dict, checkpoint: str, name: str,
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for folder, select in outputs.items():
-                select(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
-        finally:
-            batch.unpersist()
+        write_routed_batch(batch, batch_id, outputs)
 
     return (
         df.writeStream.foreachBatch(write)

@@ -88,3 +88,14 @@ def test_stream_validation_routes_each_record_once(spark, scratch, small_dir, la
     out = _run_twice(spark, scratch, landing, jobs.stream_ingest_validation)
     expected = quality.validation_result(quality.with_validation(tables.sales_raw(spark, small_dir)))
     assert_rows_equal(out.collect(), expected.collect())
+
+
+def test_a_replayed_micro_batch_replaces_its_own_output(spark, scratch, small_dir):
+    batch = tables.sales_raw(spark, small_dir).limit(100)
+    out = fresh_dir(scratch, "routed")
+    outputs = {os.path.join(out, "all"): lambda b: b, os.path.join(out, "dated"): lambda b: b.where("order_date IS NOT NULL")}
+    for _ in range(2):  # the same batch id written twice, as after a failure
+        jobs.write_routed_batch(batch, 7, outputs)
+    jobs.write_routed_batch(batch.limit(10), 8, outputs)
+    assert spark.read.parquet(os.path.join(out, "all")).count() == 110
+    assert spark.read.parquet(os.path.join(out, "all")).where("batch = 7").count() == 100
