@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # CSV options used both ways so text survives a round trip: embedded quotes are
 # doubled as spreadsheet tools expect, outer spaces are kept, and numbers are
@@ -27,11 +29,29 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a headered CSV folder; with no schema, types are inferred (an extra pass)."""
+# Texts that spreadsheet and data-frame tools write for "no value".
+COMMON_NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A")
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None,
+             null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Read a headered CSV folder; with no schema, types are inferred (an extra pass).
+
+    Empty fields are NULL.  Text columns whose value is exactly one of
+    ``null_tokens`` (for example :data:`COMMON_NULL_TOKENS`) become NULL too;
+    to parse numbers next to such tokens, declare those columns as text and
+    coerce them afterwards.
+    """
     reader = spark.read.options(**_CSV_READ_OPTIONS)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    if null_tokens:
+        df = df.select(*[
+            F.when(~F.col(f.name).isin(*null_tokens), F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) else F.col(f.name)
+            for f in df.schema.fields
+        ])
+    return df
 
 
 def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> str:

@@ -148,3 +148,16 @@ def test_csv_export_summary_from_a_csv_file(spark, scratch):
     assert [tuple(r) for r in out.collect()] == [("A", 55), ("B", 51), ("C", 20)]
     inferred = dirty_export.summarize_csv_export(spark, src, os.path.join(folder, "summary2"), schema=None)
     assert [tuple(r) for r in inferred.collect()] == [("A", 55.0), ("B", 51.0), ("C", 20.0)]
+
+
+def test_csv_null_tokens_become_null(spark, scratch):
+    from orderlens.sources.files import COMMON_NULL_TOKENS
+
+    folder = fresh_dir(scratch, "csv-tokens")
+    src = os.path.join(folder, "dirty.csv")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("id,category,price\n1,A,10\n2,NA,15\n3,,7\n4,null,\n5,None,three\n6,B,NaN\n")
+    rows = read_csv(spark, src, "id bigint, category string, price string", COMMON_NULL_TOKENS).collect()
+    assert [(r.id, r.category, r.price) for r in rows] == [
+        (1, "A", "10"), (2, None, "15"), (3, None, "7"), (4, None, None), (5, None, "three"), (6, "B", None)
+    ]
