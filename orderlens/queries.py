@@ -162,34 +162,42 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports over the fact ------------------------------------------------
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders per month and category, with each category's revenue rank in its month."""
     return analytics.monthly_category_revenue(_fact(spark, data_dir))
 
 
 def year_over_year_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue against the same month a year earlier, with growth in percent."""
     return analytics.year_over_year(marts.monthly_sales(_fact(spark, data_dir)))
 
 
 def category_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date revenue per category, month by month."""
     return analytics.category_year_to_date(analytics.monthly_category_revenue(_fact(spark, data_dir)))
 
 
 def region_segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region and segment pair's share of all revenue and of its region's revenue."""
     return analytics.region_segment_share(marts.region_segment(_fact(spark, data_dir)))
 
 
 def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories by revenue with the smallest top set that reaches 80 percent marked."""
     return analytics.category_pareto(marts.category_performance(_fact(spark, data_dir)))
 
 
 def order_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per category and fixed order-value band, with the band's share of the category."""
     return analytics.order_value_bands(_raw(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and revenue per order month and arrival-lag bucket, to watch late deliveries."""
     return analytics.late_arrival_report(_raw(spark, data_dir))
 
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's monthly revenue from the last year's months and the year-over-year growth."""
     return modeling.forecast_monthly_revenue(marts.monthly_sales(_fact(spark, data_dir)))
 
 
@@ -201,18 +209,22 @@ def forecast_monthly_revenue_backtest(spark: SparkSession, data_dir: str) -> Dat
 # --- raw feed: sums, parts, lookups ---------------------------------------
 
 def category_revenue_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value per category under data-frame rules: NULL categories dropped, keys sorted."""
     return reports.category_revenue_sum(_raw(spark, data_dir))
 
 
 def category_revenue_sum_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value per category under SQL rules: NULL is a group, largest first."""
     return reports.category_revenue_sum_sql(_raw(spark, data_dir))
 
 
 def grand_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total order value of the whole feed, 0.0 when nothing is valued."""
     return reports.grand_total(_raw(spark, data_dir))
 
 
 def order_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year and month of each record's order date, NULL when the text is not a valid date."""
     return _raw(spark, data_dir).select(
         "order_id", "order_date",
         order_year("order_date").alias("year"), order_month("order_date").alias("month"),
@@ -220,18 +232,22 @@ def order_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_base_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's category base price from the price list, NULL for unpriced or variant labels."""
     return pricing.lookup_base_price(_raw(spark, data_dir), tables.price_list(spark, data_dir))
 
 
 def apply_price_uplifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's unit price with the business and November-December uplifts applied."""
     return pricing.apply_price_uplifts(_raw(spark, data_dir))
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean selling price per category against its list base price."""
     return pricing.category_price_index(_raw(spark, data_dir), tables.price_list(spark, data_dir))
 
 
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category labels that differ only in case, outer spaces or Unicode form."""
     return variants.spelling_variants(_raw(spark, data_dir))
 
 
@@ -248,26 +264,32 @@ def ingest_sales_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per inbound file and rejection reason."""
     return quality.quarantine_reason_counts(_raw(spark, data_dir))
 
 
 def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivered version of each order, all columns unchanged."""
     return quality.latest_order_versions(_raw(spark, data_dir))
 
 
 def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders delivered more than once, with deliveries, distinct versions and arrival window."""
     return quality.duplicate_order_report(_raw(spark, data_dir))
 
 
 def detect_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose price is non-positive or ten times off their category's median price."""
     return quality.detect_price_outliers(_raw(spark, data_dir))
 
 
 def total_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose stated value disagrees with price times quantity."""
     return quality.total_value_mismatches(_raw(spark, data_dir))
 
 
 def inbound_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inbound file: records, distinct orders, arrival window, revenue and bad dates."""
     return quality.inbound_file_audit(_raw(spark, data_dir))
 
 
@@ -279,56 +301,68 @@ def inbound_file_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- profiles -------------------------------------------------------------
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column count of the feed."""
     return profiling.profile_shape(_raw(spark, data_dir))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the feed."""
     return profiling.profile_nulls(_raw(spark, data_dir))
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of the feed with its position, type and non-null count."""
     return profiling.profile_schema(_raw(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five records of the feed for a quick look, in no stated order."""
     return profiling.preview(_raw(spark, data_dir), 5)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the dirty export before cleaning and complete rows after."""
     return profiling.cleaning_audit(tables.sales_dirty(spark, data_dir))
 
 
 def incomplete_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the dirty export that cleaning drops, with why price or quantity failed."""
     return cleaning.incomplete_rows_report(tables.sales_dirty(spark, data_dir))
 
 
 # --- sketches and sampling ------------------------------------------------
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per category."""
     return sketches.approx_value_percentiles(_raw(spark, data_dir))
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and an approximate count of distinct orders per order month."""
     return sketches.approx_distinct_orders_by_month(_raw(spark, data_dir))
 
 
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str,
                              fraction: float = DEFAULT_SAMPLE_FRACTION,
                              seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
+    """Monthly revenue estimated from a reproducible Bernoulli sample of records."""
     return sketches.sampled_revenue_estimate(_raw(spark, data_dir), fraction, seed)
 
 
 # --- models ---------------------------------------------------------------
 
 def fit_generator_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-generator weights, Poisson rates and price noise estimated from the feed."""
     return modeling.fit_generator_parameters(_raw(spark, data_dir), tables.price_list(spark, data_dir))
 
 
 def fit_quantity_poisson_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisson regression of extra units per order on segment and calendar month."""
     return modeling.fit_quantity_poisson_model(_raw(spark, data_dir))
 
 
 def predict_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logistic model of business versus retail orders and its held-out quality."""
     return modeling.predict_customer_segment(_raw(spark, data_dir))
 
 
@@ -369,18 +403,22 @@ def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 
 def employees_in_department(spark: SparkSession, data_dir: str,
                             department: str | None = DEFAULT_DEPARTMENT) -> DataFrame:
+    """Employees of one department (exact match)."""
     return staff.employees_in_department(tables.employees(spark, data_dir), department)
 
 
 def employees_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All employees by salary, highest first, NULL salaries last, ties by id."""
     return staff.employees_by_salary(tables.employees(spark, data_dir))
 
 
 def department_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and salary statistics per department."""
     return staff.department_salary_stats(tables.employees(spark, data_dir))
 
 
 def salary_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's salary rank within the department, highest first."""
     return staff.salary_rank_in_department(tables.employees(spark, data_dir))
 
 
@@ -413,6 +451,7 @@ def revenue_summary_for_category(spark: SparkSession, data_dir: str,
 
 
 def category_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, share, rank, running total and above-average flag per category of the cleaned lines."""
     return reports.category_window_reports(_complete_lines(spark, data_dir))
 
 
@@ -444,6 +483,7 @@ def category_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dirty_export_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole dirty-export chain, returning each written output's row count."""
     return dirty_export.dirty_export_to_reports(
         tables.sales_dirty(spark, data_dir), _out(spark, "dirty_export_to_reports", data_dir)
     )
@@ -466,28 +506,35 @@ def _stream(spark, data_dir, job):
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append arriving records to the fact folder; returns the fact."""
     return streams.stream_fact_sales(spark, *_stream(spark, data_dir, "stream_fact_sales"))
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the monthly revenue mart current as records arrive; returns it."""
     return streams.stream_monthly_revenue(spark, *_stream(spark, data_dir, "stream_monthly_revenue"))
 
 
 def stream_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the category mart with shares current as records arrive; returns it."""
     return streams.stream_category_performance(spark, *_stream(spark, data_dir, "stream_category_performance"))
 
 
 def stream_region_segment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the region-by-segment mart current as records arrive; returns it."""
     return streams.stream_region_segment_mart(spark, *_stream(spark, data_dir, "stream_region_segment_mart"))
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop exact re-deliveries from the arriving records; returns the kept records."""
     return streams.stream_dedup_orders(spark, *_stream(spark, data_dir, "stream_dedup_orders"))
 
 
 def stream_on_time_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily on-time revenue from arriving records, late records to a side folder."""
     return streams.stream_on_time_daily_revenue(spark, *_stream(spark, data_dir, "stream_on_time_daily_revenue"))
 
 
 def stream_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route arriving records to clean and quarantine folders; returns each record's verdict."""
     return streams.stream_ingest_validation(spark, *_stream(spark, data_dir, "stream_ingest_validation"))
