@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import session
-from orderlens.functions.dates import order_month, order_year
+from orderlens.functions.dates import order_month, order_year, parse_order_date
 from orderlens.operators import (
     analytics,
     cleaning,
@@ -371,7 +371,7 @@ def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 
     The category, region, segment and month weights, Poisson rates and price
     noise come from :func:`fit_generator_parameters`; base prices come from
-    the price list.  The fitted tables have one row per level, so collecting
+    the price list; the date range is the feed's range of valid order dates.  The fitted tables have one row per level, so collecting
     them to configure the generator is bounded.
     """
     raw = _raw(spark, data_dir)
@@ -383,10 +383,13 @@ def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     if not fits_broadcast(price_list, MAX_LITERAL_PRICES):
         raise ValueError(f"price list has more than {MAX_LITERAL_PRICES} rows; too large for a literal map")
     prices = {r.category: r.base_price for r in price_list.collect()}
-    n = raw.count()
+    day = parse_order_date("order_date")
+    shape = raw.agg(F.count(F.lit(1)).alias("n"), F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    n = shape.n
+    defaults = GeneratorParams()
     params = GeneratorParams(
-        start_date="2024-01-01",
-        end_date="2025-12-31",
+        start_date=shape.lo.isoformat() if shape.lo else defaults.start_date,
+        end_date=shape.hi.isoformat() if shape.hi else defaults.end_date,
         categories=by.get("category_weight") or GeneratorParams().categories,
         regions=by.get("region_weight") or GeneratorParams().regions,
         segments={k: v for k, v in (by.get("segment_weight") or {}).items() if k in by.get("poisson_lambda", {})}

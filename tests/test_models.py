@@ -175,3 +175,15 @@ def test_identical_copies_are_sampled_independently(spark, scratch):
     kept = sketches.sample_records(raw, 0.5, 3).count()
     assert 850 < kept < 1150
     assert kept == sketches.sample_records(raw.repartition(5), 0.5, 3).count()
+
+
+def test_generated_sales_mimic_the_feed(spark, small_dir):
+    raw = tables.sales_raw(spark, small_dir)
+    out = q.generate_sales(spark, small_dir)
+    assert out.count() == raw.count()
+    dates = q.order_date_parts(spark, small_dir).where("year IS NOT NULL")
+    lo, hi = dates.agg(F.min("order_date"), F.max("order_date")).first()
+    g_lo, g_hi = out.agg(F.min("order_date"), F.max("order_date")).first()
+    assert lo <= g_lo and g_hi <= hi
+    feed_categories = {r.category for r in raw.select("category").distinct().collect()}
+    assert {r.category for r in out.select("category").distinct().collect()} <= feed_categories
