@@ -119,13 +119,17 @@ def region_segment_mart_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-by-segment mart after merging region and segment label variants.
 
     Each column's variant spellings (case, outer spaces, Unicode form) are
-    rewritten to the dominant spelling of their normalized label first.
+    rewritten to the dominant spelling of their normalized label first; both
+    columns' spellings are counted in one pass over the feed.
     """
     raw = _raw(spark, data_dir)
-    for column in ("region", "customer_segment"):
-        canonical = variants.canonical_labels(variants.spelling_variants(raw, column))
-        raw = variants.merge_labels(raw, canonical, column)
-    return marts.region_segment(marts.build_fact(raw))
+    columns = ["region", "customer_segment"]
+    counts = variants.spelling_counts(raw, columns)
+    merged = raw
+    for column in columns:
+        canonical = variants.canonical_labels(variants.variants_from_counts(counts[column]))
+        merged = variants.merge_labels(merged, canonical, column)
+    return marts.region_segment(marts.build_fact(merged))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
