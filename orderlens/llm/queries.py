@@ -12,10 +12,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm import context_tree, language, phrases, pii, quality, toxicity
+from orderlens.llm.batches import id_remainder
 from orderlens.llm.decontamination import find_benchmark_text
 from orderlens.llm.packing import pack, token_pieces
 from orderlens.llm.simhash import near_duplicates
 from orderlens.llm.wavelet import read_documents, write_shards
+from orderlens.llm.word_model import score_words
 from orderlens.session import checkpoint_path
 from orderlens.sources.tables import read_table
 
@@ -54,3 +57,61 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most 4 of 64 bits."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, radius=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list each document's private data; ``base_sha256`` covers the strict patterns' spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_private_data(docs, pii.train(docs), drop=("text",))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in pii.KINDS),
+        F.sha2(listed(of(*pii.KINDS)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint each document and a copy whose second half comes from the next document, and compare."""
+    return phrases.compare_with_edited(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a quarter of the ids, by hash, is held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), id_remainder("doc_id", 4) == 2
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out), "toxic")
+    return toxicity.score(docs, model, drop=("text",)).select(
+        "doc_id", held_out.alias("held_out"), "score", toxicity.is_toxic().cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language; a quarter of the ids, by hash, is held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder("doc_id", 4) == 2
+    known = language.train_dictionaries(docs.where(~held_out))
+    return language.identify_languages(docs.select("doc_id", "text"), known, drop=("text",)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each text under the byte model and under word frequencies.
+
+    A tenth of the ids, by hash, is held out from training both.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), id_remainder("doc_id", 10) == 0
+    training = docs.where(~held_out)
+    scores = context_tree.score_texts(docs, context_tree.train(training), drop=("text",)).withColumn("held_out", held_out)
+    words = score_words(docs, training)
+    return scores.join(words, scores.doc_id.eqNullSafe(words.doc_id)).select(
+        scores.doc_id, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality; a quarter of the ids, by hash, is held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder("doc_id", 4) == 2
+    model = quality.train(docs.where(~held_out), read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score(docs.select("doc_id", "text", "lang", "n_chars"), model, drop=("text", "lang", "n_chars")).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "content_score", "page_score")
