@@ -121,7 +121,7 @@ def build_model(levels: list[tuple[np.ndarray, np.ndarray]], rest: list[np.ndarr
     return [c for c, _ in levels], np.concatenate(tables)
 
 
-def train(docs: DataFrame, min_share: float = 2.0**-14, text: str = "text") -> tuple[list, np.ndarray]:
+def train(docs: DataFrame, min_share: float = 2.0**-16, text: str = "text") -> tuple[list, np.ndarray]:
     """Count all texts on the cluster and build the model.
 
     A context is kept if it precedes at least ``min_share`` of all bytes; so there are at

@@ -17,7 +17,7 @@ from orderlens.llm.batches import add_columns
 UNKNOWN = "und"
 
 
-def train_dictionaries(docs: DataFrame, rows_per_language: int = 120, chars_per_row: int = 2_000,
+def train_dictionaries(docs: DataFrame, rows_per_language: int = 200, chars_per_row: int = 2_000,
                        lang: str = "lang", text: str = "text", id_column: str = "doc_id") -> dict[str, bytes]:
     """Raw dictionary content for every non-null value of ``lang``.
 
@@ -39,7 +39,7 @@ class Classifier:
     """Languages by code length.  Case does not count.  Long texts are coded in blocks, so that they are judged by the
     dictionaries and not by their own beginning."""
 
-    def __init__(self, dictionaries: dict[str, bytes], level: int = 3, block: int = 16_384):
+    def __init__(self, dictionaries: dict[str, bytes], level: int = 6, block: int = 16_384):
         self.names, self.block = sorted(dictionaries), block
         self.coders = []
         for name in self.names:

@@ -52,7 +52,7 @@ def train_ftrl(examples: list[tuple[np.ndarray, int]], rate: float = 0.1, l1: fl
     return np.flatnonzero(final), final[final != 0]
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 16_000,
+def train(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 12_000,
           id_column: str = "doc_id", text: str = "text") -> list[tuple[int, float]]:
     """Learn the model from at most about ``max_rows`` labelled documents.
 
