@@ -14,6 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from orderlens.session import checkpoint_path
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Cut batches, so that only the texts of a few rows become Python objects at a time."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def add_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, drop: tuple = ()) -> DataFrame:
     """Append computed columns to every row of ``df``.
 
@@ -31,7 +38,7 @@ def add_columns(df: DataFrame, prepare: Callable[[], Callable], schema: str, dro
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
-        for batch in batches:
+        for batch in small(batches):
             made = [pa.array(v, type=t) for v, t in zip(work(batch), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + made, names=names)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from orderlens.llm.batches import add_columns, texts
+from orderlens.llm.batches import add_columns, small, texts
 
 LEVELS = (2, 3, 4)
 KEPT = 24
@@ -137,7 +137,7 @@ def compare_with_edited(docs: DataFrame, id_column: str = "doc_id", text: str =
 
     def run(batches):
         last = None
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for name, t, part, guest in zip(batch.column(0).to_pylist(), texts(batch, text), *(batch.column(c).to_pylist() for c in ("part", "guest"))):
                 mark = fingerprint(t)

@@ -14,22 +14,24 @@ from array import array
 from tokenizers import Tokenizer
 
 SPACE_BEFORE_VISIBLE = re.compile(r" (?=\S)")
-#: A word of Latin letters with at most one mark behind it: its pieces are the word and the mark.
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+#: A word of Latin letters and the marks behind it are separate pieces for the split patterns.
+LATIN_WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-^`{-~]{0,8})").fullmatch
 #: Byte-level models read bytes as visible characters: those that aren't visible move behind U+0100.
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 MOVED = {b: 0x100 + i for i, b in enumerate(x for x in range(256) if x not in VISIBLE)}
+SEEN = [chr(MOVED.get(b, b)) for b in range(256)]
 
 
 class TextEncoder:
     """``encode(text)`` gives the ids as little-endian unsigned 32-bit integers.
 
-    They equal ``Tokenizer.encode(text, add_special_tokens=False).ids``.  ``remember``
-    bounds the number of chunks kept in memory.  Tokenizers whose rules are neither of
+    They equal ``Tokenizer.encode(text, add_special_tokens=False).ids``.  At most twice
+    ``remember`` chunks stay in memory: when as many are new, those that have not been used
+    since the last time are forgotten.  Tokenizers whose rules are neither of
     the two known kinds encode every text whole.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             rules = json.load(f)
@@ -39,39 +41,50 @@ class TextEncoder:
         self.spaced = plain and not rules["normalizer"] and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
         #: White space only separates: the pattern keeps its matches and drops the rest.
         self.dropped = plain and first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
-        self.prefix = " " if self.spaced else ""
+        self.prefix, self.space = (" ", SEEN[0x20]) if self.spaced else ("", "")
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.remember = remember
-        self.marks = {x: self.whole(x) for x in ("", ",", ".")}
+        self.marks = {x: self.whole(x) for x in ("", "\n")}
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def word(self, word: str, prefix: str) -> bytes:
+        """Ids of a word of Latin letters."""
+        word = word if self.spaced else word.lower()
+        seen = word if word.isascii() else "".join([SEEN[b] for b in word.encode()])
+        return array("I", [t.id for t in self.model.tokenize(prefix + seen)]).tobytes()
+
     def chunk(self, chunk: str) -> bytes:
-        """Ids of a chunk with its leading space, if the split pattern keeps that."""
+        """Ids of a chunk: a line break starts it, or else a space if the split pattern keeps that."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.word(chunk, self.space)
         if not (m := LATIN_WORD(chunk)):
-            return self.whole(self.prefix + chunk)
-        if m[2]:
-            return (self.known.get(m[1]) or self.chunk(m[1])) + self.marks[m[2]]
-        word = self.prefix + (chunk if self.spaced else chunk.lower())
-        seen = word.encode().decode("latin-1").translate(MOVED)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(seen)]).tobytes()
+            return self.whole(chunk if chunk[:1] == "\n" else self.prefix + chunk)
+        line, word, marks = m.groups()
+        if marks not in self.marks:
+            self.marks[marks] = self.whole(marks)
+        known = marks and self.known.get(line + word) or self.marks[line] + self.word(word, "" if line else self.space)
+        return known + self.marks[marks]
 
     def encode(self, text: str) -> bytes:
         if not (self.spaced or self.dropped):
             return self.whole(text)
-        chunks = text.split(" ") if self.spaced else text.replace("\n", " ").split(" ")
+        chunks = text.replace("\n", " \n" if self.spaced else " ").split(" ")
         ids = list(map(self.known.get, chunks))
         if self.spaced:
             ids[0] = self.whole(chunks[0])
         if None in ids:
             new = [i for i, x in enumerate(ids) if x is None]
-            if self.spaced and any(not chunks[i] or chunks[i][0].isspace() for i in new):
+            if self.spaced and any(not c or c[0].isspace() and (c[0] != "\n" or not c[1:] or c[1].isspace()) for c in (chunks[i] for i in new)):
                 chunks = SPACE_BEFORE_VISIBLE.split(text)  # runs of white space stay in one chunk
                 ids = [self.whole(chunks[0]), *map(self.known.get, chunks[1:])]
                 new = [i for i, x in enumerate(ids) if x is None]
             if len(self.known) + len(new) > self.remember:
-                self.known.clear()
+                self.older, self.known = self.known, {}
             for i in new:
-                ids[i] = self.known[chunks[i]] = self.known.get(chunks[i]) or self.chunk(chunks[i])
+                c = chunks[i]
+                ids[i] = self.known[c] = self.known.get(c) or self.older.get(c) or self.chunk(c)
         return b"".join(ids)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import stored, texts
+from orderlens.llm.batches import small, stored, texts
 from orderlens.llm.tokens import TextEncoder
 
 HEADER = struct.Struct("<4sqq")  # name of the format, number of ids, number of planes
@@ -122,7 +122,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id
                 [pa.array([shard]), pa.array([[x for x in names]], pa.list_(id_type)), pa.array([[len(x) // 4 for x in held]], pa.list_(pa.int64())),
                  pa.array([to_bytes(np.frombuffer(b"".join(held), np.uint32))], pa.binary())], names=["shard", "ids", "lengths", "matrix"])
 
-        for batch in batches:
+        for batch in small(batches):
             id_type = batch.column(id_column).type
             for name, t in zip(batch.column(id_column).to_pylist(), texts(batch, text)):
                 names.append(name)

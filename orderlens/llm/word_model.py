@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import raw_texts, stored
+from orderlens.llm.batches import raw_texts, small, stored
 
 LOWER = bytes(range(256)).lower()
 END = np.array([xxhash.xxh64_intdigest(b" ")], np.uint64)
@@ -26,11 +26,9 @@ def tokens(text: bytes) -> np.ndarray:
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``token`` (hash) and ``n`` over all texts."""
     def run(batches):
-        for batch in batches:
-            parts = raw_texts(batch, text)
-            for i in range(0, len(parts), 1000):
-                token, n = np.unique(np.concatenate([tokens(p) for p in parts[i:i + 1000]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(n)], names=["token", "n"])
+        for batch in small(batches):
+            token, n = np.unique(np.concatenate([tokens(p) for p in raw_texts(batch, text)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(n)], names=["token", "n"])
 
     return docs.select(text).mapInArrow(run, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
@@ -54,24 +52,22 @@ def score_words(docs: DataFrame, training: DataFrame, smoothing: float = 0.1, fr
     def run(batches):
         order = np.argsort(shared.value[0])
         keys, seen = np.append(shared.value[0][order], 0), np.append(shared.value[1][order], 0)
-        for batch in batches:
-            parts = raw_texts(batch, text)
-            for start in range(0, len(parts), 500):
-                size, key, times, frequent = [], [], [], []
-                for t in parts[start:start + 500]:
-                    token, n = np.unique(tokens(t), return_counts=True)
-                    at = np.searchsorted(keys[:-1], token)
-                    top = (keys[at] == token) & (seen[at] > 0)
-                    rare, known = token[~top], int(n[top].sum())
-                    # The first row sums up the frequent tokens; its key is made from the text and matches no token.
-                    size.append(len(rare) + 1)
-                    key += [[np.int64(xxhash.xxh64_intdigest(t, 1) >> 1)], rare]
-                    times += [[known], n[~top]]
-                    frequent += [[float((n[top] * np.log10(seen[at[top]] + smoothing)).sum())], np.full(len(rare), np.nan)]
-                of = batch.column(id_column).take(pa.array(np.repeat(np.arange(start, start + len(size)), size)))
-                yield pa.RecordBatch.from_arrays(
-                    [of, pa.array(np.concatenate(key), pa.int64()), pa.array(np.concatenate(times), pa.int64()),
-                     pa.array(np.concatenate(frequent), from_pandas=True)], names=[id_column, "token", "times", "frequent"])
+        for batch in small(batches):
+            size, key, times, frequent = [], [], [], []
+            for t in raw_texts(batch, text):
+                token, n = np.unique(tokens(t), return_counts=True)
+                at = np.searchsorted(keys[:-1], token)
+                top = (keys[at] == token) & (seen[at] > 0)
+                rare, known = token[~top], int(n[top].sum())
+                # The first row sums up the frequent tokens; its key is made from the text and matches no token.
+                size.append(len(rare) + 1)
+                key += [[np.int64(xxhash.xxh64_intdigest(t, 1) >> 1)], rare]
+                times += [[known], n[~top]]
+                frequent += [[float((n[top] * np.log10(seen[at[top]] + smoothing)).sum())], np.full(len(rare), np.nan)]
+            of = batch.column(id_column).take(pa.array(np.repeat(np.arange(len(size)), size)))
+            yield pa.RecordBatch.from_arrays(
+                [of, pa.array(np.concatenate(key), pa.int64()), pa.array(np.concatenate(times), pa.int64()),
+                 pa.array(np.concatenate(frequent), from_pandas=True)], names=[id_column, "token", "times", "frequent"])
 
     rows = docs.select(id_column, text).mapInArrow(run, f"`{id_column}` {kind}, token bigint, times bigint, frequent double")
     found = rows.join(counts, "token", "left")
