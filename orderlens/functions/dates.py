@@ -13,16 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The date part: four, two and two ASCII digits separated by dashes.
-DATE_HEAD_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_HEAD_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Accepted time-of-day suffix after the date: 'T' or a space, then hh:mm,
 # hh:mm:ss or hh:mm:ss.fraction.
-TIME_SUFFIX_PATTERN = r"^[T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?$"
+TIME_SUFFIX_PATTERN = r"^[T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?\z"
 
 # The whole accepted shape, for readers that prefer one pattern.
 ORDER_DATE_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
 )
 
 

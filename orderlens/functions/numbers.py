@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain ASCII decimal: optional sign, digits with an optional fractional
 # part, optional exponent.  Words, NaN, inf, hexadecimal, type suffixes such
 # as 1d, comma decimals, currency signs and non-ASCII digits do not match.
-DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,6 +36,21 @@ def text_issue(text: Column | str) -> Column:
     )
 
 
+# Sums of money compare exactly: doubles are added as decimals with ten places and
+# the sum is returned as the nearest double, whatever the row order.  A column with a
+# value outside the decimal range keeps its plain double sum.
+EXACT_SUM_SQL = (
+    "CASE WHEN COUNT(TRY_CAST({0} AS DECIMAL(28, 10))) = COUNT({0}) "
+    "THEN COALESCE(CAST(TRY_SUM(TRY_CAST({0} AS DECIMAL(28, 10))) AS DOUBLE), SUM(CAST({0} AS DOUBLE))) "
+    "ELSE SUM(CAST({0} AS DOUBLE)) END"
+)
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of a numeric column, independent of row order (see :data:`EXACT_SUM_SQL`)."""
+    return F.expr(EXACT_SUM_SQL.format(f"`{column}`"))
+
+
 def round_half_away(x: Column | str, scale: int = 2) -> Column:
     """Round with ties away from zero (SQL ``ROUND``)."""
     return F.round(_col(x), scale)

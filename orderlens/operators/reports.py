@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import percent, round_half_away, safe_ratio
+from orderlens.functions.numbers import EXACT_SUM_SQL, exact_sum, percent, round_half_away, safe_ratio
 from orderlens.sources.catalog import run_sql
 
 
@@ -66,7 +66,7 @@ def summary_at_least(df: DataFrame, min_total_value: float = 30.0,
         df = df.where(F.col(key) == F.lit(category))
     return (
         df.groupBy(key)
-        .agg(F.sum(value).alias(alias))
+        .agg(exact_sum(value).alias(alias))
         .where(F.col(alias) >= F.lit(min_total_value))
     )
 
@@ -75,17 +75,17 @@ def summary_at_least(df: DataFrame, min_total_value: float = 30.0,
 # bound to a value, restricts the sum to that category.  Values are bound, never
 # spliced into the text.
 SUMMARY_AT_LEAST_SQL = """
-SELECT category, SUM(total_value) AS total_value_sum
+SELECT category, {total} AS total_value_sum
 FROM {view}
 GROUP BY category
-HAVING SUM(total_value) >= :min_total_value
+HAVING {total} >= :min_total_value
 """
 SUMMARY_FOR_CATEGORY_SQL = """
-SELECT category, SUM(total_value) AS total_value_sum
+SELECT category, {total} AS total_value_sum
 FROM {view}
 WHERE category = :category
 GROUP BY category
-HAVING SUM(total_value) >= :min_total_value
+HAVING {total} >= :min_total_value
 """
 
 
@@ -95,9 +95,9 @@ def summary_at_least_sql(lines: DataFrame, min_total_value: float = 30.0,
     lines.createOrReplaceTempView(view)
     params = {"min_total_value": float(min_total_value)}
     if category is None:
-        return run_sql(lines.sparkSession, SUMMARY_AT_LEAST_SQL.format(view=view), params)
+        return run_sql(lines.sparkSession, SUMMARY_AT_LEAST_SQL.format(view=view, total=EXACT_SUM_SQL.format("total_value")), params)
     params["category"] = category
-    return run_sql(lines.sparkSession, SUMMARY_FOR_CATEGORY_SQL.format(view=view), params)
+    return run_sql(lines.sparkSession, SUMMARY_FOR_CATEGORY_SQL.format(view=view, total=EXACT_SUM_SQL.format("total_value")), params)
 
 
 def grand_total(df: DataFrame, value: str = "total_value",
@@ -114,7 +114,10 @@ def category_window_reports(sales: DataFrame, key: str = "category",
     running total accumulates row by row from the largest total, ties broken by
     category, so it ends exactly at the grand total.
     """
-    totals = sales.groupBy(key).agg(F.sum(value).alias("category_total"))
+    totals = sales.groupBy(key).agg(exact_sum(value).alias("category_total"))
+    # total >= mean, as total * count >= sum in decimals; doubles decide outside their range.
+    exact = F.col("category_total").try_cast("decimal(28,10)")
+    at_least_mean = exact * F.count("category_total").over(Window.partitionBy()) >= F.sum(exact).over(Window.partitionBy())
     ordered = Window.orderBy(F.col("category_total").desc(), F.col(key).asc())
     by_total = Window.orderBy(F.col("category_total").desc())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -127,6 +130,7 @@ def category_window_reports(sales: DataFrame, key: str = "category",
             F.rank().over(by_total).cast("int").alias("rank_by_sales"),
             F.sum("category_total").over(running).alias("running_total"),
             F.avg("category_total").over(everything).alias("avg_category_total"),
+            at_least_mean.alias("at_least_mean"),
         )
         .select(
             key,
@@ -136,7 +140,7 @@ def category_window_reports(sales: DataFrame, key: str = "category",
             "rank_by_sales",
             "running_total",
             "avg_category_total",
-            F.when(F.col("category_total") >= F.col("avg_category_total"), 1)
+            F.when(F.coalesce("at_least_mean", F.col("category_total") >= F.col("avg_category_total")), 1)
             .otherwise(0).cast("int").alias("above_avg"),
         )
     )

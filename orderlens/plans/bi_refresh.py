@@ -133,6 +133,8 @@ def rebuild_fact_month(raw: DataFrame, path: str, year: int, month: int) -> Data
     swapped in at job commit.  Returns the partition's content afterwards.
     """
     spark = raw.sparkSession
+    # Valid order dates start with the year and month, which the Parquet scan can filter by.
+    raw = raw.where(F.col("order_date").startswith(f"{int(year):04d}-{int(month):02d}-"))
     fresh = build_fact(raw).where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
     replace_month(fresh, path, year, month)
     return read_fact_folder(spark, path).where(

@@ -24,11 +24,6 @@ from orderlens.sources.catalog import replace_table
 from orderlens.sources.files import read_csv, write_csv
 
 CLEANED_SCHEMA = "id BIGINT, category STRING, price DOUBLE, quantity DOUBLE, total_value DOUBLE"
-REPORT_SCHEMA = "category STRING, total_value_sum DOUBLE"
-FEATURE_SCHEMA = (
-    "category STRING, order_count BIGINT, total_revenue DOUBLE, avg_order_value DOUBLE, "
-    "min_order_value DOUBLE, max_order_value DOUBLE, revenue_share_pct DOUBLE"
-)
 
 
 def clean_profile(dirty: DataFrame) -> DataFrame:
@@ -77,44 +72,46 @@ def clean_sales_file(dirty: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, CLEANED_SCHEMA)
+    return read_csv(spark, path, CLEANED_SCHEMA, multi_line=True)
 
 
 def load_sales_report(complete: DataFrame, report_path: str, min_total_value: float = 30.0,
                       table: str = "sales") -> DataFrame:
     """Store the complete rows as catalog table ``table`` and export the threshold report.
 
-    Returns the report as read back from the written CSV folder.
+    Returns the report's rows, computed from the stored table.
     """
-    spark = complete.sparkSession
     stored = replace_table(complete.select(*CLEANED_COLUMNS), table)
-    write_csv(summary_at_least(stored, min_total_value), report_path)
-    return read_csv(spark, report_path, REPORT_SCHEMA)
+    report = summary_at_least(stored, min_total_value)
+    write_csv(report, report_path)
+    return report
 
 
 def write_feature_table(sales: DataFrame, path: str) -> DataFrame:
-    """Write the category feature table as a headered CSV folder and return it read back."""
-    write_csv(category_feature_table(sales), path)
-    return read_csv(sales.sparkSession, path, FEATURE_SCHEMA)
+    """Write the category feature table as a headered CSV folder and return its rows."""
+    features = category_feature_table(sales)
+    write_csv(features, path)
+    return features
 
 
 def dirty_export_to_reports(dirty: DataFrame, out_dir: str, min_total_value: float = 30.0,
                             table: str = "sales") -> DataFrame:
     """Run the whole chain and return one row per output with its row count."""
     spark = dirty.sparkSession
-    paths = clean_sales_file(dirty, out_dir)
-    complete = read_cleaned(spark, paths["cleaned_complete"])
+    clean_sales_file(dirty, out_dir)
+    complete = clean_export(dirty).where(is_complete())
     report = load_sales_report(complete, os.path.join(out_dir, "threshold_report"), min_total_value, table)
     sales = spark.table(table)
     windows_path = os.path.join(out_dir, "window_reports")
-    write_csv(category_window_reports(sales), windows_path)
+    windows = category_window_reports(sales)
+    write_csv(windows, windows_path)
     features = write_feature_table(sales, os.path.join(out_dir, "feature_table"))
     counts = [
-        ("cleaned_all", read_cleaned(spark, paths["cleaned_all"])),
+        ("cleaned_all", dirty),
         ("cleaned_complete", complete),
         ("sales_table", sales),
         ("threshold_report", report),
-        ("window_reports", spark.read.option("header", "true").csv(windows_path)),
+        ("window_reports", windows),
         ("feature_table", features),
     ]
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
@@ -131,12 +128,12 @@ LINES_CSV_SCHEMA = "id BIGINT, category STRING, price BIGINT, quantity BIGINT"
 def summarize_csv_export(spark: SparkSession, csv_path: str, out_path: str,
                          schema: str | None = LINES_CSV_SCHEMA) -> DataFrame:
     """Read a headered CSV export of order lines, sum ``price × quantity`` by category
-    and write the summary as a headered CSV folder; returns the summary read back.
+    and write the summary as a headered CSV folder; returns the summary.
 
-    With ``schema=None`` the column types are inferred from the file (an extra pass).
+    Line breaks inside quoted texts are kept.  With ``schema=None`` the column types are inferred from the file (an extra pass).
     """
-    lines = read_csv(spark, csv_path, schema)
+    lines = read_csv(spark, csv_path, schema, multi_line=True)
     lines = lines.withColumn("total_value", F.col("price") * F.col("quantity"))
-    write_csv(category_revenue_sum(lines), out_path)
-    value_type = "BIGINT" if schema else "DOUBLE"
-    return read_csv(spark, out_path, f"category STRING, total_value {value_type}").orderBy("category")
+    summary = category_revenue_sum(lines)
+    write_csv(summary, out_path)
+    return summary

@@ -36,7 +36,7 @@ from orderlens.operators.joins import fits_broadcast
 from orderlens.plans import bi_refresh, dirty_export, ingest, upsert
 from orderlens.sources import tables
 from orderlens.sources.catalog import replace_table
-from orderlens.sources.files import read_csv, write_csv
+from orderlens.sources.files import path_kind, write_csv
 from orderlens.streaming import jobs as streams
 
 # Parameters of the parameterized queries when run by name.
@@ -101,7 +101,11 @@ def monthly_sales_mart_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     Corrected re-sends replace the earlier version instead of adding to it, and
     exact re-deliveries count once, so revenue and order counts are per order.
     """
-    return marts.monthly_sales(marts.build_fact(quality.latest_order_versions(_raw(spark, data_dir))))
+    # The columns that the mart does not use become literals, so they are neither read nor shuffled.
+    raw = _raw(spark, data_dir)
+    used = ("order_id", "order_date", "total_value", "ingest_ts")
+    slim = raw.select(*(F.col(f.name) if f.name in used else F.lit(None).cast(f.dataType).alias(f.name) for f in raw.schema.fields))
+    return marts.monthly_sales(marts.build_fact(quality.latest_order_versions(slim)))
 
 
 def category_performance_merged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,8 +438,8 @@ def salary_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sales_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export, write all and complete rows plus profiles; returns the complete rows."""
     out = _out(spark, "clean_sales_file", data_dir)
-    paths = dirty_export.clean_sales_file(tables.sales_dirty(spark, data_dir), out)
-    return dirty_export.read_cleaned(spark, paths["cleaned_complete"])
+    dirty_export.clean_sales_file(tables.sales_dirty(spark, data_dir), out)
+    return _complete_lines(spark, data_dir)
 
 
 def load_sales_report(spark: SparkSession, data_dir: str,
@@ -483,7 +487,7 @@ def above_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table of the complete rows, written as a CSV folder and read back."""
+    """Feature table of the complete rows, also written as a CSV folder."""
     return dirty_export.write_feature_table(
         _complete_lines(spark, data_dir), _out(spark, "category_feature_table", data_dir, "features")
     )
@@ -500,15 +504,19 @@ def category_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line values of the clean export summed by category and written as a CSV folder."""
     lines = tables.sales_clean(spark, data_dir).withColumn("total_value", F.col("price") * F.col("quantity"))
     summary = reports.category_revenue_sum(lines)
-    path = _out(spark, "category_summary_csv", data_dir, "summary")
-    write_csv(summary, path)
-    return read_csv(spark, path, "category STRING, total_value BIGINT").orderBy("category")
+    write_csv(summary, _out(spark, "category_summary_csv", data_dir, "summary"))
+    return summary
 
 
 # --- streaming ------------------------------------------------------------
 
 def _stream(spark, data_dir, job):
-    feed = streams.Feed(data_dir, "sales_raw.parquet")
+    # A table is one file or a folder of files; the stream reads either.
+    path = tables.table_path(data_dir, "sales_raw")
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(path)
+    feed = streams.Feed(path) if kind == "folder" else streams.Feed(data_dir, "sales_raw.parquet")
     return feed, streams.StreamLocation.for_job(spark, job, feed)
 
 

@@ -29,20 +29,30 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"folder"``, ``"file"``, or None when nothing is there, on any file system Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return None
+    return "folder" if files.getFileStatus(where).isDirectory() else "file"
+
+
 # Texts that spreadsheet and data-frame tools write for "no value".
 COMMON_NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,
-             null_tokens: tuple[str, ...] = ()) -> DataFrame:
+             null_tokens: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
     """Read a headered CSV folder; with no schema, types are inferred (an extra pass).
 
     Empty fields are NULL.  Text columns whose value is exactly one of
     ``null_tokens`` (for example :data:`COMMON_NULL_TOKENS`) become NULL too;
     to parse numbers next to such tokens, declare those columns as text and
-    coerce them afterwards.
+    coerce them afterwards.  ``multi_line`` keeps line breaks inside quoted texts, at
+    the price of one task per file.
     """
-    reader = spark.read.options(**_CSV_READ_OPTIONS)
+    reader = spark.read.options(**_CSV_READ_OPTIONS, multiLine=str(multi_line).lower())
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     df = reader.csv(path)
     if null_tokens:

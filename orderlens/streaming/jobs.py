@@ -27,11 +27,12 @@ from orderlens.functions.dates import parse_order_date
 from orderlens.operators.marts import build_fact, with_revenue_share
 from orderlens.operators.quality import clean_records, quarantine_records, with_validation
 from orderlens.session import checkpoint_path, output_path
+from orderlens.sources.files import path_kind
 from orderlens.sources.tables import SALES_RAW_SCHEMA
 
 # Layout of the state and outputs these jobs keep; part of their folder names,
 # so a change of layout starts from fresh checkpoints instead of old state.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 
 FACT_STREAM_SCHEMA = (
     "order_id BIGINT, order_date DATE, year INT, month INT, category STRING, region STRING, "
@@ -181,24 +182,35 @@ def stream_region_segment_mart(spark, feed, loc) -> DataFrame:
                         with_avg=False)
 
 
-def stream_dedup_orders(spark: SparkSession, feed: Feed, loc: StreamLocation,
-                        arrival_slack: str = "1 day") -> DataFrame:
+def write_first_deliveries(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Store the batch's records that no earlier batch has stored, one per (order_id, ingest_ts).
+
+    Records lie under their batch and arrival day, so only the stored records of the
+    batch's own days are compared.  A replayed batch ignores and replaces its own output.
+    """
+    key = ["order_id", "ingest_ts"]
+    fresh = batch.dropDuplicates(key).withColumn("arrival_day", F.to_date("ingest_ts"))
+    if path_kind(batch.sparkSession, folder):
+        days = [r[0] for r in batch.select(F.to_date("ingest_ts")).distinct().collect()]
+        stored = batch.sparkSession.read.schema(f"{SALES_RAW_SCHEMA}, batch BIGINT, arrival_day DATE").parquet(folder)
+        known = stored.where((F.col("batch") < batch_id) & F.col("arrival_day").isin(days))
+        fresh = fresh.join(known.select(*key), key, "left_anti").select(fresh.columns)
+    fresh.write.mode("overwrite").partitionBy("arrival_day").parquet(os.path.join(folder, f"batch={batch_id}"))
+
+
+def stream_dedup_orders(spark: SparkSession, feed: Feed, loc: StreamLocation) -> DataFrame:
     """Drop exact re-deliveries (same order_id and ingest_ts) before they reach downstream tables.
 
-    ingest_ts is the arrival time, so the feed arrives in ingest_ts order up to
-    file granularity; the watermark on it (``arrival_slack``) bounds the
-    dedup state to recent arrivals instead of every key ever seen.
+    Files may arrive in any order: no record is dropped for being late.
     """
-    records = read_feed(spark, feed)
-    # Watermarks need a session-zone timestamp; ingest_ts is zone-less.
-    arrived = records.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-    kept = (
-        arrived.withWatermark("_arrival", arrival_slack)
-        .dropDuplicates(["order_id", "ingest_ts", "_arrival"])
-        .drop("_arrival")
+    folder = loc.out("orders")
+    _run(
+        read_feed(spark, feed).writeStream
+        .foreachBatch(lambda batch, batch_id: write_first_deliveries(batch, batch_id, folder))
+        .option("checkpointLocation", loc.chk("orders")).queryName("stream_dedup_orders").trigger(**CATCH_UP).start()
     )
-    _append(kept, loc.out("orders"), loc.chk("orders"), "stream_dedup_orders")
-    return spark.read.schema(SALES_RAW_SCHEMA).parquet(loc.out("orders"))
+    columns = [c.split()[0] for c in SALES_RAW_SCHEMA.split(", ")]
+    return spark.read.schema(f"{SALES_RAW_SCHEMA}, batch BIGINT, arrival_day DATE").parquet(folder).select(columns)
 
 
 def stream_on_time_daily_revenue(spark: SparkSession, feed: Feed, loc: StreamLocation,
