@@ -66,7 +66,7 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = 4, share
     Each round hands over the ``share`` of unlabelled rows with the surest answer of each kind,
     if it is at least 95 % sure.
     """
-    known = np.flatnonzero(labels >= 0)
+    known = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
     aside, known = known[::5], np.delete(known, np.s_[::5])
     pool = np.flatnonzero(labels < 0)
     given = [labels.astype(float).copy() for _ in views]
