@@ -36,7 +36,7 @@ LARGE_CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
     "spark.sql.parquet.aggregatePushdown": "true",
-    # Streaming dedup keeps a day of arrival keys; RocksDB keeps that state off-heap.
+    # RocksDB keeps the state of streaming aggregations off-heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
