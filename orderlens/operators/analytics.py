@@ -141,3 +141,46 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.sum("total_value").cast("double").alias("revenue"),
     )
+
+
+def correction_impact(raw: DataFrame) -> DataFrame:
+    """Per order month, revenue as first delivered, revenue of the latest versions and the difference.
+
+    Each version counts in the month of its own order date; invalid dates form a group
+    with NULL year and month.  Orders are reduced to two versions inside each task first.
+    """
+    version = F.struct("order_date", "total_value")
+    ends = raw.groupBy("order_id").agg(F.min_by(version, F.col("ingest_ts")).alias("first"),
+                                       F.max_by(version, F.col("ingest_ts")).alias("latest"))
+    both = ends.select(F.explode(F.array(
+        F.struct(F.lit(True).alias("is_first"), "first.*"), F.struct(F.lit(False).alias("is_first"), "latest.*"))).alias("v")).select("v.*")
+    day = parse_order_date("order_date")
+
+    def revenue(chosen):
+        return F.coalesce(F.sum(F.when(chosen, F.col("total_value"))), F.lit(0.0))
+
+    sums = both.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        revenue(F.col("is_first")).alias("first_revenue"), revenue(~F.col("is_first")).alias("latest_revenue"))
+    return sums.withColumn("difference", round_half_away(F.col("latest_revenue") - F.col("first_revenue")))
+
+
+def revenue_change_drivers(raw: DataFrame) -> DataFrame:
+    """Split each category's revenue change over the year before into a volume and a price effect.
+
+    Uses the latest version of each order that has a valid date, category, quantity and value.
+    Both effects are NULL if either year sold no units.
+    """
+    latest = raw.groupBy("order_id").agg(
+        F.max_by(F.struct("order_date", "category", "quantity", "total_value"), F.col("ingest_ts")).alias("v")).select("v.*")
+    yearly = latest.withColumn("year", F.year(parse_order_date("order_date"))).dropna(
+        subset=["year", "category", "quantity", "total_value"]
+    ).groupBy("category", "year").agg(F.sum("quantity").alias("units"), F.sum("total_value").alias("revenue"))
+    before = Window.partitionBy("category").orderBy("year")
+    compared = yearly.select(
+        "*", F.lag("year").over(before).alias("prev_year"), F.lag("units").over(before).alias("prev_units"),
+        F.lag("revenue").over(before).alias("prev_revenue")).where("prev_year = year - 1")
+    price, prev_price = safe_ratio("revenue", "units"), safe_ratio("prev_revenue", "prev_units")
+    return compared.select(
+        "category", "year", "units", "prev_units", "revenue", "prev_revenue",
+        round_half_away(F.when(price.isNotNull(), (F.col("units") - F.col("prev_units")) * prev_price)).alias("volume_effect"),
+        round_half_away((price - prev_price) * F.col("units")).alias("price_effect"))

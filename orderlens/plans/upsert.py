@@ -27,7 +27,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
 
 from orderlens.functions.dates import parse_order_date
 from orderlens.sources.files import overwrite_partitions
@@ -76,14 +75,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-_LOG_SCHEMA = StructType([StructField("batch", StringType(), False)])
+_LOG_SCHEMA = "batch STRING, rows BIGINT"
 
 
-def committed_batches(spark: SparkSession, log_path: str) -> set[str]:
-    """Batch keys already merged (the log holds one row per committed batch)."""
+def committed_batches(spark: SparkSession, log_path: str) -> dict[str, int]:
+    """Batches already merged, with the rows each had then."""
     if not _exists(spark, log_path):
-        return set()
-    return {r.batch for r in spark.read.schema(_LOG_SCHEMA).parquet(log_path).distinct().collect()}
+        return {}
+    log = spark.read.schema(_LOG_SCHEMA).parquet(log_path)
+    return {r[0]: r[1] for r in log.groupBy("batch").agg(F.max("rows")).collect()}
 
 
 def _partition_values(spark: SparkSession, path: str) -> set[tuple]:
@@ -163,7 +163,7 @@ def upsert_fact_sales(raw: DataFrame, fact_path: str, state_path: str,
 
     ``batch_key`` is a column naming each record's batch, ordered like arrival
     (default: the arrival month of ingest_ts, ``yyyy-MM``).  Batches already
-    in the commit log under ``state_path`` are skipped, so calling this again
+    in the commit log under ``state_path`` are skipped unless they have grown since, so calling this again
     after a stop resumes where it left off.  When several batches are pending
     (catching up after a stop, or a first load), consecutive ones are merged in
     one pass of at most ``max_rows_per_merge`` rows; the latest version of an
@@ -176,12 +176,12 @@ def upsert_fact_sales(raw: DataFrame, fact_path: str, state_path: str,
     sizes = [(r._batch, r["count"]) for r in keyed.groupBy("_batch").count().orderBy("_batch").collect()]
     log_path = os.path.join(state_path, "committed")
     done = committed_batches(spark, log_path)
-    pending = [(k, n) for k, n in sizes if k not in done]
+    pending = [(k, n) for k, n in sizes if n > (done.get(k) or 0)]
     fact_exists = _exists(spark, fact_path)
     for group in _merge_groups(pending, max_rows_per_merge):
         batch = fact_versions(keyed.where(F.col("_batch").isin(group)))
         stage = os.path.join(state_path, "stage", f"batch={group[0]}")
         merge_batch(spark, batch, fact_path, stage, fact_exists)
         fact_exists = True
-        spark.createDataFrame([(b,) for b in group], _LOG_SCHEMA).write.mode("append").parquet(log_path)
+        spark.createDataFrame([(k, n) for k, n in pending if k in group], _LOG_SCHEMA).write.mode("append").parquet(log_path)
     return read_fact(spark, fact_path)

@@ -108,6 +108,16 @@ def monthly_sales_mart_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_sales(marts.build_fact(quality.latest_order_versions(slim)))
 
 
+def correction_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much corrected re-sends move each reported month."""
+    return analytics.correction_impact(_raw(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue change from one year to the next, split into units sold and price."""
+    return analytics.revenue_change_drivers(_raw(spark, data_dir))
+
+
 def category_performance_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category mart after merging label variants into their dominant spelling.
 

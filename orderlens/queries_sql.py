@@ -550,3 +550,34 @@ SELECT source_file, COUNT(*) AS records, COUNT(d) AS dated_records,
        ROUND(100.0 * COUNT(*) FILTER (WHERE late) / NULLIF(COUNT(d), 0), 2) AS late_share_pct
 FROM l GROUP BY source_file
 """
+
+CORRECTION_IMPACT_SQL = f"""
+WITH ranked AS (
+    SELECT order_date, total_value,
+           row_number() OVER (PARTITION BY order_id ORDER BY ingest_ts) AS a,
+           row_number() OVER (PARTITION BY order_id ORDER BY ingest_ts DESC) AS z
+    FROM sales_raw),
+sums AS (
+    SELECT CAST(year({_ORDER_DATE}) AS INTEGER) AS year, CAST(month({_ORDER_DATE}) AS INTEGER) AS month,
+           COALESCE(SUM(total_value) FILTER (a = 1), 0) AS first_revenue,
+           COALESCE(SUM(total_value) FILTER (z = 1), 0) AS latest_revenue
+    FROM ranked WHERE a = 1 OR z = 1 GROUP BY 1, 2)
+SELECT *, round(latest_revenue - first_revenue, 2) AS difference FROM sums
+"""
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH latest AS (SELECT * FROM sales_raw
+                QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_ts DESC) = 1),
+yearly AS (
+    SELECT category, CAST(year({_ORDER_DATE}) AS INTEGER) AS year,
+           CAST(SUM(quantity) AS BIGINT) AS units, SUM(total_value) AS revenue
+    FROM latest
+    WHERE {_ORDER_DATE} IS NOT NULL AND category IS NOT NULL AND quantity IS NOT NULL AND total_value IS NOT NULL
+    GROUP BY 1, 2)
+SELECT n.category, n.year, n.units, p.units AS prev_units, n.revenue, p.revenue AS prev_revenue,
+       CASE WHEN n.units <> 0 AND p.units <> 0
+            THEN round((n.units - p.units) * (p.revenue / p.units), 2) END AS volume_effect,
+       CASE WHEN n.units <> 0 AND p.units <> 0
+            THEN round((n.revenue / n.units - p.revenue / p.units) * n.units, 2) END AS price_effect
+FROM yearly n JOIN yearly p ON p.category = n.category AND p.year = n.year - 1
+"""

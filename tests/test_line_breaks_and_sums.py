@@ -11,6 +11,7 @@ from orderlens.functions.draws import poisson, uniform
 from orderlens.functions.numbers import coerce_decimal
 from orderlens.operators.modeling import fit_generator_parameters, forecast_monthly_revenue
 from orderlens.operators.reports import category_window_reports, summary_at_least, summary_at_least_sql
+from orderlens.plans.upsert import upsert_fact_sales
 from orderlens.sources import tables
 from tests.conftest import fresh_dir
 from tests.helpers import assert_rows_equal
@@ -70,3 +71,11 @@ def test_dedup_keeps_records_that_arrive_out_of_order(spark, scratch, small_dir)
     assert got.count() == tables.sales_raw(spark, small_dir).select("order_id", "ingest_ts").distinct().count()
     with pytest.raises(FileNotFoundError):
         q.stream_dedup_orders(spark, fresh_dir(scratch, "nothing"))
+
+
+def test_upsert_merges_a_batch_again_when_it_has_grown(spark, scratch, small_dir):
+    raw, folder = tables.sales_raw(spark, small_dir), fresh_dir(scratch, "grown")
+    half = raw.where("ingest_ts < TIMESTAMP_NTZ '2025-06-15 00:00:00'")
+    upsert_fact_sales(half, folder + "/fact", folder + "/state")
+    got = upsert_fact_sales(raw, folder + "/fact", folder + "/state")
+    assert got.count() == raw.select("order_id").distinct().count()
