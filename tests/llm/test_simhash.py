@@ -1,7 +1,5 @@
 import random
 
-import numpy as np
-import pyarrow as pa
 import xxhash
 
 from orderlens.llm.components import connected_components
