@@ -24,6 +24,7 @@ from orderlens.llm.batches import add_columns, small, texts
 LEVELS = (2, 3, 4)
 KEPT = 24
 TOSSES = 3
+TOGETHER = 300_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.arange(256, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
@@ -33,51 +34,73 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def starts(names: np.ndarray) -> np.ndarray:
-    """Places where phrases start, the first symbol's included.  Equal neighbours must have been merged."""
+def starts(names: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Places where phrases start, those of the texts included.  Equal neighbours must have been merged."""
     label = names
     for _ in range(TOSSES):
         one = label.dtype.type(1)
         differ = label[1:] ^ label[:-1]
         low = differ & (~differ + one)
-        new = np.bitwise_count(low - one) << 1 | ((label[1:] & low) != 0)
-        label = np.concatenate([(label[:1] & one).astype(np.uint8), new])
+        new = np.empty(len(label), np.uint8)
+        new[1:] = np.bitwise_count(low - one) << 1 | ((label[1:] & low) != 0)
+        new[first] = label[first] & one
+        label = new
     least = np.zeros(len(names), bool)
     least[1:-1] = (label[1:-1] < label[:-2]) & (label[1:-1] < label[2:])
-    least[:1] = True
+    least[first[1:] - 1] = False  # a text's last symbol has no right neighbour
+    least[first] = True
     return np.flatnonzero(least)
 
 
-def phrase_names(codes: np.ndarray, levels: int) -> list[np.ndarray]:
-    """Names of the phrases of each level, in text order.  A run of one symbol is a phrase of its own first."""
+def phrase_names(codes: np.ndarray, first: np.ndarray, levels: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Names of the phrases of each level, in text order, and where each text's names start.
+
+    ``codes`` holds the symbols of several texts in a row, none of them empty; ``first`` says
+    where each starts.  No phrase crosses texts.  A run of one symbol becomes one symbol first.
+    """
     names, out = (codes + np.uint64(1)) * MIX, []
     for _ in range(levels):
-        if len(names) > 1:
-            change = names[1:] != names[:-1]
-            if not change.all():
-                new = np.flatnonzero(np.concatenate([[True], change]))
-                run = np.diff(np.append(new, len(names)))
-                names, long = names[new], np.flatnonzero(run > 1)
-                names[long] = _mix(names[long] + run[long].astype(np.uint64))
-            at = starts(names)
-            # A phrase's name sums its symbols, each mixed with its place in the phrase.
-            place = np.arange(len(names)) - np.repeat(at, np.diff(np.append(at, len(names))))
-            names = _mix(np.add.reduceat(_mix(names + SHIFT[np.minimum(place, 255)]), at))
-        out.append(names)
+        change = np.append(True, names[1:] != names[:-1])
+        change[first] = True
+        if not change.all():
+            new = np.flatnonzero(change)
+            run = np.diff(np.append(new, len(names)))
+            names, first, long = names[new], np.searchsorted(new, first), np.flatnonzero(run > 1)
+            names[long] = _mix(names[long] + run[long].astype(np.uint64))
+        at = starts(names, first)
+        # A phrase's name sums its symbols, each mixed with its place in the phrase.
+        place = np.arange(len(names)) - np.repeat(at, np.diff(np.append(at, len(names))))
+        names = _mix(np.add.reduceat(_mix(names + SHIFT[np.minimum(place, 255)]), at))
+        first = np.searchsorted(at, first)
+        out.append((names, first))
     return out
 
 
-def fingerprint(text: str) -> str:
-    """Hexadecimal names, ``KEPT`` at most for each of the ``LEVELS``, levels separated by dots.
+def fingerprints(parts: list[str]) -> list[str]:
+    """For each text, hexadecimal names, ``KEPT`` at most for each of the ``LEVELS``, levels separated by dots.
 
-    Equal texts have equal fingerprints; an empty text has no names.
+    Equal texts have equal fingerprints; an empty text has no names.  Short texts are read
+    together, ``TOGETHER`` code points at a time; that changes no fingerprint.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    if not len(codes):
-        return "." * (len(LEVELS) - 1)
-    names = phrase_names(codes, max(LEVELS))
-    kept = [np.unique((names[k - 1] >> np.uint64(32)).astype(">u4"))[:KEPT] for k in LEVELS]
-    return ".".join(k.tobytes().hex() for k in kept)
+    out, group, size = ["." * (len(LEVELS) - 1)] * len(parts), [], 0
+    for i, t in enumerate(parts):
+        if t:
+            group.append(i)
+            size += len(t)
+        if group and (size >= TOGETHER or i == len(parts) - 1):
+            codes = np.frombuffer("".join([parts[k] for k in group]).encode("utf-32-le", "replace"), np.uint32)
+            ends = np.cumsum([len(parts[k]) for k in group])
+            named = phrase_names(codes, np.append(0, ends[:-1]), max(LEVELS))
+            levels = [((names >> np.uint64(32)).astype(np.uint32), np.append(first, len(names)).tolist()) for names, first in (named[k - 1] for k in LEVELS)]
+            for n, k in enumerate(group):
+                out[k] = ".".join([np.unique(names[at[n]:at[n + 1]])[:KEPT].astype(">u4").tobytes().hex() for names, at in levels])
+            group, size = [], 0
+    return out
+
+
+def fingerprint(text: str) -> str:
+    """The fingerprint of one text, as in :func:`fingerprints`."""
+    return fingerprints([text])[0]
 
 
 def likeness(a: str, b: str) -> float:
@@ -100,7 +123,7 @@ def likeness(a: str, b: str) -> float:
 
 def add_fingerprints(docs: DataFrame, text: str = "text", drop: tuple = ()) -> DataFrame:
     """Add ``fingerprint``; a null text counts as empty."""
-    return add_columns(docs, lambda: lambda batch: ([fingerprint(t) for t in texts(batch, text)],), "fingerprint string", drop)
+    return add_columns(docs, lambda: lambda batch: (fingerprints(texts(batch, text)),), "fingerprint string", drop)
 
 
 def in_order(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -136,18 +159,15 @@ def compare_with_edited(docs: DataFrame, id_column: str = "doc_id", text: str =
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches):
-        last = None
+        last = []
         for batch in small(batches):
-            rows = []
-            for name, t, part, guest in zip(batch.column(0).to_pylist(), texts(batch, text), *(batch.column(c).to_pylist() for c in ("part", "guest"))):
-                mark = fingerprint(t)
-                if last and last[2] == part and not last[4]:
-                    before = last[1]
-                    half = len(before) // 2
-                    edited = before[:len(before) - half] + t[:half]
-                    other = fingerprint(edited)
-                    rows.append((last[0], len(before), sha256(edited.encode()).hexdigest(), last[3], other, likeness(last[3], other), likeness(last[3], mark)))
-                last = (name, t, part, mark, guest)
+            found = texts(batch, text)
+            docs = last + list(zip(batch.column(0).to_pylist(), found, batch.column("part").to_pylist(), fingerprints(found), batch.column("guest").to_pylist()))
+            pairs = [(a, b) for a, b in zip(docs, docs[1:]) if a[2] == b[2] and not a[4]]
+            edited = [a[1][:len(a[1]) - len(a[1]) // 2] + b[1][:len(a[1]) // 2] for a, b in pairs]
+            rows = [(a[0], len(a[1]), sha256(t.encode()).hexdigest(), a[3], other, likeness(a[3], other), likeness(a[3], b[3]))
+                    for (a, b), t, other in zip(pairs, edited, fingerprints(edited))]
+            last = docs[-1:]
             columns = list(zip(*rows)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 

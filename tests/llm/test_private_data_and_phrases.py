@@ -54,10 +54,16 @@ def test_long_runs_take_linear_time():
 def test_equal_passages_share_names_at_any_offset():
     rng = random.Random(4)
     passage = "".join(rng.choice("abcdefgh ") for _ in range(3000))
-    a, b = (phrases.phrase_names(phrases.np.frombuffer((x + passage).encode("utf-32-le"), phrases.np.uint32), 3)[2] for x in ("", "shifted by this"))
+    a, b = (phrases.phrase_names(phrases.np.frombuffer((x + passage).encode("utf-32-le"), phrases.np.uint32), phrases.np.array([0]), 3)[2][0] for x in ("", "shifted by this"))
     assert len({*a} & {*b}) > 0.95 * len(a)
 
 
+def test_texts_read_together_keep_their_fingerprints(odd_texts):
+    rng = random.Random(5)
+    texts = [t or "" for t in odd_texts] + ["".join(rng.choice("ab c") for _ in range(n)) for n in (1, 2, 3, 40, 400_000, 50)] + ["a", "aa", ""]
+    assert phrases.fingerprints(texts) == [phrases.fingerprint(t) for t in texts]
+
+
 def test_comparison_with_the_edited_copy(spark, odd_docs, odd_texts, no_docs):
     texts = [t or "" for t in odd_texts]
     rows = {r.doc_id: r for r in phrases.compare_with_edited(odd_docs).collect()}
