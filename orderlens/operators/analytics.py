@@ -184,3 +184,33 @@ def revenue_change_drivers(raw: DataFrame) -> DataFrame:
         "category", "year", "units", "prev_units", "revenue", "prev_revenue",
         round_half_away(F.when(price.isNotNull(), (F.col("units") - F.col("prev_units")) * prev_price)).alias("volume_effect"),
         round_half_away((price - prev_price) * F.col("units")).alias("price_effect"))
+
+
+def monthly_revenue_as_known(raw: DataFrame) -> DataFrame:
+    """Each order month's orders and revenue as known at the end of every month of arrival.
+
+    An order counts with its latest version so far.  Every new version adds itself and takes
+    back the one before it; these changes are summed per pair of months, and only those few
+    sums are carried forward to the later months of arrival.  Orders without a valid date
+    form a group of their own; records without an arrival time are left out.
+    """
+    versions = raw.where(F.col("ingest_ts").isNotNull()).groupBy("order_id", F.trunc("ingest_ts", "month").alias("since")).agg(
+        F.max_by(F.struct(F.trunc(parse_order_date("order_date"), "month").alias("of"), F.col("total_value").alias("value")), F.col("ingest_ts")).alias("new"))
+    old = F.lag("new").over(Window.partitionBy("order_id").orderBy("since"))
+    changes = versions.select("since", "new", old.alias("old")).select("since", F.explode(F.array_compact(F.array(
+        F.struct("new.*", F.lit(1).alias("n")), F.when(F.col("old").isNotNull(), F.struct("old.*", F.lit(-1).alias("n"))))))
+        .alias("c")).select("since", "c.*")
+    # Decimals take back exactly what they added; a group with a value outside their range keeps doubles.
+    exact = F.col("value").try_cast("decimal(28,10)")
+    sums = changes.groupBy("since", "of").agg(
+        F.sum("n").alias("orders"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("valued"),
+        F.sum(F.when(F.col("n") > 0, exact).otherwise(-exact)).alias("exact"), F.sum(F.col("value") * F.col("n")).alias("plain"),
+        F.count(F.when(F.col("value").isNotNull() & exact.isNull(), 1)).alias("outside"))
+    months = F.collect_set("since").over(Window.partitionBy())
+    carried = sums.withColumn("months", months).withColumn("known", F.explode(F.filter("months", lambda m: m >= F.col("since"))))
+    revenue = F.when(F.sum("outside") == 0, F.sum("exact").cast("double")).otherwise(F.sum("plain"))
+    totals = carried.groupBy("known", "of").agg(
+        F.sum("orders").alias("orders_count"), F.when(F.sum("valued") > 0, revenue).alias("total_revenue"))
+    return totals.where("orders_count > 0").select(
+        F.year("known").alias("known_year"), F.month("known").alias("known_month"), F.year("of").alias("year"), F.month("of").alias("month"),
+        "orders_count", "total_revenue")

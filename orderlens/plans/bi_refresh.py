@@ -18,6 +18,7 @@ from orderlens.operators.marts import (
     mart_groups,
     marts_from_groups,
     monthly_sales,
+    reconcile_marts,
     region_segment,
 )
 from orderlens.sources.catalog import replace_table
@@ -43,6 +44,19 @@ MART_TABLES = {
 }
 
 
+def store_marts(fact: DataFrame) -> DataFrame:
+    """Replace the three mart tables from one pass over ``fact``; returns that pass's groups."""
+    groups = mart_groups(fact)
+    for name, mart in marts_from_groups(groups).items():
+        replace_table(mart, name)
+    return groups
+
+
+def reconcile_stored_marts(spark: SparkSession, fact_table: str = "fact_sales") -> DataFrame:
+    """Compare order count and revenue of each stored mart with the stored fact."""
+    return reconcile_marts(spark.table(fact_table), {name: spark.table(name) for name in MART_TABLES})
+
+
 def refresh_bi_marts(raw: DataFrame, stage_table: str = "sales_raw_stage",
                      fact_table: str = "fact_sales") -> DataFrame:
     """Stage the feed, rebuild the fact and the three marts, and report each table.
@@ -56,9 +70,7 @@ def refresh_bi_marts(raw: DataFrame, stage_table: str = "sales_raw_stage",
     spark = raw.sparkSession
     stage = replace_table(raw, stage_table)
     fact = replace_table(build_fact(stage), fact_table)
-    groups = mart_groups(fact)
-    for name, mart in marts_from_groups(groups).items():
-        replace_table(mart, name)
+    groups = store_marts(fact)
     # The pass that built the marts also totalled the stored fact.
     fact_totals = fact_totals_from_groups(groups).select(
         F.col("fact_rows").alias("row_count"), F.col("fact_revenue").alias("total_revenue")

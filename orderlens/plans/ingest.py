@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orderlens.functions.dates import parse_order_date
 from orderlens.operators.quality import (
     clean_records,
     quarantine_records,
@@ -11,6 +14,11 @@ from orderlens.operators.quality import (
     with_validation,
 )
 from orderlens.sources.catalog import replace_table
+from orderlens.sources.files import read_csv
+from orderlens.sources.tables import SALES_RAW_SCHEMA
+
+#: Texts that stand for a missing value in delivered files.
+MISSING = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 
 def ingest_sales_raw(raw: DataFrame, clean_table: str = "orders_clean",
@@ -26,3 +34,21 @@ def ingest_sales_raw(raw: DataFrame, clean_table: str = "orders_clean",
     replace_table(clean_records(validated), clean_table)
     replace_table(quarantine_records(validated), quarantine_table)
     return validation_result(validated)
+
+
+def load_order_csv(spark: SparkSession, path: str, table: str = "orders_loaded", strict: bool = False) -> DataFrame:
+    """Load headered CSV files of the order feed into a typed catalog table, replacing it.
+
+    Quoted texts may hold commas, doubled quotes, backslashes and line breaks; because of the
+    line breaks a file is read by one task, so large feeds should come as many files.  The
+    texts of :data:`MISSING` become null.  A number or time that cannot be read stops the
+    load, and so does an invalid order date if ``strict``.  Returns the stored table.
+    """
+    fields = StructType.fromDDL(SALES_RAW_SCHEMA).fields
+    texts = read_csv(spark, path, ", ".join(f"{f.name} STRING" for f in fields), null_tokens=MISSING, multi_line=True)
+    rows = texts.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
+    if strict:
+        day = F.col("order_date")
+        message = F.concat(F.lit("invalid order date: "), day)
+        rows = rows.withColumn("order_date", F.when(day.isNotNull() & parse_order_date(day).isNull(), F.raise_error(message).cast("string")).otherwise(day))
+    return replace_table(rows, table)

@@ -14,7 +14,9 @@ batch (for example one arrival day) is merged as follows:
 
 A batch whose key is in the commit log is skipped on restart.  A stop between
 the partition swap and the log append re-applies the batch, which is harmless
-because the merge keeps the latest version and is idempotent.  The work per
+because the merge keeps the latest version and is idempotent.  A stop during the
+swap can leave a partition missing, so the next run first swaps complete stages in
+again (see ``finish_swaps``).  The work per
 batch grows with the partitions it touches, not with the whole fact, apart
 from the semi join, which reads the fact's order_id column.  Pending batches
 are merged together, in arrival order, up to a row budget per pass.
@@ -23,6 +25,7 @@ are merged together, in arrival order, up to a row budget per pass.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -97,8 +100,28 @@ def _partition_values(spark: SparkSession, path: str) -> set[tuple]:
     return found
 
 
+def _log_swap(spark: SparkSession, swaps_path: str | None, stage_path: str) -> None:
+    """The first entry of a stage says that it is complete, the second that the fact has it."""
+    if swaps_path:
+        spark.createDataFrame([(stage_path,)], "stage STRING").write.mode("append").parquet(swaps_path)
+
+
+def _swap_in(spark: SparkSession, stage_path: str, fact_path: str) -> DataFrame:
+    staged = spark.read.schema(UPSERT_SCHEMA).parquet(stage_path).select(*UPSERT_COLUMNS)
+    overwrite_partitions(staged, fact_path, PARTITIONS, sort_by=["order_id"])
+    return staged
+
+
+def finish_swaps(spark: SparkSession, fact_path: str, swaps_path: str) -> None:
+    """Swap in a complete stage that a stopped run left, before anything reads the fact."""
+    if _exists(spark, swaps_path):
+        for r in spark.read.schema("stage STRING").parquet(swaps_path).groupBy("stage").count().where("count = 1").collect():
+            _swap_in(spark, r.stage, fact_path)
+            _log_swap(spark, swaps_path, r.stage)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, fact_path: str, stage_path: str,
-                fact_exists: bool = True) -> None:
+                fact_exists: bool = True, swaps_path: str | None = None) -> None:
     """Merge one batch of fact versions into the partitioned fact folder.
 
     Only the partitions that hold the batch's orders now, or will hold their new
@@ -127,8 +150,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, fact_path: str, stage_pat
     merged = latest_per_order(fact.where(in_touched).unionByName(incoming.select(*UPSERT_COLUMNS)))
     # Stage first: the fact folder is never overwritten by a plan that reads it.
     merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(stage_path)
-    staged = spark.read.schema(UPSERT_SCHEMA).parquet(stage_path).select(*UPSERT_COLUMNS)
-    overwrite_partitions(staged, fact_path, PARTITIONS, sort_by=["order_id"])
+    _log_swap(spark, swaps_path, stage_path)
+    staged = _swap_in(spark, stage_path, fact_path)
+    _log_swap(spark, swaps_path, stage_path)
     for y, m in keys - _partition_values(spark, stage_path):
         # Every order of this partition moved to another one: leave it empty.
         part = os.path.join(
@@ -177,11 +201,13 @@ def upsert_fact_sales(raw: DataFrame, fact_path: str, state_path: str,
     log_path = os.path.join(state_path, "committed")
     done = committed_batches(spark, log_path)
     pending = [(k, n) for k, n in sizes if n > (done.get(k) or 0)]
+    swaps_path = os.path.join(state_path, "swaps")
+    finish_swaps(spark, fact_path, swaps_path)
     fact_exists = _exists(spark, fact_path)
     for group in _merge_groups(pending, max_rows_per_merge):
         batch = fact_versions(keyed.where(F.col("_batch").isin(group)))
-        stage = os.path.join(state_path, "stage", f"batch={group[0]}")
-        merge_batch(spark, batch, fact_path, stage, fact_exists)
+        stage = os.path.join(state_path, "stage", uuid.uuid4().hex)
+        merge_batch(spark, batch, fact_path, stage, fact_exists, swaps_path)
         fact_exists = True
         spark.createDataFrame([(k, n) for k, n in pending if k in group], _LOG_SCHEMA).write.mode("append").parquet(log_path)
     return read_fact(spark, fact_path)

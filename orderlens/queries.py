@@ -33,7 +33,7 @@ from orderlens.operators import (
 )
 from orderlens.operators.generate import GeneratorParams, generate_orders
 from orderlens.operators.joins import fits_broadcast
-from orderlens.plans import bi_refresh, dirty_export, ingest, upsert
+from orderlens.plans import bi_refresh, dirty_export, ingest, star_schema, upsert
 from orderlens.sources import tables
 from orderlens.sources.catalog import replace_table
 from orderlens.sources.files import path_kind, write_csv
@@ -147,11 +147,14 @@ def region_segment_mart_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mart's order count and revenue against the fact's, all from one pass over the fact."""
-    groups = marts.mart_groups(_fact(spark, data_dir))
-    return marts.reconcile_marts(
-        None, marts.marts_from_groups(groups), fact_totals=marts.fact_totals_from_groups(groups)
-    )
+    """Store the fact and its marts, then compare each stored mart's order count and revenue with the fact's."""
+    bi_refresh.store_marts(build_fact_sales(spark, data_dir))
+    return bi_refresh.reconcile_stored_marts(spark)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, category, region and segment dimensions, and order facts that refer to them by key."""
+    return star_schema.build_star_schema(_fact(spark, data_dir))
 
 
 def write_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +217,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_arrival_report(_raw(spark, data_dir))
 
 
+def monthly_revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each order month's revenue developed with late arrivals and corrections."""
+    return analytics.monthly_revenue_as_known(_raw(spark, data_dir))
+
+
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's monthly revenue from the last year's months and the year-over-year growth."""
     return modeling.forecast_monthly_revenue(marts.monthly_sales(_fact(spark, data_dir)))
@@ -264,6 +272,11 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.category_price_index(_raw(spark, data_dir), tables.price_list(spark, data_dir))
 
 
+def price_index_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean selling price per category against the base prices valid on the orders' days."""
+    return pricing.price_index_at_order_date(_raw(spark, data_dir), tables.price_history(spark, data_dir))
+
+
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category labels that differ only in case, outer spaces or Unicode form."""
     return variants.spelling_variants(_raw(spark, data_dir))

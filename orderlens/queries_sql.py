@@ -581,3 +581,29 @@ SELECT n.category, n.year, n.units, p.units AS prev_units, n.revenue, p.revenue
             THEN round((n.revenue / n.units - p.revenue / p.units) * n.units, 2) END AS price_effect
 FROM yearly n JOIN yearly p ON p.category = n.category AND p.year = n.year - 1
 """
+
+PRICE_INDEX_AT_ORDER_DATE_SQL = f"""
+WITH orders AS (SELECT category, price, {_ORDER_DATE} AS day FROM sales_raw WHERE category IS NOT NULL),
+history AS (SELECT category, valid_from, MAX(base_price) AS base_price FROM price_history GROUP BY ALL),
+priced AS (
+  SELECT o.category, CASE WHEN h.base_price IS NOT NULL THEN o.price END AS price,
+         CASE WHEN o.price IS NOT NULL THEN h.base_price END AS base_price
+  FROM orders o ASOF LEFT JOIN history h ON o.category = h.category AND o.day >= h.valid_from)
+SELECT category, COUNT(price) AS compared_rows, AVG(price) AS avg_price, AVG(base_price) AS avg_base_price,
+       AVG(price) / NULLIF(AVG(base_price), 0) AS price_index
+FROM priced GROUP BY category
+"""
+
+REVENUE_AS_KNOWN_SQL = f"""
+WITH arrived AS (
+  SELECT order_id, ingest_ts, total_value, {_ORDER_DATE} AS day, date_trunc('month', ingest_ts) AS since
+  FROM sales_raw WHERE ingest_ts IS NOT NULL),
+months AS (SELECT DISTINCT since AS known FROM arrived),
+latest AS (
+  SELECT known, order_id, arg_max(struct_pack(day := day, total_value := total_value), ingest_ts) AS v
+  FROM months JOIN arrived ON since <= known GROUP BY known, order_id)
+SELECT CAST(year(known) AS INTEGER) AS known_year, CAST(month(known) AS INTEGER) AS known_month,
+       CAST(year(v.day) AS INTEGER) AS year, CAST(month(v.day) AS INTEGER) AS month,
+       COUNT(*) AS orders_count, SUM(v.total_value) AS total_revenue
+FROM latest GROUP BY 1, 2, 3, 4
+"""

@@ -18,8 +18,13 @@ _CSV_OPTIONS = {
     "nullValue": "",
 }
 # NULL is written as an empty field and an empty text as a quoted "".  Like
-# other CSV readers, the reader takes both back as NULL.
-_CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+# other CSV readers, the reader takes both back as NULL.  Times keep their microseconds.
+_CSV_WRITE_OPTIONS = {
+    **_CSV_OPTIONS,
+    "emptyValue": '""',
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": ""}
 
 

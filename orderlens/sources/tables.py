@@ -28,6 +28,7 @@ SCHEMAS = {
     "sales_clean": SALES_CLEAN_SCHEMA,
     "employees": EMPLOYEES_SCHEMA,
     "price_list": PRICE_LIST_SCHEMA,
+    "price_history": PRICE_LIST_SCHEMA,
 }
 
 
@@ -62,3 +63,7 @@ def employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_list")
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "price_history")

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from orderlens.session import build_session
 
-TABLES = ["sales_raw", "sales_dirty", "sales_clean", "employees", "price_list"]
+TABLES = ["sales_raw", "sales_dirty", "sales_clean", "employees", "price_list", "price_history"]
 
 
 def _data_root() -> str:

@@ -161,3 +161,18 @@ def test_csv_null_tokens_become_null(spark, scratch):
     assert [(r.id, r.category, r.price) for r in rows] == [
         (1, "A", "10"), (2, None, "15"), (3, None, "7"), (4, None, None), (5, None, "three"), (6, "B", None)
     ]
+
+
+def test_upsert_restores_a_partition_lost_in_a_cut_off_swap(spark, small_dir, scratch):
+    raw = tables.sales_raw(spark, small_dir)
+    base = fresh_dir(scratch, "upsert-swap")
+    truth = upsert.upsert_fact_sales(raw, f"{base}/whole/fact", f"{base}/whole/state")
+    done = upsert.committed_batches(spark, f"{base}/whole/state/committed")
+    lost = "year <=> 2024 AND month <=> 5"
+    # The state after the stop: all batches but the last are logged, a month is gone, its stage is complete.
+    upsert.overwrite_partitions(truth.where(f"NOT ({lost})"), f"{base}/cut/fact", upsert.PARTITIONS)
+    upsert.overwrite_partitions(truth.where(lost), f"{base}/cut/stage", upsert.PARTITIONS)
+    upsert._log_swap(spark, f"{base}/cut/state/swaps", f"{base}/cut/stage")
+    spark.createDataFrame(sorted(done.items())[:-1], "batch string, rows bigint").write.parquet(f"{base}/cut/state/committed")
+    resumed = upsert.upsert_fact_sales(raw, f"{base}/cut/fact", f"{base}/cut/state")
+    assert_rows_equal(resumed.collect(), truth.collect())
