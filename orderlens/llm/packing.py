@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import add_columns, small, stored, texts
-from orderlens.llm.tokens import TextEncoder
+from orderlens.llm.tokens import shared_encoder
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_id: int = 0,
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_id
     size = 4 * max_tokens
 
     def run(batches):
-        encoder, end = TextEncoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = shared_encoder(tokenizer), np.uint32(end_id).tobytes()
         for batch in small(batches):
             ids = [encoder.encode(t) + end for t in texts(batch, text)]
             rows = [(row, i // size, x[i:i + size]) for row, x in enumerate(ids) for i in range(0, len(x), size)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -88,3 +89,9 @@ class TextEncoder:
                 c = chunks[i]
                 ids[i] = self.known[c] = self.known.get(c) or self.older.get(c) or self.chunk(c)
         return b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder per Python process: the next task in it starts with the chunks known so far."""
+    return TextEncoder(path)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import small, stored, texts
-from orderlens.llm.tokens import TextEncoder
+from orderlens.llm.tokens import shared_encoder
 
 HEADER = struct.Struct("<4sqq")  # name of the format, number of ids, number of planes
 NAME = b"WMX1"
@@ -114,7 +114,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches):
-        encoder, end = TextEncoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = shared_encoder(tokenizer), np.uint32(end_id).tobytes()
         shard, names, held, size = TaskContext.get().partitionId() << 32, [], [], 0
 
         def full():
