@@ -5,8 +5,9 @@ with its left neighbour, and the place and value of the lowest differing bit is
 shorter label.  After a few tosses labels are tiny, and local minima start a phrase.  Each
 phrase gets a hash as its name, and the names are cut into longer phrases the same way.
 Where a phrase starts depends on a few symbols around it, never on its offset: equal
-passages get the same inner names wherever they stand.  A fingerprint keeps the smallest
-names of a few levels, so shares of common names estimate shares of common text.
+passages get the same inner names wherever they stand.  A fingerprint keeps all names of a
+few levels, or for long texts the smallest ones, whose number grows with the text; so shares
+of common names tell shares of common text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from orderlens.llm.batches import add_columns, small, texts
 
 LEVELS = (2, 3, 4)
-KEPT = 24
+#: A level keeps at least so many names, if the text has them, and every name below ``ALWAYS``, a sixteenth of all.
+LEAST = 512
+ALWAYS = 2**28
+#: Names that make a level fit for comparison.
+ENOUGH = 12
 TOSSES = 3
 TOGETHER = 300_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -76,8 +81,14 @@ def phrase_names(codes: np.ndarray, first: np.ndarray, levels: int) -> list[tupl
     return out
 
 
+def smallest(names: np.ndarray) -> np.ndarray:
+    """The distinct names that a fingerprint keeps, in order."""
+    names = np.unique(names)
+    return names[:max(LEAST, np.searchsorted(names, np.uint32(ALWAYS)))]
+
+
 def fingerprints(parts: list[str]) -> list[str]:
-    """For each text, hexadecimal names, ``KEPT`` at most for each of the ``LEVELS``, levels separated by dots.
+    """For each text, the :func:`smallest` names of each of the ``LEVELS`` in hexadecimal, levels separated by dots.
 
     Equal texts have equal fingerprints; an empty text has no names.  Short texts are read
     together, ``TOGETHER`` code points at a time; that changes no fingerprint.
@@ -93,7 +104,7 @@ def fingerprints(parts: list[str]) -> list[str]:
             named = phrase_names(codes, np.append(0, ends[:-1]), max(LEVELS))
             levels = [((names >> np.uint64(32)).astype(np.uint32), np.append(first, len(names)).tolist()) for names, first in (named[k - 1] for k in LEVELS)]
             for n, k in enumerate(group):
-                out[k] = ".".join([np.unique(names[at[n]:at[n + 1]])[:KEPT].astype(">u4").tobytes().hex() for names, at in levels])
+                out[k] = ".".join([smallest(names[at[n]:at[n + 1]]).astype(">u4").tobytes().hex() for names, at in levels])
             group, size = [], 0
     return out
 
@@ -104,21 +115,22 @@ def fingerprint(text: str) -> str:
 
 
 def likeness(a: str, b: str) -> float:
-    """Estimated share of common phrases of two texts, 0 to 1.
+    """Share of common phrases of two texts, 0 to 1; an estimate if a text has more names than its fingerprint.
 
     The longest phrases of which both texts have enough decide; two empty texts are alike.
     """
     if a == b:
         return 1.0
     for x, y in list(zip(a.split("."), b.split(".")))[::-1]:
-        x, y = ({s[i:i + 8] for i in range(0, len(s), 8)} for s in (x, y))
-        if min(len(x), len(y)) >= KEPT // 2:
+        x, y = (np.frombuffer(bytes.fromhex(s), ">u4").astype(np.uint32) for s in (x, y))
+        if min(len(x), len(y)) >= ENOUGH:
             break
-    if not x or not y:
+    if not len(x) or not len(y):
         return 0.0
-    smallest = sorted(x | y)[:max(min(len(x), len(y)), min(KEPT, len(x | y)) if max(len(x), len(y)) < KEPT else KEPT)]
-    both = sum(s in x and s in y for s in smallest) / len(smallest)
-    return 2 * both / (1 + both)
+    # Up to this name, both fingerprints have all names of their texts.
+    limit = min(max(int(s[-1]), ALWAYS - 1) if len(s) >= LEAST else 2**32 - 1 for s in (x, y))
+    x, y = (s[:np.searchsorted(s, np.uint32(limit), "right")] for s in (x, y))
+    return 2 * len(np.intersect1d(x, y, assume_unique=True)) / (len(x) + len(y))
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text", drop: tuple = ()) -> DataFrame:

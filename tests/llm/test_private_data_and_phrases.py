@@ -64,6 +64,16 @@ def test_texts_read_together_keep_their_fingerprints(odd_texts):
     assert phrases.fingerprints(texts) == [phrases.fingerprint(t) for t in texts]
 
 
+def test_a_small_common_passage_shows_in_long_texts():
+    rng = random.Random(6)
+    for n in (20_000, 200_000):
+        for _ in range(8):
+            passage, *own = ("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=k)) for k in (n // 25, n, n))
+            a, b = (phrases.fingerprint(t[:n // 2] + passage + t[n // 2:]) for t in own)
+            assert 0.01 < phrases.likeness(a, b) < 0.1
+            assert phrases.likeness(*map(phrases.fingerprint, own)) < 0.01
+
+
 def test_comparison_with_the_edited_copy(spark, odd_docs, odd_texts, no_docs):
     texts = [t or "" for t in odd_texts]
     rows = {r.doc_id: r for r in phrases.compare_with_edited(odd_docs).collect()}
