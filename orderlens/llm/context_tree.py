@@ -1,42 +1,61 @@
 """Score texts with a context-tree-weighting model of their bytes.
 
-Every byte is coded as eight binary decisions.  For each, the tree holds counts of zeros
-and ones after the last zero to four bytes, and mixes the Krichevsky-Trofimov estimates
-of all these depths; how far each depth is trusted follows from how well it would have
-coded the training texts.  Texts end with a byte that UTF-8 never uses, so scores are
-probabilities of whole texts.
-
-The tree keeps contexts that make up a given share of the training bytes, so its size has
-a bound whatever the size of the corpus.  The others are pooled below their shorter context.
+A byte is predicted from the bytes before it.  The tree holds every context seen in
+training, and mixes the estimates of all depths; how far each depth is trusted follows from
+how well it would have coded the training texts.  Texts end with a byte that UTF-8 never
+uses, so scores are probabilities of whole texts.
+
+Contexts of up to two bytes are few whatever the size of the corpus.  Every task has them,
+with eight binary decisions for each byte and Krichevsky-Trofimov estimates.  Longer contexts
+grow with the corpus and stay in a table on the cluster; each estimates bytes from its counts
+and from the next shorter context.  Tasks get the code lengths of frequent strings of bytes;
+the others are joined.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import add_columns, raw_texts, stored
 
-DEPTH = 4
 END = b"\xff"
-SLICE = 4_000_000
+SLICE = 8_000_000
+#: Weight of the next shorter context's estimate, in bytes seen.
+PRIOR = 6.0
+#: Strings of bytes that make up at least one in so many of the training texts are frequent.
+FREQUENT = 2**22
+
+
+class Contexts(NamedTuple):
+    """``counts`` has ``code`` and ``n`` of all training texts; ``state`` finds the row of code lengths for the last two bytes."""
 
+    depth: int
+    counts: DataFrame
+    state: np.ndarray
+    codes: np.ndarray
+    bits: np.ndarray
 
-def grams(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each text: its bytes and the end, each with the ``DEPTH`` bytes before it (zeros at the start).
 
-    Returns these strings of bytes as numbers and where each text's codes start.
+def grams(parts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text: its bytes and the end, each with the ``depth`` bytes before it (zeros at the start).
+
+    Returns these as numbers and where each text's codes start.  The highest byte of a number
+    is the nearest before, then the one before that; the lowest is the byte itself.
     """
-    data = np.frombuffer(b"".join(bytes(DEPTH) + p + END for p in parts), np.uint8)
-    codes = np.zeros(len(data) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        codes = codes << np.uint64(8) | data[k:k + len(codes)]
+    data = np.frombuffer(b"".join(bytes(depth) + p + END for p in parts), np.uint8)
+    codes = data[depth:].astype(np.int64)
+    for k in range(1, depth + 1):
+        codes |= data[depth - k:len(data) - k].astype(np.int64) << 8 * (depth - k + 1)
     sizes = np.array([len(p) + 1 for p in parts])
-    first = np.cumsum(sizes + DEPTH) - sizes - DEPTH
+    first = np.cumsum(sizes + depth) - sizes - depth
     keep = np.ones(len(codes), bool)
-    for k in range(DEPTH):
+    for k in range(depth):
         keep[first[1:] - 1 - k] = False
     return codes[keep], np.cumsum(sizes) - sizes
 
@@ -54,13 +73,13 @@ def slices(parts: list[bytes]):
         yield group
 
 
-def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
+def count_grams(docs: DataFrame, depth: int, text: str = "text") -> DataFrame:
     """How often each code of :func:`grams` occurs in all texts: ``code`` and ``n``."""
     def run(batches):
         for batch in batches:
             for group in slices(raw_texts(batch, text)):
-                code, n = np.unique(grams(group)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], names=["code", "n"])
+                code, n = np.unique(grams(group, depth)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], names=["code", "n"])
 
     return docs.select(text).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
@@ -95,103 +114,152 @@ def code_lengths(one: np.ndarray) -> np.ndarray:
     return bits
 
 
-def build_model(levels: list[tuple[np.ndarray, np.ndarray]], rest: list[np.ndarray]) -> tuple[list, np.ndarray]:
-    """Code lengths for every state of the tree.
-
-    ``levels[d]`` has the kept contexts of depth d, sorted, and their byte counts;
-    ``rest[d]`` has the byte counts that no kept context of depth d + 1 covers.  States are
-    the pooled rests of the lower depths and the contexts of the last, in this order.
-    """
-    known = [estimates(counts) for _, counts in levels]
-    pooled = [estimates(counts) for counts in rest]
-    parent = [None] + [np.searchsorted(levels[d - 1][0], levels[d][0] & (1 << 8 * (d - 1)) - 1) for d in range(1, DEPTH + 1)]
-    weighted, stay = known[DEPTH][0], [None] * DEPTH
-    for d in reversed(range(DEPTH)):
-        below = pooled[d][0].copy()
+def short_contexts(context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code lengths after no byte, one byte and two bytes, and the row of each pair of last bytes (the last one first)."""
+    two = np.unique(context)
+    one = np.unique(two >> 8)
+    parent = [None, np.zeros(len(one), int), np.searchsorted(one, two >> 8)]
+    counts = [np.zeros((1, 256)), np.zeros((len(one), 256)), np.zeros((len(two), 256))]
+    counts[2][np.searchsorted(two, context), byte] = n
+    for d in (2, 1):
+        np.add.at(counts[d - 1], parent[d], counts[d])
+    known = [estimates(c) for c in counts]
+    weighted, stay = known[2][0], [None, None]
+    for d in (1, 0):
+        below = np.zeros_like(known[d][0])
         np.add.at(below, parent[d + 1], weighted)
         weighted = np.logaddexp(known[d][0], below) - np.log(2)
         stay[d] = np.exp(known[d][0] - np.log(2) - weighted)
     tables, done, left = [], np.zeros((1, 256)), np.ones((1, 256))
-    for d in range(DEPTH + 1):
+    for d in range(3):
         if d:
             done, left = done[parent[d]], left[parent[d]]
-        if d < DEPTH:
+        tables.append(code_lengths(np.clip(done + left * known[d][1], 1e-7, 1 - 1e-7)))
+        if d < 2:
             done, left = done + left * stay[d] * known[d][1], left * (1 - stay[d])
-        tables.append(code_lengths(np.clip(done + left * (pooled[d][1] if d < DEPTH else known[d][1]), 1e-7, 1 - 1e-7)))
-    return [c for c, _ in levels], np.concatenate(tables)
+    state = np.zeros((256, 256), np.int32)
+    state[one] = np.arange(1, len(one) + 1)[:, None]
+    state[two >> 8, two & 255] = np.arange(len(two)) + len(one) + 1
+    return state.ravel(), np.concatenate(tables)
+
+
+def long_contexts(code: np.ndarray, n: np.ndarray, depth: int, state: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Bits that the last byte of each code takes, from contexts of three to ``depth`` bytes.
+
+    ``code`` is sorted and has all training codes, with their counts, of every three bytes
+    that it touches; codes to be scored that training has not seen have count 0.
+    """
+    byte, levels = code & 255, []
+    p = np.exp2(-lengths[state[code >> 8 * (depth - 1)], byte].astype(float))
+    for d in range(3, depth + 1):
+        context = code >> 8 * (depth - d + 1)
+        start = np.append(True, context[1:] != context[:-1])
+        own = np.cumsum(start) - 1
+        total = np.bincount(own, n)
+        _, at, pair = np.unique(context << 8 | byte, return_index=True, return_inverse=True)
+        seen, prior = np.bincount(pair, n), PRIOR * p[at]
+        block = np.bincount(own[at], log_gamma(seen + prior) - log_gamma(prior)) + log_gamma(np.array(PRIOR)) - log_gamma(total + PRIOR)
+        p = (seen[pair] + PRIOR * p) / (total[own] + PRIOR)
+        levels.append((own, np.flatnonzero(start), block, p))
+    mixed, weighted = p, levels[-1][2]
+    for (own, _, block, p), (_, first, _, _) in zip(levels[-2::-1], levels[:0:-1]):
+        whole = np.logaddexp(block, np.bincount(own[first], weighted)) - np.log(2)
+        stay = np.exp(block - np.log(2) - whole)[own]
+        mixed, weighted = stay * p + (1 - stay) * mixed, whole
+    return -np.log2(mixed)
+
+
+def code_bits(rows: DataFrame, depth: int, state: np.ndarray, lengths: np.ndarray) -> DataFrame:
+    """Add ``bits`` to distinct codes and their counts; see :func:`long_contexts`."""
+    shared, shift = rows.sparkSession.sparkContext.broadcast((state, lengths)), 8 * (depth - 2)
+
+    def run(batches):
+        code, n, size = [], [], 0
 
+        def ready(code, n):
+            return pa.RecordBatch.from_arrays([pa.array(code), pa.array(n), pa.array(long_contexts(code, n, depth, *shared.value))], names=["code", "n", "bits"])
+
+        for batch in batches:
+            code.append(batch.column(0).to_numpy())
+            n.append(batch.column(1).to_numpy())
+            size += batch.num_rows
+            if size >= 500_000 and code[-1][-1] >> shift != code[0][0] >> shift:
+                code, n = np.concatenate(code), np.concatenate(n)
+                cut = np.searchsorted(code, code[-1] >> shift << shift)  # the last three bytes may go on in the next batch
+                yield ready(code[:cut], n[:cut])
+                code, n, size = [code[cut:]], [n[cut:]], len(code) - cut
+        if size:
+            yield ready(np.concatenate(code), np.concatenate(n))
+
+    return rows.select("code", "n").repartition(F.shiftright("code", shift)).sortWithinPartitions("code").mapInArrow(
+        run, "code bigint, n bigint, bits double")
 
-def train(docs: DataFrame, min_share: float = 2.0**-16, text: str = "text") -> tuple[list, np.ndarray]:
-    """Count all texts on the cluster and build the model.
 
-    A context is kept if it precedes at least ``min_share`` of all bytes; so there are at
-    most ``1 / min_share`` of each depth, with 256 counts each.
+def train(docs: DataFrame, depth: int = 5, text: str = "text") -> tuple[Contexts, np.ndarray]:
+    """Count all contexts of up to ``depth`` bytes (3 to 6) on the cluster, and build the model.
+
+    Returns the contexts and the code lengths of all bytes after each context of up to two bytes.
     """
-    left = stored(count_grams(docs, text)).select((F.col("code") / 256).cast("bigint").alias("context"), (F.col("code") % 256).alias("byte"), "n")
-    total = left.agg(F.sum("n")).first()[0] or 0
-    levels, rest, whole = [], [], left
-    for d in reversed(range(DEPTH + 1)):
-        shorter = (F.col("context") % (1 << 8 * d)).alias("context")
-        whole = whole.select(shorter, "byte", "n").groupBy("context", "byte").agg(F.sum("n").alias("n"))
-        left = left.select(shorter, "byte", "n").groupBy("context", "byte").agg(F.sum("n").alias("n"))
-        enough = whole.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= min_share * total).collect() if d else [(0,)]
-        contexts = np.array(sorted(r[0] for r in enough), np.int64)
-        kept = docs.sparkSession.createDataFrame([(int(c),) for c in contexts], "context bigint")
-
-        def table(rows):
-            counts = np.zeros((len(contexts), 256), np.int64)
-            found = rows.join(F.broadcast(kept), "context", "left_semi").toPandas()
-            counts[np.searchsorted(contexts, found["context"]), found["byte"]] = found["n"]
-            return counts
-
-        levels.insert(0, (contexts, table(whole)))
-        if d < DEPTH:
-            rest.insert(0, table(left))
-        left = left.join(F.broadcast(kept), "context", "left_anti")
-    return build_model(levels, rest)
-
-
-class Scorer:
-    """Code lengths of texts under a model, in bits."""
-
-    def __init__(self, contexts: list[np.ndarray], lengths: np.ndarray):
-        self.lengths = lengths.ravel()
-        first = np.cumsum([0, *map(len, contexts)])
-        own = [np.arange(a, b, dtype=np.uint32) for a, b in zip(first, first[1:])]
-        state = np.zeros((256, 256, 256), np.uint32)  # by the last three bytes
-        state[:, :, contexts[1]] = own[1]
-        state[:, contexts[2] >> 8, contexts[2] & 255] = own[2]
-        state[contexts[3] >> 16, contexts[3] >> 8 & 255, contexts[3] & 255] = own[3]
-        longer = np.repeat(np.arange(first[-2], dtype=np.uint32), 256).reshape(-1, 256)  # by that state and the byte before
-        longer[state.ravel()[contexts[4] & 0xFFFFFF], contexts[4] >> 24] = own[4]
-        self.state, self.longer = state.ravel() << np.uint32(8), longer.ravel() << np.uint32(8)
-
-    def bits(self, parts: list[bytes]) -> np.ndarray:
-        out = [np.zeros(0)]
-        for group in slices(parts):
-            codes, first = grams(group)
-            state = self.state[(codes >> np.uint64(8) & np.uint64(0xFFFFFF)).astype(np.uint32)]
-            state = self.longer[state | (codes >> np.uint64(32)).astype(np.uint32)]
-            each = self.lengths[state | (codes & np.uint64(255)).astype(np.uint32)]
-            out.append(np.add.reduceat(each, first, dtype=np.float64))
-        return np.concatenate(out)
-
-
-def score_texts(docs: DataFrame, model: tuple[list, np.ndarray], text: str = "text", drop: tuple = ()) -> DataFrame:
+    counts = stored(count_grams(docs, depth, text))
+    short = counts.groupBy(F.shiftright("code", 8 * (depth - 1)).alias("context"), (F.col("code") % 256).alias("byte")).agg(F.sum("n").alias("n")).toPandas()
+    state, lengths = short_contexts(*(short[c].to_numpy(np.int64) for c in ("context", "byte", "n")))
+    least = max(1, int(short["n"].sum()) / FREQUENT)
+    top = code_bits(counts, depth, state, lengths).where(F.col("n") >= least).select("code", F.col("bits").cast("float")).toPandas().sort_values("code")
+    return Contexts(depth, counts, state, top["code"].to_numpy(np.int64), top["bits"].to_numpy(np.float32)), lengths
+
+
+class Lookup:
+    """Finds the bits of frequent codes: most at once in a table by hash, the rest by bisection."""
+
+    def __init__(self, codes: np.ndarray, bits: np.ndarray):
+        self.codes, self.bits = np.append(codes, -1), np.append(bits, np.float32(0))
+        self.at = np.full(2**22, len(codes), np.int32)
+        self.at[self.slot(codes)] = np.arange(len(codes))
+
+    @staticmethod
+    def slot(codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).view(np.int64)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of each code, 0 for those that are not frequent, and the places of these."""
+        at = self.at[self.slot(codes)]
+        other = np.flatnonzero(self.codes[at] != codes)
+        at[other] = np.searchsorted(self.codes[:-1], codes[other])
+        rare = other[self.codes[at[other]] != codes[other]]
+        at[rare] = len(self.codes) - 1
+        return self.bits[at], rare
+
+
+def score_texts(docs: DataFrame, model: tuple[Contexts, np.ndarray], text: str = "text", drop: tuple = ()) -> DataFrame:
     """Add ``score``, the log10 probability of each text, and ``bits_per_byte``, its end counted as a byte.
 
     A null text counts as empty; an empty text has the probability of ending at once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    (depth, counts, state, codes, bits), lengths = model
+    shared = docs.sparkSession.sparkContext.broadcast((codes, bits))
 
     def prepare():
-        scorer = Scorer(*shared.value)
+        lookup, row = Lookup(*shared.value), TaskContext.get().partitionId() << 40
 
         def work(batch):
-            parts = raw_texts(batch, text)
-            bits = scorer.bits(parts)
-            return -bits * np.log10(2), bits / np.array([len(p) + 1 for p in parts])
+            nonlocal row
+            known, size, rare = [], [], []
+            for group in slices(raw_texts(batch, text)):
+                found, first = grams(group, depth)
+                each, other = lookup.find(found)
+                known.append(np.add.reduceat(each, first, dtype=np.float64))
+                size.append(np.diff(np.append(first, len(found))))
+                rare += np.split(found[other], np.searchsorted(other, first[1:]))
+            row += batch.num_rows
+            return np.arange(row - batch.num_rows, row), np.concatenate([np.zeros(0), *known]), np.concatenate([np.zeros(0, np.int64), *size]), rare
 
         return work
 
-    return add_columns(docs, prepare, "score double, bits_per_byte double", drop)
+    rows = stored(add_columns(docs, prepare, "_row bigint, _known double, _size bigint, _rare array<bigint>", (*drop, "score", "bits_per_byte")))
+    rare = rows.select("_row", F.explode("_rare").alias("code"))
+    asked = rare.select("code", F.lit(0).cast("bigint").alias("n")).distinct()
+    found = code_bits(counts.union(asked).groupBy("code").agg(F.sum("n").alias("n")), depth, state, lengths)
+    more = rare.join(found, "code").groupBy("_row").agg(F.sum("bits").alias("_more"))
+    whole = F.col("_known") + F.coalesce("_more", F.lit(0.0))
+    out = rows.join(more, "_row", "left").withColumns({"score": -whole * float(np.log10(2)), "bits_per_byte": whole / F.col("_size")})
+    return out.drop("_row", "_known", "_size", "_rare", "_more")

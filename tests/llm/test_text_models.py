@@ -74,6 +74,32 @@ def test_byte_model_is_a_probability_and_learns(spark, odd_docs, no_docs):
     assert math.isclose(untrained.bits_per_byte, 8, rel_tol=1e-6)
 
 
+def test_byte_model_knows_rare_strings_of_a_large_corpus(spark, monkeypatch):
+    rng = random.Random(8)
+    name = "".join(rng.choices("bcdfghjkqvwxz", k=60))
+    texts = [sentence(rng, 2_000) for _ in range(150)] + [f"{sentence(rng, 5)} {name}" for _ in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    asked = spark.createDataFrame([(0, name), (1, name[::-1]), (1, name), (None, texts[0]), (3, None)], "doc_id bigint, text string")
+    model = context_tree.train(docs)
+    scores = sorted(r.bits_per_byte for r in context_tree.score_texts(asked, model).where(F.col("text") == name).collect())
+    assert len(scores) == 2 and scores[0] == scores[1] < 2.5
+    monkeypatch.setattr(context_tree, "FREQUENT", 1_000)
+    joined = context_tree.train(docs)
+    assert 0 < len(joined[0].codes) < len(model[0].codes)
+    both = [sorted(r.score for r in context_tree.score_texts(asked, m).collect()) for m in (model, joined)]
+    assert np.allclose(*both, rtol=1e-5) and len(both[0]) == 5
+
+
+def test_bytes_after_long_contexts_have_probabilities():
+    code, n = np.unique(context_tree.grams([b"the river and the stone", b"", b"then there"] * 3, 5)[0], return_counts=True)
+    state, lengths = context_tree.short_contexts(code >> 32, code & 255, 0 * n)
+    every = np.unique(np.add.outer(code >> 8 << 8, np.arange(256)))
+    counts = np.zeros(len(every), np.int64)
+    counts[np.searchsorted(every, code)] = n
+    bits = context_tree.long_contexts(every, counts, 5, state, lengths)
+    assert np.allclose(np.exp2(-bits).reshape(-1, 256).sum(1), 1, atol=1e-3)
+
+
 def test_word_scores_equal_brute_force(spark, odd_docs, odd_texts, no_docs):
     def words(t):
         return ["".join(c.lower() if "A" <= c <= "Z" else c for c in w.decode()) for w in (t or "").encode().split()] + [None]
