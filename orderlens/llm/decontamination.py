@@ -29,10 +29,11 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-def build_automaton(items: list[tuple[str, bytes]], window: int) -> tuple[dict, ahocorasick.Automaton]:
+def build_automaton(items: list[tuple[str | None, bytes]], window: int) -> tuple[dict, ahocorasick.Automaton]:
     """The vocabulary (word to code point) and the automaton of all windows.
 
     An item of fewer than ``window`` words is one window; an item without words has none.
+    Items without an id have windows, but are not listed as their owners.
     """
     letters: dict[bytes, str] = {}
     owners: dict[str, set[str]] = {}
@@ -42,7 +43,7 @@ def build_automaton(items: list[tuple[str, bytes]], window: int) -> tuple[dict,
             owners.setdefault(coded[i:i + window], set()).add(item)
     automaton = ahocorasick.Automaton()
     for pattern, of in owners.items():
-        automaton.add_word(pattern, (len(pattern), sorted(of)))
+        automaton.add_word(pattern, (len(pattern), sorted(of - {None})))
     automaton.make_automaton()
     return letters, automaton
 
@@ -88,17 +89,18 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     ``contaminated`` (some hit, and at least one word in ``words_per_hit`` is hit).
 
     A null or wordless text has no words and is clean.  Items without words never occur;
-    repeated items count once per id.  An automaton takes the items of one block, of
+    repeated items count once per id.  The words of an item without an id are hit like all
+    others; only ``items`` cannot name it.  An automaton takes the items of one block, of
     about ``words_per_block`` words, so its memory is bounded; a benchmark of more words
     is scanned for in several blocks, one after another.
     """
     size = benchmark.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = int(size) // words_per_block + 1
-    named = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(
+    named = benchmark.where("text IS NOT NULL").select(
         F.col("item_id").cast("string"), F.col("text").cast("binary"))
     out = docs
     for k in range(blocks):
-        rows = named.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()
+        rows = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         shared = docs.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1])) for r in rows])
 
         def prepare(shared=shared, first=k == 0):

@@ -48,3 +48,11 @@ def test_empty_tables(spark, no_docs, odd_docs):
     nothing = spark.createDataFrame([], "item_id bigint, text string")
     assert find_benchmark_text(no_docs, nothing).count() == 0
     assert not find_benchmark_text(odd_docs, nothing).where("contaminated OR n_hit > 0").count()
+
+
+def test_items_without_an_id_are_hit(spark):
+    docs = spark.createDataFrame([(1, "what is the answer"), (2, "something else")], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(None, "the answer"), (5, "what is the answer")], "item_id int, text string")
+    for items, want in ((benchmark, ["5"]), (benchmark.where("item_id IS NULL"), [])):
+        found = {r.doc_id: r for r in find_benchmark_text(docs, items).collect()}
+        assert found[1].contaminated and found[1]["items"] == want and not found[2].contaminated
