@@ -17,6 +17,7 @@ from orderlens.llm.batches import id_remainder
 from orderlens.llm.decontamination import find_benchmark_text
 from orderlens.llm.packing import pack, token_pieces
 from orderlens.llm.simhash import near_duplicates
+from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.wavelet import read_documents, write_shards
 from orderlens.llm.word_model import score_words
 from orderlens.session import checkpoint_path
@@ -115,3 +116,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(docs.where(~held_out), read_table(spark, data_dir, "labels").where(~held_out))
     return quality.score(docs.select("doc_id", "text", "lang", "n_chars"), model, drop=("text", "lang", "n_chars")).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "content_score", "page_score")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's bytes and tokens, and mark those of more than 4096 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
+    return count_tokens(sized, tokenizer_path("piece_bpe_32k.model"), drop=("text",)).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
