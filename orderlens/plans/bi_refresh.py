@@ -7,7 +7,7 @@ point is repaired by running it again.  The marts are computed from the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.marts import (
@@ -22,7 +22,7 @@ from orderlens.operators.marts import (
     region_segment,
 )
 from orderlens.sources.catalog import replace_table
-from orderlens.sources.files import overwrite_partitions, write_partitioned
+from orderlens.sources.files import overwrite_partitions, path_kind, write_partitioned
 
 FACT_SCHEMA = (
     "order_id BIGINT, order_date DATE, category STRING, region STRING, "
@@ -99,9 +99,30 @@ def table_report(spark: SparkSession, tables: list[str],
     return out
 
 
+REBUILT_SCHEMA = "number BIGINT, year INT, month INT, slot STRING, has_rows BOOLEAN"
+
+
+def _rebuilt_months(spark: SparkSession, path: str) -> dict[tuple[int, int], Row]:
+    """The last published rebuild of each month of a fact folder (a few rows per rebuild)."""
+    log = f"{path.rstrip('/')}/_rebuilt/published"
+    if path_kind(spark, log) is None:
+        return {}
+    rows = spark.read.schema(REBUILT_SCHEMA).parquet(log).orderBy("number").collect()
+    return {(r.year, r.month): r for r in rows}
+
+
 def read_fact_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a month-partitioned fact folder back with its declared schema."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    """Read a month-partitioned fact folder: rebuilt months as last published, the others as first written."""
+    path, rebuilt = path.rstrip("/"), _rebuilt_months(spark, path)
+    fact = spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    for year, month in rebuilt:
+        fact = fact.where(~(F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month))))
+    for slot in ("a", "b"):
+        folders = [partition_path(f"{path}/_rebuilt/{slot}", *k) for k, r in rebuilt.items() if r.slot == slot and r.has_rows]
+        if folders:
+            months = spark.read.schema(FACT_SCHEMA).option("basePath", f"{path}/_rebuilt/{slot}").parquet(*folders)
+            fact = fact.unionByName(months.select(*FACT_COLUMNS))
+    return fact
 
 
 def write_fact_by_month(raw: DataFrame, path: str) -> DataFrame:
@@ -123,26 +144,34 @@ def partition_path(path: str, year: int, month: int) -> str:
     return f"{path.rstrip('/')}/year={int(year)}/month={int(month)}"
 
 
+def _publish_month(spark: SparkSession, path: str, row: tuple) -> None:
+    """Make a written month the current one.  One row is one file, which appears at once or not at all."""
+    spark.createDataFrame([row], REBUILT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_rebuilt/published")
+
+
 def replace_month(rows: DataFrame, path: str, year: int, month: int) -> None:
-    """Replace the (year, month) partition of the fact folder with ``rows``.
+    """Replace the (year, month) partition of the fact folder with ``rows``, all or nothing.
 
-    Non-empty content is written with dynamic partition overwrite: Spark stages
-    the files and swaps the partition in at commit, so a stopped job leaves the
-    old content.  Empty content replaces the partition folder with an empty one.
+    The new rows are written in full beside the current ones, which stay untouched; then one
+    record in the folder's log makes them current.  So a job stopped at any point leaves the old
+    month or the new one, and readers never see a part.  Each month uses two places in turn.
     """
+    spark, rebuilt = rows.sparkSession, _rebuilt_months(rows.sparkSession, path)
+    last = rebuilt.get((year, month))
+    slot = "b" if last and last.slot == "a" else "a"
     rows = rows.select(*FACT_COLUMNS)
-    if rows.limit(1).count() > 0:
-        overwrite_partitions(rows, path, PARTITION_COLUMNS)
-    else:
-        empty = rows.drop(*PARTITION_COLUMNS).limit(0)
-        empty.write.mode("overwrite").parquet(partition_path(path, year, month))
+    has_rows = not rows.isEmpty()
+    if has_rows:
+        overwrite_partitions(rows, f"{path.rstrip('/')}/_rebuilt/{slot}", PARTITION_COLUMNS)
+    number = max((r.number for r in rebuilt.values()), default=0) + 1
+    _publish_month(spark, path, (number, year, month, slot, has_rows))
 
 
 def rebuild_fact_month(raw: DataFrame, path: str, year: int, month: int) -> DataFrame:
     """Rebuild one month of the partitioned fact folder from the raw feed.
 
-    Only the chosen partition changes; the new content is staged by Spark and
-    swapped in at job commit.  Returns the partition's content afterwards.
+    Only the chosen month changes, all or nothing (see :func:`replace_month`).
+    Returns its rows afterwards.
     """
     spark = raw.sparkSession
     # Valid order dates start with the year and month, which the Parquet scan can filter by.

@@ -2,40 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.session import output_path
 
-def _table_location(spark: SparkSession, name: str) -> str:
-    from orderlens.session import output_path
 
-    return output_path(spark, "tables", spark.catalog.currentDatabase(), name)
+def _described(spark: SparkSession, name: str) -> dict[str, str]:
+    """Location, type and other details of a table."""
+    return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
 
 
-def _current_location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for r in rows:
-        if r.col_name == "Location":
-            return r.data_type
-    return None
+def replace_table(df: DataFrame, name: str, buckets: tuple[int, str] | None = None,
+                  accept: Callable[[], None] | None = None) -> DataFrame:
+    """Store ``df`` as catalog table ``name``, replacing its rows and schema at once.
 
+    The rows are first written in full beside the table's present folder; then the catalog is
+    pointed to them.  A job that fails or is stopped while it writes leaves the earlier table
+    as it was, and ``df`` may read the table that it replaces.  ``accept`` is called when all
+    rows are written: if it raises, the earlier table stays.  Two folders are used in turn, so
+    a table takes at most twice its size.  Where the columns change, the catalog needs two
+    steps; a stop between them leaves the rows under ``<name>_incoming``.
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as catalog table ``name``, replacing its rows and schema.
-
-    The table keeps its location when the catalog knows it; a new table is
-    created over a folder under the session's output folder, so a table
-    written by an earlier session whose catalog is gone is replaced instead of
-    colliding with its leftover files.  A table is never overwritten while the
-    plan reads it; callers materialise such input first.  Returns the stored table.
+    ``buckets`` (number, column) stores the rows by a hash of the column, sorted by it: later
+    grouping and joining by that column then needs no shuffle.  Returns the stored table.
     """
     spark = df.sparkSession
-    location = None
-    if spark.catalog.tableExists(name):
-        location = _current_location(spark, name)
-    location = location or _table_location(spark, name)
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    base = output_path(spark, "tables", spark.catalog.currentDatabase(), name)
+    old = _described(spark, name) if spark.catalog.tableExists(name) else {}
+    folder = f"{base}/a" if old.get("Location", "").rstrip("/").endswith(f"{name}/b") else f"{base}/b"
+    incoming = f"{name}_incoming"
+    spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+    writer = df.write.format("parquet").mode("overwrite").option("path", folder)
+    if buckets:
+        writer = writer.bucketBy(*buckets).sortBy(buckets[1])
+    writer.saveAsTable(incoming)
+    if accept:
+        accept()
+    new = _described(spark, incoming)
+    layout = ("Type", "Provider", "Num Buckets", "Bucket Columns")
+    if old and spark.table(name).schema == spark.table(incoming).schema and all(old.get(k) == new.get(k) for k in layout):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{new['Location']}'")
+        spark.sql(f"DROP TABLE {incoming}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

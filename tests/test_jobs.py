@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens import queries as q
@@ -63,6 +64,47 @@ def test_month_partition_rebuild_touches_one_month(spark, small_dir, scratch):
     assert bi_refresh.read_fact_folder(spark, path).where("year <=> 2024 AND month <=> 6").count() == 0
 
 
+def test_stopped_month_rebuild_leaves_a_whole_month(spark, small_dir, scratch, monkeypatch):
+    raw = tables.sales_raw(spark, small_dir)
+    path = os.path.join(fresh_dir(scratch, "fact"), "fact")
+    bi_refresh.write_fact_by_month(raw, path)
+    month = "year = 2024 AND month = 5"
+    versions = [raw, raw.where("order_id % 2 = 0"), raw.where("order_id % 3 = 0"), raw.where("false"), raw]
+    for old, new in zip(versions, versions[1:]):
+        whole = [marts.build_fact(v).where(month).collect() for v in (old, new)]
+        # A task fails while the new rows are written.
+        failing = new.withColumn("price", F.when(F.rand(1) < 2, F.raise_error(F.lit("stopped")).cast("double")))
+        if whole[1]:
+            with pytest.raises(Exception, match="stopped"):
+                bi_refresh.rebuild_fact_month(failing, path, 2024, 5)
+        assert_rows_equal(bi_refresh.read_fact_folder(spark, path).where(month).collect(), whole[0])
+        # The job ends after writing and before publishing.
+        with monkeypatch.context() as m:
+            m.setattr(bi_refresh, "_publish_month", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+            with pytest.raises(KeyboardInterrupt):
+                bi_refresh.rebuild_fact_month(new, path, 2024, 5)
+        assert_rows_equal(bi_refresh.read_fact_folder(spark, path).where(month).collect(), whole[0])
+        assert_rows_equal(bi_refresh.rebuild_fact_month(new, path, 2024, 5).collect(), whole[1])
+    assert bi_refresh.read_fact_folder(spark, path).count() == raw.count()
+
+
+def test_failed_replacement_keeps_the_table(spark):
+    first = replace_table(spark.range(5).toDF("x"), "kept_probe").collect()
+    for bad, accept in ((spark.range(9).select(F.raise_error(F.lit("no")).cast("bigint").alias("x")), None), (spark.range(9).toDF("x"), lambda: 1 / 0)):
+        with pytest.raises(Exception, match="no|division"):
+            replace_table(bad, "kept_probe", accept=accept)
+        assert_rows_equal(spark.table("kept_probe").collect(), first)
+    # A table may be computed from itself.
+    assert replace_table(spark.table("kept_probe").where("x > 2"), "kept_probe").count() == 2
+
+
+def test_bucketed_table_groups_without_a_shuffle(spark, small_dir):
+    stored = replace_table(tables.sales_raw(spark, small_dir), "bucket_probe", buckets=(8, "order_id"))
+    for report in (quality.latest_order_versions(stored), stored.groupBy("order_id").count()):
+        assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    assert quality.latest_order_versions(stored).count() == tables.sales_raw(spark, small_dir).select("order_id").distinct().count()
+
+
 def test_upsert_resumes_and_ignores_batch_split(spark, small_dir, scratch):
     raw = tables.sales_raw(spark, small_dir)
     expected = quality.latest_order_versions(raw).select(*upsert.UPSERT_COLUMNS[:1]).count()
