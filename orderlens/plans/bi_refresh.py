@@ -7,9 +7,10 @@ point is repaired by running it again.  The marts are computed from the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import parse_order_date
 from orderlens.operators.marts import (
     FACT_COLUMNS,
     build_fact,
@@ -37,6 +38,27 @@ def build_fact_sales(raw: DataFrame, table: str = "fact_sales") -> DataFrame:
     return replace_table(build_fact(raw), table)
 
 
+def load_fact_checked_dates(raw: DataFrame, max_bad_dates: int | None = None, table: str = "fact_sales_checked") -> DataFrame:
+    """Store the fact rows as catalog table ``table`` unless too many order dates are invalid.
+
+    A date is bad when its text is there but names no day.  The bad ones are counted while the
+    rows are written, in the same pass; with more than ``max_bad_dates`` of them (None: no
+    limit) a ValueError gives their number and the earlier table stays.  Returns the bad texts
+    with their ``records`` and the number of ``files`` that hold them, for the source to mend.
+    """
+    bad = F.col("order_date").isNotNull() & parse_order_date("order_date").isNull()
+    seen = Observation()
+
+    def accept() -> None:
+        found = seen.get["bad_dates"]
+        if max_bad_dates is not None and found > max_bad_dates:
+            raise ValueError(f"{found} order dates are invalid; at most {max_bad_dates} are accepted, so {table} was not replaced")
+
+    replace_table(build_fact(raw.observe(seen, F.count_if(bad).alias("bad_dates"))), table, accept=accept)
+    per_file = raw.where(bad).groupBy("order_date", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("order_date").agg(F.sum("n").alias("records"), F.count("source_file").alias("files"))
+
+
 MART_TABLES = {
     "agg_sales_monthly": monthly_sales,
     "agg_category_performance": category_performance,

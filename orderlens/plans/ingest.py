@@ -36,17 +36,24 @@ def ingest_sales_raw(raw: DataFrame, clean_table: str = "orders_clean",
     return validation_result(validated)
 
 
-def load_order_csv(spark: SparkSession, path: str, table: str = "orders_loaded", strict: bool = False) -> DataFrame:
-    """Load headered CSV files of the order feed into a typed catalog table, replacing it.
+def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headered CSV files of the order feed with the feed's types.
 
     Quoted texts may hold commas, doubled quotes, backslashes and line breaks; because of the
     line breaks a file is read by one task, so large feeds should come as many files.  The
-    texts of :data:`MISSING` become null.  A number or time that cannot be read stops the
-    load, and so does an invalid order date if ``strict``.  Returns the stored table.
+    texts of :data:`MISSING` become null.  A number or time that cannot be read stops the job.
     """
     fields = StructType.fromDDL(SALES_RAW_SCHEMA).fields
     texts = read_csv(spark, path, ", ".join(f"{f.name} STRING" for f in fields), null_tokens=MISSING, multi_line=True)
-    rows = texts.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
+    return texts.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
+
+
+def load_order_csv(spark: SparkSession, path: str, table: str = "orders_loaded", strict: bool = False) -> DataFrame:
+    """Load CSV files of the order feed (see :func:`read_order_csv`) into a typed catalog table, replacing it.
+
+    An invalid order date stops the load if ``strict``.  Returns the stored table.
+    """
+    rows = read_order_csv(spark, path)
     if strict:
         day = F.col("order_date")
         message = F.concat(F.lit("invalid order date: "), day)

@@ -27,13 +27,14 @@ from orderlens.operators import (
     profiling,
     quality,
     reports,
+    running,
     sketches,
     staff,
     variants,
 )
 from orderlens.operators.generate import GeneratorParams, generate_orders
 from orderlens.operators.joins import fits_broadcast
-from orderlens.plans import bi_refresh, dirty_export, ingest, star_schema, upsert
+from orderlens.plans import bi_refresh, dirty_export, file_profiles, ingest, order_history, star_schema, upsert
 from orderlens.sources import tables
 from orderlens.sources.catalog import replace_table
 from orderlens.sources.files import path_kind, write_csv
@@ -75,6 +76,11 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi_refresh.build_fact_sales(_raw(spark, data_dir))
 
 
+def load_fact_checked_dates(spark: SparkSession, data_dir: str, max_bad_dates: int | None = None) -> DataFrame:
+    """Store the fact unless more than ``max_bad_dates`` order dates are invalid; lists the invalid texts."""
+    return bi_refresh.load_fact_checked_dates(_raw(spark, data_dir), max_bad_dates)
+
+
 def monthly_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mart, stored as ``agg_sales_monthly``."""
     return replace_table(marts.monthly_sales(_fact(spark, data_dir)), "agg_sales_monthly")
@@ -172,6 +178,11 @@ def rebuild_fact_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_R
     return bi_refresh.rebuild_fact_month(raw, path, year, month)
 
 
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each order, when it was current and what it changed; stored in buckets by order id."""
+    return order_history.store_order_history(_raw(spark, data_dir))
+
+
 def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact maintained by merging arrival-month batches by order id; final content."""
     base = _out(spark, "upsert_fact_sales", data_dir)
@@ -207,6 +218,12 @@ def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_pareto(marts.category_performance(_fact(spark, data_dir)))
 
 
+def order_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders ranked by value with running revenue from the largest, to show how few carry most of it."""
+    slim = _raw(spark, data_dir).select("order_id", "total_value", "ingest_ts")
+    return running.order_revenue_concentration(quality.latest_order_versions(slim))
+
+
 def order_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per category and fixed order-value band, with the band's share of the category."""
     return analytics.order_value_bands(_raw(spark, data_dir))
@@ -346,6 +363,13 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_schema(_raw(spark, data_dir))
 
 
+def profile_feed_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the inbound files that have no stored profile yet, then add up all files' profiles."""
+    store = _out(spark, "profile_feed_by_file", data_dir, "parts")
+    file_profiles.profile_files(_raw(spark, data_dir), store)
+    return file_profiles.feed_profile(spark, store)
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five records of the feed for a quick look, in no stated order."""
     return profiling.preview(_raw(spark, data_dir), 5)

@@ -607,3 +607,46 @@ SELECT CAST(year(known) AS INTEGER) AS known_year, CAST(month(known) AS INTEGER)
        COUNT(*) AS orders_count, SUM(v.total_value) AS total_revenue
 FROM latest GROUP BY 1, 2, 3, 4
 """
+
+BAD_ORDER_DATES_SQL = f"""
+SELECT order_date, COUNT(*) AS records, COUNT(DISTINCT source_file) AS files
+FROM sales_raw WHERE order_date IS NOT NULL AND {_ORDER_DATE} IS NULL GROUP BY order_date
+"""
+
+ORDER_REVENUE_CONCENTRATION_SQL = f"""
+WITH latest AS ({LATEST_ORDER_VERSIONS_SQL}),
+valued AS (SELECT order_id, total_value, CAST(total_value AS DECIMAL(28,6)) AS exact FROM latest WHERE total_value IS NOT NULL),
+placed AS (
+  SELECT *, row_number() OVER down AS position, rank() OVER (ORDER BY total_value DESC) AS value_rank,
+         SUM(exact) OVER (down ROWS UNBOUNDED PRECEDING) AS running, SUM(exact) OVER () AS whole
+  FROM valued WINDOW down AS (ORDER BY total_value DESC, order_id))
+SELECT order_id, total_value, position, value_rank, CAST(running AS DOUBLE) AS running_revenue,
+       100 * CAST(running AS DOUBLE) / NULLIF(CAST(whole AS DOUBLE), 0) AS running_share_pct
+FROM placed
+"""
+
+_VERSION_COLUMNS = ("order_date", "category", "region", "customer_segment", "price", "quantity", "total_value", "order_note")
+_CHANGED = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM LAG({c}) OVER v THEN '{c}' END" for c in _VERSION_COLUMNS)
+
+ORDER_VERSION_HISTORY_SQL = f"""
+WITH versions AS (SELECT * FROM sales_raw QUALIFY row_number() OVER (PARTITION BY order_id, ingest_ts) = 1)
+SELECT order_id, CAST(row_number() OVER v AS INTEGER) AS version, ingest_ts AS valid_from, LEAD(ingest_ts) OVER v AS valid_to,
+       CASE WHEN row_number() OVER v = 1 THEN [] ELSE list_filter([{_CHANGED}], lambda c: c IS NOT NULL) END AS changed_columns,
+       {", ".join(_VERSION_COLUMNS)}, source_file
+FROM versions WINDOW v AS (PARTITION BY order_id ORDER BY ingest_ts)
+"""
+
+MARTS_OF_LATEST_VERSIONS_SQL = f"""
+WITH latest AS (SELECT *, {_ORDER_DATE} AS day FROM ({LATEST_ORDER_VERSIONS_SQL})),
+categories AS (SELECT category, SUM(total_value) AS revenue, COUNT(*) AS orders, AVG(total_value) AS mean FROM latest GROUP BY category)
+SELECT 'monthly' AS mart, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, NULL AS category, NULL AS region,
+       NULL AS customer_segment, SUM(total_value) AS total_revenue, COUNT(*) AS orders_count, AVG(total_value) AS avg_order_value,
+       NULL AS revenue_share_pct
+FROM latest GROUP BY year(day), month(day)
+UNION ALL
+SELECT 'category', NULL, NULL, category, NULL, NULL, revenue, orders, mean, ROUND(100.0 * revenue / NULLIF(SUM(revenue) OVER (), 0), 2)
+FROM categories
+UNION ALL
+SELECT 'region_segment', NULL, NULL, NULL, region, customer_segment, SUM(total_value), COUNT(*), NULL, NULL
+FROM latest GROUP BY region, customer_segment
+"""
