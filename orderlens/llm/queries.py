@@ -43,7 +43,8 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the pieces of all tokenised documents in sequences of at most 2048 tokens."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), 2048)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
+    return packed.withColumn("piece", F.col("piece").cast("int"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ class TextEncoder:
         line, word, marks = m.groups()
         if marks not in self.marks:
             self.marks[marks] = self.whole(marks)
-        known = marks and self.known.get(line + word) or self.marks[line] + self.word(word, "" if line else self.space)
+        base = line + word
+        known = marks and (self.known.get(base) or self.older.get(base)) or self.marks[line] + self.word(word, "" if line else self.space)
         return known + self.marks[marks]
 
     def encode(self, text: str) -> bytes:

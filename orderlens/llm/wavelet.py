@@ -24,16 +24,22 @@ HEADER = struct.Struct("<4sqq")  # name of the format, number of ids, number of
 NAME = b"WMX1"
 
 
+def _narrowest(depth: int) -> type:
+    """The smallest type for ids of so many bits; half the width takes half the memory traffic."""
+    return np.uint16 if depth <= 16 else np.uint32
+
+
 def to_bytes(ids: np.ndarray) -> bytes:
     """Serialise token ids: header, the number of zeros in each plane, then the planes in 64-bit words."""
-    ids = ids.astype(np.uint32)
     depth, pad = int(ids.max(initial=0)).bit_length(), -len(ids) % 64
+    ids = ids.astype(_narrowest(depth))
     zeros, planes = np.zeros(depth, np.int64), []
     for k in range(depth):
-        bit = (ids >> np.uint32(depth - 1 - k) & np.uint32(1)).astype(bool)
+        bit = ids & ids.dtype.type(1 << depth - 1 - k) != 0
         planes.append(np.packbits(np.pad(bit, (0, pad)), bitorder="little").tobytes())
-        zeros[k] = len(bit) - np.count_nonzero(bit)
-        ids = np.concatenate([ids[~bit], ids[bit]])
+        low = ids[~bit]
+        zeros[k] = len(low)
+        ids = np.concatenate([low, ids[bit]])
     return HEADER.pack(NAME, len(ids), depth) + zeros.tobytes() + b"".join(planes)
 
 
@@ -95,12 +101,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order, undone plane by plane from the last."""
-        ids = np.zeros(self.size, np.uint32)
+        kind = _narrowest(self.depth)
+        ids = np.zeros(self.size, kind)
         for k in reversed(range(self.depth)):
             bits, above = self._bits(k), np.empty_like(ids)
-            above[~bits], above[bits] = ids[:self.zeros[k]], ids[self.zeros[k]:] | np.uint32(1 << self.depth - 1 - k)
+            above[~bits], above[bits] = ids[:self.zeros[k]], ids[self.zeros[k]:] | kind(1 << self.depth - 1 - k)
             ids = above
-        return ids
+        return ids.astype(np.uint32)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_column: str = "doc_id",
