@@ -7,7 +7,6 @@ many rows a hot group holds.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,34 +44,27 @@ def approx_distinct_orders_by_month(raw: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def record_identity(df: DataFrame) -> list:
-    """Columns that identify each stored record, independent of Spark's partitioning.
-
-    For a Parquet scan these are the file name and the row's index inside the
-    file, so even identical copies of a record are told apart; for other
-    inputs, the feed's own key (order_id, ingest_ts).
-    """
-    try:
-        df.select("_metadata.file_name", "_metadata.row_index").schema
-        return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    except AnalysisException:
-        return [F.col("order_id"), F.col("ingest_ts")]
+COPIES_AT_ONCE = 4096  # draws held in one array, however often a record is repeated
 
 
 def sample_records(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each record independently with probability ``fraction``, reproducibly.
 
-    The draw is a hash of the seed and the record's identity
-    (:func:`record_identity`), so the sample does not depend on partitioning,
-    task retries or executor loss, and needs no shuffle.
+    Rows equal in ``order_id`` and ``ingest_ts`` are copies.  They are counted, inside each task
+    first, and each copy gets a draw from the seed, its key and its number among the copies.
+    So the sample depends on the records alone, not on files, partitions or task retries.
     """
-    u = uniform(seed, "sample", *record_identity(raw))
-    return raw.where(u < F.lit(float(fraction)))
+    others = [c for c in raw.columns if c not in ("order_id", "ingest_ts")]
+    records = raw.groupBy("order_id", "ingest_ts").agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*others)).alias("_row"))
+    first = F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPIES_AT_ONCE))).alias("_first")
+    copies = F.sequence(F.col("_first"), F.least(F.col("_n"), F.col("_first") + COPIES_AT_ONCE - 1))
+    kept = F.filter(copies, lambda i: uniform(seed, "sample", F.col("order_id"), F.col("ingest_ts"), i) < F.lit(float(fraction)))
+    return records.select("*", first).select("order_id", "ingest_ts", "_row.*", F.explode(kept).alias("_copy")).select(raw.columns)
 
 
 def sampled_revenue_estimate(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Monthly revenue estimated from a Bernoulli sample (Horvitz-Thompson: sum / fraction)."""
-    kept = _year_month(sample_records(raw, fraction, seed))
+    kept = _year_month(sample_records(raw.select("order_id", "ingest_ts", "order_date", "total_value"), fraction, seed))
     return kept.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum("total_value"), F.lit(0.0)) / F.lit(float(fraction))).alias("estimated_revenue"),

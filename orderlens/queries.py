@@ -32,8 +32,7 @@ from orderlens.operators import (
     staff,
     variants,
 )
-from orderlens.operators.generate import GeneratorParams, generate_orders
-from orderlens.operators.joins import fits_broadcast
+from orderlens.operators.generate import GeneratorParams, feed_categories, generate_orders
 from orderlens.plans import bi_refresh, dirty_export, file_profiles, ingest, order_history, star_schema, upsert
 from orderlens.sources import tables
 from orderlens.sources.catalog import replace_table
@@ -45,8 +44,6 @@ DEFAULT_MIN_TOTAL_VALUE = 30.0
 DEFAULT_DEPARTMENT = "Operations"
 DEFAULT_REBUILD_YEAR, DEFAULT_REBUILD_MONTH = 2025, 11
 DEFAULT_SAMPLE_FRACTION, DEFAULT_SAMPLE_SEED = 0.01, 42
-# Largest price list turned into a literal map inside the generator's expressions.
-MAX_LITERAL_PRICES = 10_000
 
 
 def _tag(data_dir: str) -> str:
@@ -424,37 +421,30 @@ def predict_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Synthetic orders that mimic the feed: as many rows as the feed, with fitted weights.
 
-    The category, region, segment and month weights, Poisson rates and price
-    noise come from :func:`fit_generator_parameters`; base prices come from
-    the price list; the date range is the feed's range of valid order dates.  The fitted tables have one row per level, so collecting
-    them to configure the generator is bounded.
+    Region, segment and month weights, Poisson rates and price noise are those of
+    :func:`fit_generator_parameters`, which has one row per level; only the few regions,
+    segments and months are collected.  Categories, of any number, are drawn from a table with
+    the feed's counts and list prices.  The dates span the feed's valid order dates.
     """
-    raw = _raw(spark, data_dir)
-    fitted = fit_generator_parameters(spark, data_dir).collect()
+    raw, price_list = _raw(spark, data_dir), tables.price_list(spark, data_dir)
+    fitted = session.materialize(fit_generator_parameters(spark, data_dir))
     by = {}
-    for r in fitted:
+    for r in fitted.where(~F.col("parameter").isin("category_weight", "price_sigma")).collect():
         by.setdefault(r.parameter, {})[r.level] = r.estimate
-    price_list = tables.price_list(spark, data_dir)
-    if not fits_broadcast(price_list, MAX_LITERAL_PRICES):
-        raise ValueError(f"price list has more than {MAX_LITERAL_PRICES} rows; too large for a literal map")
-    prices = {r.category: r.base_price for r in price_list.collect()}
+    sigmas = fitted.where(F.col("parameter") == "price_sigma").select(F.col("level").alias("category"), F.col("estimate").alias("sigma"))
+    categories = session.materialize(feed_categories(raw, price_list, sigmas))
     day = parse_order_date("order_date")
     shape = raw.agg(F.count(F.lit(1)).alias("n"), F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    n = shape.n
     defaults = GeneratorParams()
     params = GeneratorParams(
         start_date=shape.lo.isoformat() if shape.lo else defaults.start_date,
         end_date=shape.hi.isoformat() if shape.hi else defaults.end_date,
-        categories=by.get("category_weight") or GeneratorParams().categories,
-        regions=by.get("region_weight") or GeneratorParams().regions,
-        segments={k: v for k, v in (by.get("segment_weight") or {}).items() if k in by.get("poisson_lambda", {})}
-        or GeneratorParams().segments,
-        base_prices=prices,
-        months={int(k): v for k, v in (by.get("month_weight") or {}).items()} or GeneratorParams().months,
-        price_sigma=by.get("price_sigma") or 0.25,
-        poisson_lambda=by.get("poisson_lambda") or GeneratorParams().poisson_lambda,
+        regions=by.get("region_weight") or defaults.regions,
+        segments={k: v for k, v in (by.get("segment_weight") or {}).items() if k in by.get("poisson_lambda", {})} or defaults.segments,
+        months={int(k): v for k, v in (by.get("month_weight") or {}).items()} or defaults.months,
+        poisson_lambda=by.get("poisson_lambda") or defaults.poisson_lambda,
     )
-    return generate_orders(spark, n, params, seed)
+    return generate_orders(spark, shape.n, params, seed, categories=None if categories.isEmpty() else categories)
 
 
 # --- employees ------------------------------------------------------------

@@ -195,6 +195,8 @@ def write_first_deliveries(batch: DataFrame, batch_id: int, folder: str) -> None
         stored = batch.sparkSession.read.schema(f"{SALES_RAW_SCHEMA}, batch BIGINT, arrival_day DATE").parquet(folder)
         known = stored.where((F.col("batch") < batch_id) & F.col("arrival_day").isin(days))
         fresh = fresh.join(known.select(*key), key, "left_anti").select(fresh.columns)
+    # Otherwise every task would write a small file for every day.
+    fresh = fresh.hint("rebalance", "arrival_day")
     fresh.write.mode("overwrite").partitionBy("arrival_day").parquet(os.path.join(folder, f"batch={batch_id}"))
 
 

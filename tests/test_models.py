@@ -177,6 +177,13 @@ def test_identical_copies_are_sampled_independently(spark, scratch):
     assert kept == sketches.sample_records(raw.repartition(5), 0.5, 3).count()
 
 
+def test_sample_does_not_depend_on_files(spark, small_dir, scratch):
+    raw = tables.sales_raw(spark, small_dir)
+    raw.repartition(3).write.parquet(f"{scratch}/same-rows-in-other-files")
+    again = spark.read.parquet(f"{scratch}/same-rows-in-other-files")
+    assert sorted(map(str, sketches.sample_records(raw, 0.2, 9).collect())) == sorted(map(str, sketches.sample_records(again, 0.2, 9).collect()))
+
+
 def test_generated_sales_mimic_the_feed(spark, small_dir):
     raw = tables.sales_raw(spark, small_dir)
     out = q.generate_sales(spark, small_dir)
@@ -187,3 +194,16 @@ def test_generated_sales_mimic_the_feed(spark, small_dir):
     assert lo <= g_lo and g_hi <= hi
     feed_categories = {r.category for r in raw.select("category").distinct().collect()}
     assert {r.category for r in out.select("category").distinct().collect()} <= feed_categories
+    missing = [x.where("price IS NULL").count() / x.count() for x in (raw, out)]
+    assert missing[1] <= missing[0]
+
+
+def test_levels_are_drawn_by_weight_from_a_large_table(spark):
+    # 20,000 categories: one with half of all weight, a long tail with one each.
+    levels = spark.range(20_000).selectExpr("concat('c', id) category", "if(id = 7, 20000L, if(id % 1000 = 0, 0L, 1L)) rows", "id + 1.0 base_price", "0.1 sigma")
+    orders = generate.generate_orders(spark, 60_000, seed=3, categories=levels).toPandas()
+    assert sorted(orders.order_id) == list(range(1, 60_001)) and not orders.price.isna().any()
+    counts = orders.category.value_counts()
+    total = 20_000 + 20_000 - 1 - 20
+    assert abs(counts["c7"] / 60_000 - 20_000 / total) < 0.01
+    assert len(counts) > 14_000 and counts.drop("c7").max() < 15 and "c1000" not in counts
