@@ -22,13 +22,18 @@ def train_dictionaries(docs: DataFrame, rows_per_language: int = 200, chars_per_
     """Raw dictionary content for every non-null value of ``lang``.
 
     A bounded sample, of about ``rows_per_language`` documents per language chosen by a hash
-    of the id, gives at most ``chars_per_row`` characters each.
+    of the id, gives about ``chars_per_row`` characters each.  Of a longer text these are four
+    pieces from places all over it, chosen by a hash too: what a page opens with need not be
+    in its language.
     """
     known = docs.where(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0))
     totals = known.groupBy(lang).count()
     draw = F.pmod(F.xxhash64(id_column, F.lit("dictionary")), F.lit(1_000_000)) * F.col("count")
     sample = known.join(F.broadcast(totals), lang).where(draw <= 1_000_000 * rows_per_language)
-    parts = sample.select(lang, F.substring(text, 1, chars_per_row), id_column).collect()
+    piece = chars_per_row // 4
+    places = [F.pmod(F.xxhash64(id_column, F.lit(i)), F.length(text) - piece) + 1 for i in range(4)]
+    pieces = F.concat_ws("\n", *(F.substring(text, place, F.lit(piece)) for place in places))
+    parts = sample.select(lang, F.when(F.length(text) > chars_per_row, pieces).otherwise(F.col(text)), id_column).collect()
     found: dict[str, list[str]] = {}
     for name, part, _ in sorted(parts, key=lambda r: (r[0], str(r[2]))):
         found.setdefault(name, []).append(part)

@@ -26,10 +26,10 @@ LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"[(0-9][0-9().\x20/-]{5,}[0-9]")
+NUMBER_CHARACTERS = re.compile(r"[0-9().\x20/-]{7,}+")
 KEY = re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+")
 SPELLED = re.compile(r"\b[\w.-]{1,64}\s?[(\[]at[)\]]\s?[\w-]{1,64}(?:\s?(?:\.|[(\[]dot[)\]])\s?[\w-]{1,64}){1,4}")
-FORMAT = re.compile(r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{4}[A-Z0-9]{16}|(?:\w{3,12}=)?[0-9a-f]{16,64}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|.*[(\[]at[)\]].*")
+FORMAT = re.compile(r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{4}[A-Z0-9]{16}|(?:\w{3,12}=)?(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{16,64}|[0-9A-F]{16,64})|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|.*[(\[]at[)\]].*")
 #: Words that announce private data, and words that announce other numbers.
 CUES = frozenset("account address api call card contact email fax iban id key login mail mobile passport password phone pin secret ssn tel token".split())
 OTHER = frozenset("chapter doi figure isbn issn license page section table version volume year".split())
@@ -53,6 +53,17 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def numbers(text: str) -> list[tuple[int, int]]:
+    """Runs of number characters from the first digit or opening bracket to the last digit, seven at least."""
+    found = []
+    for m in NUMBER_CHARACTERS.finditer(text):
+        part = m[0].lstrip(").\x20/-")
+        start, part = m.end() - len(part), part.rstrip("().\x20/-")
+        if len(part) >= 7:
+            found.append((start, start + len(part)))
+    return found
+
+
 def passes_luhn(digits: str) -> bool:
     odd, even = digits[-1::-2], digits[-2::-2]
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
@@ -86,7 +97,7 @@ def describe(part: str, vote: tuple[int, int, int]) -> list[float]:
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int, tuple[int, int, int]]]:
     """Spans of the looser patterns that touch neither ``taken`` nor each other, with their votes."""
     loose = [m.span() for m in KEY.finditer(text) if any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0]))]
-    loose += [m.span() for m in NUMBER.finditer(text) if sum(map(str.isdigit, m[0])) >= 7]
+    loose += [(a, b) for a, b in numbers(text) if sum(map(str.isdigit, text[a:b])) >= 7]
     if "at)" in text or "at]" in text:
         loose += [m.span() for m in SPELLED.finditer(text)]
     busy, out = sorted((a, b) for _, a, b in taken), []

@@ -138,7 +138,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_colum
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; rows without an id stay."""
-    found = near_duplicates(docs, shingle, radius)
-    extra = found.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: that with the smallest ``doc_id``.
+
+    Rows are told apart by numbers of their own, so repeated ids and rows without an id lose
+    copies only: of exact repeats one stays, and a text that has no copy always does.  Null,
+    empty and wordless texts are copies of one another.
+    """
+    row = "row_number"
+    while row in {c.lower() for c in docs.columns}:
+        row += "_"
+    # Stored, because a second reading could number the rows otherwise.
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = near_duplicates(numbered, shingle, radius, id_column=row).select(row, "component_id")
+    names = numbered.select(row, F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("name"))
+    first = found.join(names, row).groupBy("component_id").agg(F.min("name").getField(row).alias(row))
+    return numbered.join(first, row, "left_semi").select(docs.columns)

@@ -67,3 +67,12 @@ def test_empty_table_and_rows_without_id(spark, no_docs):
     assert near_duplicates(no_docs).count() == 0
     rows = spark.createDataFrame([(None, "a b c"), (None, "other"), (3, "a b c"), (3, "a b c")], "doc_id bigint, text string")
     assert sorted(r.component_id or -1 for r in near_duplicates(rows).collect()) == [-1, 3, 3, 3]
+
+
+def test_copies_go_by_row_and_not_by_id(spark):
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (2, "only here is this text"), (None, "a b c d e"), (None, "nor has this one any copy"), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'own' row_number").repartition(3)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, "a b c d e"), (2, "only here is this text"), (None, "nor has this one any copy"), (7, None)}
+    assert kept.count() == 4
