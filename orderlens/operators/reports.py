@@ -9,7 +9,7 @@ not grow with the number of orders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import EXACT_SUM_SQL, exact_sum, percent, round_half_away, safe_ratio
@@ -100,6 +100,22 @@ def summary_at_least_sql(lines: DataFrame, min_total_value: float = 30.0,
     return run_sql(lines.sparkSession, SUMMARY_FOR_CATEGORY_SQL.format(view=view, total=EXACT_SUM_SQL.format("total_value")), params)
 
 
+def create_summary_function(spark: SparkSession, table: str = "sales", name: str = "sales_summary") -> None:
+    """Offer :func:`summary_at_least` over a stored table as a function of plain SQL, with parameters.
+
+    ``SELECT * FROM sales_summary(30)`` gives the categories of at least 30 in all,
+    ``sales_summary(30, 'Kitchen')`` only that one.  It reads the table as it is when called.
+    """
+    total = EXACT_SUM_SQL.format("total_value")
+    spark.sql(f"""
+        CREATE OR REPLACE FUNCTION {name}(least_total DOUBLE, only_category STRING DEFAULT NULL)
+        RETURNS TABLE(category STRING, total_value_sum DOUBLE)
+        COMMENT 'Summed line value per category, from a least total upwards'
+        RETURN SELECT category, CAST({total} AS DOUBLE) FROM {table}
+               WHERE only_category IS NULL OR category = only_category
+               GROUP BY category HAVING {total} >= least_total""")
+
+
 def grand_total(df: DataFrame, value: str = "total_value",
                 alias: str = "total_revenue") -> DataFrame:
     """One row with the sum of non-null values; 0.0 for an empty or all-NULL input."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import queries as q
-from orderlens.operators import marts, quality
+from orderlens.operators import marts, quality, reports
 from orderlens.plans import bi_refresh, dirty_export, upsert
 from orderlens.sources import tables
 from orderlens.sources.catalog import replace_table, run_sql
@@ -218,3 +218,13 @@ def test_upsert_restores_a_partition_lost_in_a_cut_off_swap(spark, small_dir, sc
     spark.createDataFrame(sorted(done.items())[:-1], "batch string, rows bigint").write.parquet(f"{base}/cut/state/committed")
     resumed = upsert.upsert_fact_sales(raw, f"{base}/cut/fact", f"{base}/cut/state")
     assert_rows_equal(resumed.collect(), truth.collect())
+
+
+def test_summary_is_a_function_of_plain_sql(spark):
+    lines = [("Kitchen", 20.0), ("Kitchen", 15.0), ("Garden", 30.0), ("Toys", 29.99), ("x' OR '1'='1", 99.0)]
+    replace_table(spark.createDataFrame(lines, "category string, total_value double"), "function_probe")
+    reports.create_summary_function(spark, "function_probe", "probe_summary")
+    assert {tuple(r) for r in spark.sql("SELECT * FROM probe_summary(30)").collect()} == {("Kitchen", 35.0), ("Garden", 30.0), ("x' OR '1'='1", 99.0)}
+    assert [tuple(r) for r in spark.sql("SELECT * FROM probe_summary(1, 'Toys')").collect()] == [("Toys", 29.99)]
+    replace_table(spark.createDataFrame(lines[:1], "category string, total_value double"), "function_probe")
+    assert spark.sql("SELECT * FROM probe_summary(20)").count() == 1
