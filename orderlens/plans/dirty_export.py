@@ -21,7 +21,7 @@ from orderlens.operators.reports import (
     summary_at_least,
 )
 from orderlens.sources.catalog import replace_table
-from orderlens.sources.files import read_csv, write_csv
+from orderlens.sources.files import read_csv, read_text_csv, write_csv
 
 CLEANED_SCHEMA = "id BIGINT, category STRING, price DOUBLE, quantity DOUBLE, total_value DOUBLE"
 
@@ -71,6 +71,21 @@ def clean_sales_file(dirty: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def clean_export_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Clean the export straight from its headered CSV files.
+
+    Writes ``cleaned_all`` and ``cleaned_complete`` under ``out_dir`` as headered CSV folders,
+    replacing those of an earlier run.  Returns every cleaned row with ``complete``, which
+    tells whether it has a price and a quantity.  One task reads a file, because texts may
+    hold line breaks; a large export should come as many files.
+    """
+    dirty = read_text_csv(spark, csv_path, ["id", "category", "price", "quantity"])
+    cleaned = clean_export(dirty.withColumn("id", F.col("id").cast("bigint")))
+    write_csv(cleaned, os.path.join(out_dir, "cleaned_all"))
+    write_csv(cleaned.where(is_complete()), os.path.join(out_dir, "cleaned_complete"))
+    return cleaned.withColumn("complete", is_complete())
+
+
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CLEANED_SCHEMA, multi_line=True)
 

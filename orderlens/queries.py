@@ -33,7 +33,7 @@ from orderlens.operators import (
     variants,
 )
 from orderlens.operators.generate import GeneratorParams, feed_categories, generate_orders
-from orderlens.plans import bi_refresh, dirty_export, file_profiles, ingest, order_history, star_schema, upsert
+from orderlens.plans import bi_refresh, clean_orders, dirty_export, file_profiles, ingest, order_history, star_schema, upsert
 from orderlens.sources import tables
 from orderlens.sources.catalog import replace_table
 from orderlens.sources.files import path_kind, write_csv
@@ -73,6 +73,11 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi_refresh.build_fact_sales(_raw(spark, data_dir))
 
 
+def build_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trusted row per complete order, stored as catalog table ``clean_orders``."""
+    return clean_orders.build_clean_orders(_raw(spark, data_dir))
+
+
 def load_fact_checked_dates(spark: SparkSession, data_dir: str, max_bad_dates: int | None = None) -> DataFrame:
     """Store the fact unless more than ``max_bad_dates`` order dates are invalid; lists the invalid texts."""
     return bi_refresh.load_fact_checked_dates(_raw(spark, data_dir), max_bad_dates)
@@ -286,6 +291,12 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.category_price_index(_raw(spark, data_dir), tables.price_list(spark, data_dir))
 
 
+def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per day before and after each base price change, counting every order once."""
+    slim = _raw(spark, data_dir).select("order_id", "order_date", "category", "quantity", "total_value", "ingest_ts")
+    return pricing.price_change_response(quality.latest_order_versions(slim), tables.price_history(spark, data_dir))
+
+
 def price_index_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean selling price per category against the base prices valid on the orders' days."""
     return pricing.price_index_at_order_date(_raw(spark, data_dir), tables.price_history(spark, data_dir))

@@ -499,9 +499,9 @@ FROM c
 """
 
 
-def _canonical_labels_sql(column: str) -> str:
+def _canonical_labels_sql(column: str, table: str = "sales_raw") -> str:
     return f"""
-WITH s AS (SELECT {column} AS spelling, COUNT(*) AS rows FROM sales_raw
+WITH s AS (SELECT {column} AS spelling, COUNT(*) AS rows FROM {table}
            WHERE {column} IS NOT NULL GROUP BY {column}),
 n AS (SELECT lower(trim(nfc_normalize(spelling), {_UNICODE_SPACES})) AS normalized, spelling, rows FROM s),
 v AS (SELECT normalized, list(spelling) AS spellings, arg_min(spelling, (-rows, spelling)) AS dominant
@@ -650,3 +650,37 @@ UNION ALL
 SELECT 'region_segment', NULL, NULL, NULL, region, customer_segment, SUM(total_value), COUNT(*), NULL, NULL
 FROM latest GROUP BY region, customer_segment
 """
+
+CLEAN_ORDERS_SQL = f"""
+WITH latest AS (
+  SELECT * REPLACE (CASE WHEN category NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN category END AS category)
+  FROM ({LATEST_ORDER_VERSIONS_SQL})),
+c AS ({_canonical_labels_sql("category", "latest")}),
+r AS ({_canonical_labels_sql("region", "latest")}),
+g AS ({_canonical_labels_sql("customer_segment", "latest")})
+SELECT order_id, {_ORDER_DATE} AS order_date, CAST(year({_ORDER_DATE}) AS INTEGER) AS year,
+       CAST(month({_ORDER_DATE}) AS INTEGER) AS month, COALESCE(c.canonical, category, 'Unknown') AS category,
+       COALESCE(r.canonical, region) AS region, COALESCE(g.canonical, customer_segment) AS customer_segment,
+       price, quantity, ROUND(price * quantity, 2) AS total_value
+FROM latest LEFT JOIN c ON category = c.spelling LEFT JOIN r ON region = r.spelling
+            LEFT JOIN g ON customer_segment = g.spelling
+WHERE price IS NOT NULL AND quantity IS NOT NULL
+"""
+
+PRICE_CHANGE_RESPONSE_SQL = f"""
+WITH orders AS (SELECT category, quantity, total_value, {_ORDER_DATE} AS day FROM ({LATEST_ORDER_VERSIONS_SQL})),
+calendar AS (SELECT unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS day FROM orders),
+history AS (SELECT category, valid_from, MAX(base_price) AS base_price FROM price_history GROUP BY ALL),
+priced_days AS (
+  SELECT h.category, h.valid_from, h.base_price, d.day
+  FROM (SELECT day, category FROM calendar, (SELECT DISTINCT category FROM history)) d
+  ASOF JOIN history h ON d.category = h.category AND d.day >= h.valid_from),
+sales AS (SELECT category, day, SUM(quantity) AS units, SUM(total_value) AS revenue FROM orders GROUP BY category, day),
+periods AS (
+  SELECT p.category, valid_from, base_price, CAST(COUNT(*) AS INTEGER) AS days, CAST(COALESCE(SUM(units), 0) AS BIGINT) AS units,
+         COALESCE(SUM(revenue), 0) AS revenue, COALESCE(SUM(units), 0) / COUNT(*) AS units_per_day
+  FROM priced_days p LEFT JOIN sales s ON p.category = s.category AND p.day = s.day GROUP BY ALL)
+SELECT *, 100 * (base_price / NULLIF(LAG(base_price) OVER w, 0) - 1) AS price_change_pct,
+       100 * (units_per_day / NULLIF(LAG(units_per_day) OVER w, 0) - 1) AS units_change_pct
+FROM periods WINDOW w AS (PARTITION BY category ORDER BY valid_from)
+"""

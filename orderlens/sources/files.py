@@ -69,6 +69,33 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
     return df
 
 
+def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read headered CSV files as texts, each file's columns in the order that its header names.
+
+    Quoted texts may hold commas, doubled quotes, backslashes and line breaks.  The files are
+    parsed once more beforehand, to find their headers: the first record that consists of the
+    column names.  No other record may, which holds when a column has numbers only.  A file
+    with records but without such a header stops the job.
+    """
+    cells = [f"_{i}" for i in range(len(columns))]
+    options = {**_CSV_READ_OPTIONS, "multiLine": "true"}
+    every = (spark.read.options(**{**options, "header": "false"}).schema(", ".join(f"{c} STRING" for c in cells)).csv(path)
+             .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file")))
+    names = F.array_sort(F.col("cells")) == F.array(*(F.lit(c) for c in sorted(columns)))
+    # One row per file, as in the list of files that Spark itself keeps for a read.
+    headers = every.groupBy("file").agg(F.max(F.when(names, F.col("cells"))).alias("header")).collect()
+    files: dict[tuple[str, ...], list[str]] = {}
+    for r in headers:
+        if r.header is None:
+            raise ValueError(f"{r.file} has no header with the columns {', '.join(columns)}")
+        files.setdefault(tuple(r.header), []).append(r.file)
+    found = spark.createDataFrame([], ", ".join(f"{c} STRING" for c in columns))
+    for header, paths in sorted(files.items()):
+        rows = spark.read.options(**options).schema(", ".join(f"{c} STRING" for c in header)).csv(paths)
+        found = found.unionByName(rows)
+    return found
+
+
 def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> str:
     """Write ``df`` as a Parquet folder partitioned by ``columns``, replacing it fully.
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderlens import queries as q
-from orderlens.plans import bi_refresh, ingest
+from orderlens.plans import bi_refresh, dirty_export, ingest
 from orderlens.sources import tables
 from orderlens.sources.catalog import replace_table
 from orderlens.sources.files import write_csv
@@ -53,3 +53,23 @@ def test_a_damaged_stored_mart_does_not_match(spark, small_dir):
     replace_table(damaged, "agg_region_segment")
     found = {r.mart_name: r.matches for r in bi_refresh.reconcile_stored_marts(spark).collect()}
     assert found == {"agg_sales_monthly": True, "agg_category_performance": True, "agg_region_segment": False}
+
+
+def test_export_is_cleaned_from_files_with_columns_in_any_order(spark, scratch):
+    # Made-up lines whose texts hold what CSV files often break on.
+    texts = ['a,"b"', "two\nlines", "id,category,price,quantity", " \\ outer ", "", None, "NA", "\r\n", "Café"]
+    lines = spark.createDataFrame([(i, t, " 2.5", "3" if i % 2 else "three") for i, t in enumerate(texts)] * 2,
+                                  "id bigint, category string, price string, quantity string")
+    landing, out = fresh_dir(scratch, "export"), fresh_dir(scratch, "cleaned")
+    write_csv(lines.where("id < 4"), f"{landing}/part=1")
+    write_csv(lines.where("id >= 4").select("quantity", "category", "id", "price").repartition(3), f"{landing}/part=2")
+    want = dirty_export.clean_export(lines)
+    for _ in range(2):
+        got = dirty_export.clean_export_csv(spark, f"{landing}/*", out)
+        assert_rows_equal(got.drop("complete").collect(), want.collect())
+        assert {(r.id, r.complete) for r in got.collect()} == {(i, i % 2 == 1) for i in range(len(texts))}
+        assert_rows_equal(dirty_export.read_cleaned(spark, f"{out}/cleaned_all").collect(), want.collect())
+        assert dirty_export.read_cleaned(spark, f"{out}/cleaned_complete").count() == 8
+    write_csv(lines.select("id", "category", "price", F.col("quantity").alias("units")), f"{landing}/part=3")
+    with pytest.raises(ValueError, match="no header"):
+        dirty_export.clean_export_csv(spark, f"{landing}/*", out)
