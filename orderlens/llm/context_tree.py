@@ -5,11 +5,12 @@ training, and mixes the estimates of all depths; how far each depth is trusted f
 how well it would have coded the training texts.  Texts end with a byte that UTF-8 never
 uses, so scores are probabilities of whole texts.
 
-Contexts of up to two bytes are few whatever the size of the corpus.  Every task has them,
-with eight binary decisions for each byte and Krichevsky-Trofimov estimates.  Longer contexts
-grow with the corpus and stay in a table on the cluster; each estimates bytes from its counts
-and from the next shorter context.  Tasks get the code lengths of frequent strings of bytes;
-the others are joined.
+Each byte is eight binary decisions.  Every context, from none to the longest, has a
+Krichevsky-Trofimov estimate of each decision.  The tree grows with the corpus, so its counts
+stay in a table on the cluster, grouped by the last three bytes.  Contexts of up to two bytes
+are few whatever the size of the corpus; every task has them, with the sums of what longer
+contexts made of the training texts.  Tasks also get the code lengths of frequent strings of
+bytes; the others are joined.
 """
 
 from __future__ import annotations
@@ -26,18 +27,28 @@ from orderlens.llm.batches import add_columns, raw_texts, stored
 
 END = b"\xff"
 SLICE = 8_000_000
-#: Weight of the next shorter context's estimate, in bytes seen.
-PRIOR = 6.0
 #: Strings of bytes that make up at least one in so many of the training texts are frequent.
 FREQUENT = 2**22
 
 
+class Short(NamedTuple):
+    """Counts ``n`` of the codes of two-byte contexts, and ``below``.
+
+    That has for each binary decision its keys after two bytes, and the log probability that
+    longer contexts give to what followed in the training texts.
+    """
+
+    code: np.ndarray
+    n: np.ndarray
+    below: list[tuple[np.ndarray, np.ndarray]]
+
+
 class Contexts(NamedTuple):
-    """``counts`` has ``code`` and ``n`` of all training texts; ``state`` finds the row of code lengths for the last two bytes."""
+    """``counts`` has ``code`` and ``n`` of all training texts; ``codes`` are the frequent ones, with their ``bits``."""
 
     depth: int
     counts: DataFrame
-    state: np.ndarray
+    short: Short
     codes: np.ndarray
     bits: np.ndarray
 
@@ -91,95 +102,130 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log block probability and next-one probability of each binary decision (1 to 255) per row of byte counts."""
-    block, one = np.zeros((len(counts), 256)), np.full((len(counts), 256), 0.5)
-    level = counts.astype(float)
-    for k in reversed(range(8)):
-        pair = level.reshape(len(counts), 2**k, 2)
-        zero_n, one_n = pair[:, :, 0], pair[:, :, 1]
-        block[:, 2**k:2**(k + 1)] = log_gamma(zero_n + 0.5) + log_gamma(one_n + 0.5) - log_gamma(zero_n + one_n + 1) - np.log(np.pi)
-        one[:, 2**k:2**(k + 1)] = (one_n + 0.5) / (zero_n + one_n + 1)
-        level = pair.sum(2)
-    return block, one
-
-
-def code_lengths(one: np.ndarray) -> np.ndarray:
-    """Bits that each byte takes, from the probabilities of its eight decisions."""
-    bits, byte, node = np.zeros(one.shape, np.float32), np.arange(256), np.ones(256, int)
-    for k in reversed(range(8)):
-        bit = byte >> k & 1
-        bits -= np.log2(np.where(bit, one[:, node], 1 - one[:, node]))
-        node = node * 2 + bit
-    return bits
+HALVES, WHOLES = log_gamma(np.arange(1024) + 0.5), log_gamma(np.arange(1024) + 1.0)
+
+
+def log_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
+    both = zeros + ones
+    found = HALVES[np.minimum(zeros, 1023)] + HALVES[np.minimum(ones, 1023)] - WHOLES[np.minimum(both, 1023)]
+    many = np.flatnonzero(both > 1023)
+    found[many] = log_gamma(zeros[many] + 0.5) + log_gamma(ones[many] + 0.5) - log_gamma(both[many] + 1.0)
+    return found - np.log(np.pi)
+
+
+class Level(NamedTuple):
+    """One binary decision in all contexts of one length, in groups of equal context and earlier decisions.
+
+    ``up`` is each group's place among those of the contexts one byte shorter.
+    """
+
+    key: np.ndarray
+    own: np.ndarray
+    up: np.ndarray | None
+    total: np.ndarray
+    one: np.ndarray
+    block: np.ndarray
+
+
+def decisions(code: np.ndarray, n: np.ndarray, depth: int, least: int):
+    """For each bit of the last byte, highest first: the bit, and a :class:`Level` for each length from ``least`` to ``depth``.
+
+    ``code`` is sorted and without repeats.
+    """
+    pairs, above = [(code, n)], []
+    for _ in range(least, depth):
+        longer, count = pairs[-1]
+        shorter, to = np.unique(longer >> 16 << 8 | longer & 255, return_inverse=True)
+        pairs.append((shorter, np.bincount(to, count, len(shorter)).astype(np.int64)))
+        above.append(to)
+    for bit in reversed(range(8)):
+        levels: list[Level] = []
+        for i in reversed(range(len(pairs))):
+            pair, count = pairs[i]
+            key = pair >> bit + 1
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            own = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(key))))
+            total, ones = np.add.reduceat(count, first), np.add.reduceat(count * (pair >> bit & 1), first)
+            up = levels[-1].own[above[i][first]] if levels else None
+            levels.append(Level(key[first], own, up, total, (ones + 0.5) / (total + 1), log_block(total - ones, ones)))
+        yield bit, levels
+
+
+def weigh(levels: list[Level], below: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Mix each context's own estimate half and half with that of all contexts one byte longer.
+
+    ``below`` is the log probability from contexts longer than the last level.  Returns the log
+    probability of the first level, and for each level how far its own estimate is trusted.
+    """
+    trust, whole = [], below
+    for i in reversed(range(len(levels))):
+        block = levels[i].block
+        whole = block if whole is None else np.logaddexp(block, whole) - np.log(2)
+        trust.append(np.exp(block - np.log(2) - whole) if i < len(levels) - 1 or below is not None else np.ones(len(block)))
+        if i:
+            whole = np.bincount(levels[i].up, whole, len(levels[i - 1].total))
+    return whole, trust[::-1]
 
 
-def short_contexts(context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code lengths after no byte, one byte and two bytes, and the row of each pair of last bytes (the last one first)."""
-    two = np.unique(context)
-    one = np.unique(two >> 8)
-    parent = [None, np.zeros(len(one), int), np.searchsorted(one, two >> 8)]
-    counts = [np.zeros((1, 256)), np.zeros((len(one), 256)), np.zeros((len(two), 256))]
-    counts[2][np.searchsorted(two, context), byte] = n
-    for d in (2, 1):
-        np.add.at(counts[d - 1], parent[d], counts[d])
-    known = [estimates(c) for c in counts]
-    weighted, stay = known[2][0], [None, None]
-    for d in (1, 0):
-        below = np.zeros_like(known[d][0])
-        np.add.at(below, parent[d + 1], weighted)
-        weighted = np.logaddexp(known[d][0], below) - np.log(2)
-        stay[d] = np.exp(known[d][0] - np.log(2) - weighted)
-    tables, done, left = [], np.zeros((1, 256)), np.ones((1, 256))
-    for d in range(3):
-        if d:
-            done, left = done[parent[d]], left[parent[d]]
-        tables.append(code_lengths(np.clip(done + left * known[d][1], 1e-7, 1 - 1e-7)))
-        if d < 2:
-            done, left = done + left * stay[d] * known[d][1], left * (1 - stay[d])
-    state = np.zeros((256, 256), np.int32)
-    state[one] = np.arange(1, len(one) + 1)[:, None]
-    state[two >> 8, two & 255] = np.arange(len(two)) + len(one) + 1
-    return state.ravel(), np.concatenate(tables)
-
-
-def long_contexts(code: np.ndarray, n: np.ndarray, depth: int, state: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Bits that the last byte of each code takes, from contexts of three to ``depth`` bytes.
+def descend(levels: list[Level], trust: list[np.ndarray], state: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """Follow the levels from short to long contexts.
+
+    ``state`` of a context is the probability of a one that shorter contexts account for, the
+    share left to longer ones, and the estimate of the longest context seen in training.
+    """
+    for level, own in zip(levels, trust):
+        done, left, last = state if level.up is None else (x[level.up] for x in state)
+        seen = level.total > 0
+        own = np.where(seen, own, 0)
+        state = done + left * own * level.one, left * (1 - own), np.where(seen, level.one, last)
+    return state
+
+
+def short_states(short: Short, asked: np.ndarray):
+    """For each decision: its keys after two bytes, those of the codes ``asked`` included, and their states for :func:`descend`."""
+    code = np.union1d(short.code, asked)
+    n = np.zeros(len(code), np.int64)
+    n[np.searchsorted(code, short.code)] = short.n
+    for (_, levels), (key, total) in zip(decisions(code, n, 2, 0), short.below):
+        below = np.zeros(len(levels[-1].key))
+        below[np.searchsorted(levels[-1].key, key)] = total
+        none = np.zeros(len(levels[0].key))
+        yield levels[-1].key, descend(levels, weigh(levels, below)[1], (none, none + 1, none + 0.5))
+
+
+def code_lengths(code: np.ndarray, n: np.ndarray, depth: int, short: Short) -> np.ndarray:
+    """Bits that the last byte of each code takes.
 
     ``code`` is sorted and has all training codes, with their counts, of every three bytes
     that it touches; codes to be scored that training has not seen have count 0.
     """
-    byte, levels = code & 255, []
-    p = np.exp2(-lengths[state[code >> 8 * (depth - 1)], byte].astype(float))
-    for d in range(3, depth + 1):
-        context = code >> 8 * (depth - d + 1)
-        start = np.append(True, context[1:] != context[:-1])
-        own = np.cumsum(start) - 1
-        total = np.bincount(own, n)
-        _, at, pair = np.unique(context << 8 | byte, return_index=True, return_inverse=True)
-        seen, prior = np.bincount(pair, n), PRIOR * p[at]
-        block = np.bincount(own[at], log_gamma(seen + prior) - log_gamma(prior)) + log_gamma(np.array(PRIOR)) - log_gamma(total + PRIOR)
-        p = (seen[pair] + PRIOR * p) / (total[own] + PRIOR)
-        levels.append((own, np.flatnonzero(start), block, p))
-    mixed, weighted = p, levels[-1][2]
-    for (own, _, block, p), (_, first, _, _) in zip(levels[-2::-1], levels[:0:-1]):
-        whole = np.logaddexp(block, np.bincount(own[first], weighted)) - np.log(2)
-        stay = np.exp(block - np.log(2) - whole)[own]
-        mixed, weighted = stay * p + (1 - stay) * mixed, whole
-    return -np.log2(mixed)
-
-
-def code_bits(rows: DataFrame, depth: int, state: np.ndarray, lengths: np.ndarray) -> DataFrame:
-    """Add ``bits`` to distinct codes and their counts; see :func:`long_contexts`."""
-    shared, shift = rows.sparkSession.sparkContext.broadcast((state, lengths)), 8 * (depth - 2)
+    bits, after_two = np.zeros(len(code)), np.unique(code >> 8 * (depth - 1) << 8 | code & 255)
+    for (bit, (two, *longer)), (key, state) in zip(decisions(code, n, depth, 2), short_states(short, after_two)):
+        at = np.searchsorted(key, two.key)
+        done, left, last = descend(longer, weigh(longer)[1], tuple(x[at] for x in state))
+        one = np.clip(done + left * last, 1e-9, 1 - 1e-9)[longer[-1].own]
+        bits -= np.log2(np.where(code >> bit & 1, one, 1 - one))
+    return bits
 
-    def run(batches):
-        code, n, size = [], [], 0
 
-        def ready(code, n):
-            return pa.RecordBatch.from_arrays([pa.array(code), pa.array(n), pa.array(long_contexts(code, n, depth, *shared.value))], names=["code", "n", "bits"])
+def by_context(rows: DataFrame, depth: int, work, schema: str) -> DataFrame:
+    """Run ``work`` on sorted codes, their counts and whether a row with count 0 asks for them.
 
+    Codes that share the last three bytes come together; rows that repeat a code are added up.
+    """
+    shift = 8 * (depth - 2)
+
+    def ready(code, n):
+        first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in work(code[first], np.add.reduceat(n, first), np.minimum.reduceat(n, first) == 0)],
+                                          names=[c.split()[0] for c in schema.split(", ")])
+
+    def run(batches):
+        code, n, size = [], [], 0
         for batch in batches:
+            if not batch.num_rows:
+                continue
             code.append(batch.column(0).to_numpy())
             n.append(batch.column(1).to_numpy())
             size += batch.num_rows
@@ -191,21 +237,38 @@ def code_bits(rows: DataFrame, depth: int, state: np.ndarray, lengths: np.ndarra
         if size:
             yield ready(np.concatenate(code), np.concatenate(n))
 
-    return rows.select("code", "n").repartition(F.shiftright("code", shift)).sortWithinPartitions("code").mapInArrow(
-        run, "code bigint, n bigint, bits double")
+    return rows.select("code", "n").repartition(F.shiftright("code", shift)).sortWithinPartitions("code").mapInArrow(run, schema)
+
+
+def code_bits(rows: DataFrame, depth: int, short: Short) -> DataFrame:
+    """``bits`` of each code of ``rows``, its whole count, and whether a row with count 0 asks for it."""
+    shared = rows.sparkSession.sparkContext.broadcast(short)
+    return by_context(rows, depth, lambda code, n, asked: (code, n, asked, code_lengths(code, n, depth, shared.value)),
+                      "code bigint, n bigint, asked boolean, bits double")
+
+
+def sums_below(code: np.ndarray, n: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bit, key after two bytes, and log probability of the training texts from contexts of three and more bytes."""
+    found = [(np.full(len(two.key), bit), two.key, np.bincount(longer[0].up, weigh(longer)[0], len(two.key)))
+             for bit, (two, *longer) in decisions(code, n, depth, 2)]
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def train(docs: DataFrame, depth: int = 5, text: str = "text") -> tuple[Contexts, np.ndarray]:
-    """Count all contexts of up to ``depth`` bytes (3 to 6) on the cluster, and build the model.
+def train(docs: DataFrame, depth: int = 5, text: str = "text") -> Contexts:
+    """Count all contexts of up to ``depth`` bytes (3 to 6) on the cluster, and weigh them.
 
-    Returns the contexts and the code lengths of all bytes after each context of up to two bytes.
+    The driver gets sums for contexts of two bytes, at most 65,536 however large the corpus.
     """
     counts = stored(count_grams(docs, depth, text))
-    short = counts.groupBy(F.shiftright("code", 8 * (depth - 1)).alias("context"), (F.col("code") % 256).alias("byte")).agg(F.sum("n").alias("n")).toPandas()
-    state, lengths = short_contexts(*(short[c].to_numpy(np.int64) for c in ("context", "byte", "n")))
-    least = max(1, int(short["n"].sum()) / FREQUENT)
-    top = code_bits(counts, depth, state, lengths).where(F.col("n") >= least).select("code", F.col("bits").cast("float")).toPandas().sort_values("code")
-    return Contexts(depth, counts, state, top["code"].to_numpy(np.int64), top["bits"].to_numpy(np.float32)), lengths
+    after_two = F.shiftleft(F.shiftright("code", 8 * (depth - 1)), 8) + F.col("code") % 256
+    pairs = counts.groupBy(after_two.alias("code")).agg(F.sum("n").alias("n")).toPandas().sort_values("code")
+    sums = by_context(counts, depth, lambda code, n, asked: sums_below(code, n, depth), "bit bigint, key bigint, total double")
+    sums = sums.groupBy("bit", "key").agg(F.sum("total").alias("total")).toPandas().sort_values("key")
+    below = [tuple(sums.loc[sums["bit"] == bit, c].to_numpy() for c in ("key", "total")) for bit in reversed(range(8))]
+    short = Short(pairs["code"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), below)
+    least = max(1, int(short.n.sum()) / FREQUENT)
+    top = code_bits(counts, depth, short).where(F.col("n") >= least).select("code", F.col("bits").cast("float")).toPandas().sort_values("code")
+    return Contexts(depth, counts, short, top["code"].to_numpy(np.int64), top["bits"].to_numpy(np.float32))
 
 
 class Lookup:
@@ -230,13 +293,13 @@ class Lookup:
         return self.bits[at], rare
 
 
-def score_texts(docs: DataFrame, model: tuple[Contexts, np.ndarray], text: str = "text", drop: tuple = ()) -> DataFrame:
+def score_texts(docs: DataFrame, model: Contexts, text: str = "text", drop: tuple = ()) -> DataFrame:
     """Add ``score``, the log10 probability of each text, and ``bits_per_byte``, its end counted as a byte.
 
     A null text counts as empty; an empty text has the probability of ending at once.
     """
-    (depth, counts, state, codes, bits), lengths = model
-    shared = docs.sparkSession.sparkContext.broadcast((codes, bits))
+    shared = docs.sparkSession.sparkContext.broadcast((model.codes, model.bits))
+    depth = model.depth  # tasks cannot take the model, which holds a table
 
     def prepare():
         lookup, row = Lookup(*shared.value), TaskContext.get().partitionId() << 40
@@ -258,7 +321,7 @@ def score_texts(docs: DataFrame, model: tuple[Contexts, np.ndarray], text: str =
     rows = stored(add_columns(docs, prepare, "_row bigint, _known double, _size bigint, _rare array<bigint>", (*drop, "score", "bits_per_byte")))
     rare = rows.select("_row", F.explode("_rare").alias("code"))
     asked = rare.select("code", F.lit(0).cast("bigint").alias("n")).distinct()
-    found = code_bits(counts.union(asked).groupBy("code").agg(F.sum("n").alias("n")), depth, state, lengths)
+    found = code_bits(model.counts.union(asked), model.depth, model.short).where("asked").select("code", "bits")
     more = rare.join(found, "code").groupBy("_row").agg(F.sum("bits").alias("_more"))
     whole = F.col("_known") + F.coalesce("_more", F.lit(0.0))
     out = rows.join(more, "_row", "left").withColumns({"score": -whole * float(np.log10(2)), "bits_per_byte": whole / F.col("_size")})

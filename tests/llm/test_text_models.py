@@ -1,5 +1,6 @@
 """Toxicity, language, quality and probability of texts.  All texts are made up for the tests."""
 
+import functools
 import math
 import random
 
@@ -64,11 +65,10 @@ def test_quality(spark, odd_docs, no_docs):
 
 def test_byte_model_is_a_probability_and_learns(spark, odd_docs, no_docs):
     docs, _ = labelled(spark)
-    contexts, lengths = context_tree.train(docs)
-    assert np.allclose(np.exp2(-lengths.astype(float)).sum(1), 1, atol=1e-3)
-    scored = context_tree.score_texts(docs.where("doc_id % 5 > 0"), (contexts, lengths)).agg(F.avg("bits_per_byte")).first()[0]
+    model = context_tree.train(docs)
+    scored = context_tree.score_texts(docs.where("doc_id % 5 > 0"), model).agg(F.avg("bits_per_byte")).first()[0]
     assert scored < 2.5
-    odd = {r.text: r for r in context_tree.score_texts(odd_docs, (contexts, lengths)).collect()}
+    odd = {r.text: r for r in context_tree.score_texts(odd_docs, model).collect()}
     assert odd[None].score == odd[""].score < 0 and len(odd) > 10
     untrained = context_tree.score_texts(odd_docs, context_tree.train(no_docs)).where("text = 'one'").first()
     assert math.isclose(untrained.bits_per_byte, 8, rel_tol=1e-6)
@@ -85,19 +85,61 @@ def test_byte_model_knows_rare_strings_of_a_large_corpus(spark, monkeypatch):
     assert len(scores) == 2 and scores[0] == scores[1] < 2.5
     monkeypatch.setattr(context_tree, "FREQUENT", 1_000)
     joined = context_tree.train(docs)
-    assert 0 < len(joined[0].codes) < len(model[0].codes)
+    assert 0 < len(joined.codes) < len(model.codes)
     both = [sorted(r.score for r in context_tree.score_texts(asked, m).collect()) for m in (model, joined)]
     assert np.allclose(*both, rtol=1e-5) and len(both[0]) == 5
 
 
-def test_bytes_after_long_contexts_have_probabilities():
+def test_byte_scores_equal_brute_force(spark):
+    """Weigh every context of every binary decision by recursion, and add up a text's decisions."""
+    known, asked, depth = ["the river and the stone", "", "then there", None, "the river"] * 3, ["the rivet", "then there", "", "xyzé the", None], 4
+
+    def seen(text):
+        data = bytes(depth) + (text or "").encode() + b"\xff"
+        for i in range(depth, len(data)):
+            for k in range(8):
+                yield data[i - depth:i], (k, data[i] >> 8 - k), data[i] >> 7 - k & 1
+
+    counts = {}
+    for context, node, one in (x for text in known for x in seen(text)):
+        for d in range(depth + 1):
+            counts.setdefault((context[depth - d:], node), [0, 0])[one] += 1
+
+    @functools.cache
+    def weighted(context, node):
+        zeros, ones = counts.get((context, node), (0, 0))
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == depth or not zeros + ones:
+            return own, own
+        below = sum(weighted(bytes([b]) + context, node)[1] for b in range(256) if (bytes([b]) + context, node) in counts)
+        return own, np.logaddexp(own, below) - math.log(2)
+
+    def probability(context, node, one, d=0):
+        here = context[depth - d:]
+        count = counts.get((here, node), (0, 0))
+        estimate = (count[one] + 0.5) / (sum(count) + 1)
+        if d == depth or (context[depth - d - 1:], node) not in counts:
+            return estimate
+        own, whole = weighted(here, node)
+        trust = math.exp(own - math.log(2) - whole)
+        return trust * estimate + (1 - trust) * probability(context, node, one, d + 1)
+
+    docs = [spark.createDataFrame(list(enumerate(x)), "doc_id bigint, text string") for x in (known, asked)]
+    rows = context_tree.score_texts(docs[1], context_tree.train(docs[0], depth)).collect()
+    assert len(rows) == len(asked)
+    for r in rows:
+        assert math.isclose(r.score, sum(math.log10(probability(*x)) for x in seen(r.text)), rel_tol=1e-5)
+
+
+def test_bytes_after_a_context_have_probabilities():
     code, n = np.unique(context_tree.grams([b"the river and the stone", b"", b"then there"] * 3, 5)[0], return_counts=True)
-    state, lengths = context_tree.short_contexts(code >> 32, code & 255, 0 * n)
+    pair, to = np.unique(code >> 32 << 8 | code & 255, return_inverse=True)
+    bit, key, total = context_tree.sums_below(code, n, 5)
+    short = context_tree.Short(pair, np.bincount(to, n).astype(np.int64), [(key[bit == b], total[bit == b]) for b in reversed(range(8))])
     every = np.unique(np.add.outer(code >> 8 << 8, np.arange(256)))
     counts = np.zeros(len(every), np.int64)
     counts[np.searchsorted(every, code)] = n
-    bits = context_tree.long_contexts(every, counts, 5, state, lengths)
-    assert np.allclose(np.exp2(-bits).reshape(-1, 256).sum(1), 1, atol=1e-3)
+    assert np.allclose(np.exp2(-context_tree.code_lengths(every, counts, 5, short)).reshape(-1, 256).sum(1), 1)
 
 
 def test_word_scores_equal_brute_force(spark, odd_docs, odd_texts, no_docs):
