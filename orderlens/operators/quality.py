@@ -2,14 +2,13 @@
 
 Hot keys: a single source file, order or category may carry a large share of
 the rows.  Every grouping here is a declarative aggregate with a map-side
-partial step (counts, min/max, ``max_by``, exact ``percentile_disc`` whose
-buffer is one counter per distinct value), so a hot key is collapsed inside
-each task before the shuffle rather than gathered in one task.
+partial step (counts, min/max, ``max_by``, counts per distinct price), so a hot
+key is collapsed inside each task before the shuffle rather than gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_order_date
@@ -92,13 +91,18 @@ def total_value_mismatches(raw: DataFrame, tolerance: float = 0.005) -> DataFram
 
 
 def category_lower_median(raw: DataFrame, value: str = "price") -> DataFrame:
-    """Exact lower median of the positive values per category (the ceil(m/2)-th smallest)."""
-    return (
+    """Exact lower median of the positive values per category (the ceil(m/2)-th smallest).
+
+    Rows are counted per category and value first, so a busy category sorts its distinct
+    values only, and may do so on disk.
+    """
+    counts = (
         raw.where(F.col("category").isNotNull() & (F.col(value) > F.lit(0.0)))
-        .groupBy("category")
-        .agg(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})")
-             .alias("category_median"))
+        .groupBy("category", value).agg(F.count(F.lit(1)).alias("n"))
     )
+    category = Window.partitionBy("category")
+    placed = counts.withColumns({"up_to": F.sum("n").over(category.orderBy(value)), "all": F.sum("n").over(category)})
+    return placed.where(F.col("up_to") * 2 >= F.col("all")).groupBy("category").agg(F.min(value).alias("category_median"))
 
 
 def detect_price_outliers(raw: DataFrame, factor: float = 10.0) -> DataFrame:

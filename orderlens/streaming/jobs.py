@@ -257,24 +257,21 @@ def stream_on_time_daily_revenue(spark: SparkSession, feed: Feed, loc: StreamLoc
 def write_routed_batch(batch: DataFrame, batch_id: int, outputs: dict) -> None:
     """Write one micro-batch to every output folder under ``batch=<id>``, replacing it.
 
-    The batch is cached so its source is read once for all outputs.
+    Each output reads from the batch's files the columns that it needs.  Nothing is kept on the
+    executors, so a large backlog does not fill their disks.
     """
-    batch.persist()
-    try:
-        for folder, select in outputs.items():
-            select(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
-    finally:
-        batch.unpersist()
+    for folder, select in outputs.items():
+        select(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
 
 def start_routed(df: DataFrame, outputs: dict, checkpoint: str, name: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Start a stream that writes each micro-batch to several folders from one read.
+    """Start a stream that writes each micro-batch to several folders.
 
-    ``outputs`` maps a folder to a function of the batch.  The batch is cached
-    for the writes, and each write goes to ``<folder>/batch=<id>`` with
-    overwrite, so a batch replayed after a failure replaces its own files and
-    every record lands once; each folder's files appear only at job commit.
+    ``outputs`` maps a folder to a function of the batch.  Each write goes to
+    ``<folder>/batch=<id>`` with overwrite, so a batch replayed after a failure
+    replaces its own files and every record lands once; each folder's files
+    appear only at job commit.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -292,7 +289,7 @@ def start_routed(df: DataFrame, outputs: dict, checkpoint: str, name: str,
 def stream_ingest_validation(spark: SparkSession, feed: Feed, loc: StreamLocation) -> DataFrame:
     """Route each arriving record to the clean or the quarantine folder.
 
-    One read of each micro-batch feeds both folders (see :func:`start_routed`).
+    Every micro-batch feeds both folders (see :func:`start_routed`).
     Returns (order_id, ingest_ts, source_file, valid, reasons) for every
     record, read back from the two folders, which together hold each record once.
     """
