@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import fits_broadcast
+from orderlens.session import materialize
 from orderlens.sources.catalog import replace_table
 
-#: Dimension and the fact column it describes.
-DIMENSIONS = {"date": "order_date", "category": "category", "region": "region", "segment": "customer_segment"}
+#: Dimension and its fact columns; the first one tells its members apart.
+DIMENSIONS = {"date": ["order_date", "year", "month"], "category": ["category"], "region": ["region"], "segment": ["customer_segment"]}
 MEASURES = ["price", "quantity", "total_value"]
 
 
@@ -18,6 +19,15 @@ def _with_dimension(facts: DataFrame, members: DataFrame, condition) -> DataFram
     return facts.join(F.broadcast(members) if fits_broadcast(members) else members, condition, "left")
 
 
+def dimension_members(fact: DataFrame) -> dict[str, DataFrame]:
+    """The distinct values of every dimension, from one pass over the fact."""
+    columns = [c for about in DIMENSIONS.values() for c in about]
+    found = materialize(fact.groupingSets(list(DIMENSIONS.values()), *columns).agg(F.grouping_id().alias("left_out")))
+    # Spark numbers a grouping by the columns that it leaves out, one bit each.
+    left_out = {name: int("".join("01"[c not in about] for c in columns), 2) for name, about in DIMENSIONS.items()}
+    return {name: found.where(F.col("left_out") == left_out[name]).select(*about) for name, about in DIMENSIONS.items()}
+
+
 def build_star_schema(fact: DataFrame) -> DataFrame:
     """Replace ``dim_date``, ``dim_category``, ``dim_region``, ``dim_segment`` and ``fact_orders``.
 
@@ -27,10 +37,9 @@ def build_star_schema(fact: DataFrame) -> DataFrame:
     """
     fact = fact.withColumn("order_date", F.col("order_date").cast("string"))
     facts, dims = fact, {}
-    for name, column in DIMENSIONS.items():
-        about = [column, "year", "month"] if name == "date" else [column]
-        members = fact.select(*about).distinct().select(F.monotonically_increasing_id().alias(f"{name}_key"), *about)
-        dims[name] = replace_table(members, f"dim_{name}")
+    for name, members in dimension_members(fact).items():
+        column = DIMENSIONS[name][0]
+        dims[name] = replace_table(members.select(F.monotonically_increasing_id().alias(f"{name}_key"), "*"), f"dim_{name}")
         keys = dims[name].select(f"{name}_key", F.col(column).alias(f"{name}_member"))
         facts = _with_dimension(facts, keys, F.col(column).eqNullSafe(F.col(f"{name}_member")))
     stored = replace_table(facts.select("order_id", *(f"{name}_key" for name in DIMENSIONS), *MEASURES), "fact_orders")
