@@ -51,7 +51,7 @@ def changed_orders(raw: DataFrame, changes: DataFrame) -> DataFrame:
     day = parse_order_date("order_date")
     version = F.struct(F.year(day).alias("year"), F.month(day).alias("month"), "category", "region", "customer_segment", "total_value", "ingest_ts")
     incoming = _latest(raw.select("order_id", version.alias("new")), "new").withColumn("block", F.floor(F.col("order_id") / IDS_PER_BLOCK))
-    blocks = [r.block for r in incoming.select("block").distinct().collect()]
+    blocks = [r.block for r in raw.select(F.floor(F.col("order_id") / IDS_PER_BLOCK).alias("block")).distinct().collect()]
     known = _latest(changes.where(F.col("block").isin(blocks)).select("order_id", F.col("new").alias("old")), "old")
     later = F.col("old").isNull() | (F.col("new.ingest_ts") > F.col("old.ingest_ts"))
     return incoming.join(known, "order_id", "left").where(later).select("order_id", "old", "new", "block")
