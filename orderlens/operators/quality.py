@@ -1,9 +1,10 @@
 """Feed-quality checks on the raw order feed: validation, duplicates, outliers, audits.
 
 Hot keys: a single source file, order or category may carry a large share of
-the rows.  Every grouping here is a declarative aggregate with a map-side
-partial step (counts, min/max, ``max_by``, counts per distinct price), so a hot
+the rows.  Every report here is a declarative aggregate with a map-side
+partial step (counts, min/max, counts per distinct price), so a hot
 key is collapsed inside each task before the shuffle rather than gathered in one task.
+Whole rows are not collapsed that way: see :func:`latest_order_versions`.
 """
 
 from __future__ import annotations
@@ -178,15 +179,13 @@ def inbound_file_audit(raw: DataFrame) -> DataFrame:
 def latest_order_versions(raw: DataFrame) -> DataFrame:
     """One row per order id: the delivered row with the greatest ``ingest_ts``, unchanged.
 
-    ``max_by`` has a partial aggregate, so an order delivered very many times
-    is reduced inside each task before the shuffle.
+    Rows go to their order's task as they are read.  Collapsing them earlier would sort each
+    input split in memory, and compressed files hold very many rows in a split.  A task sorts
+    its share of the orders, on disk if need be, also where one order was delivered very often.
     """
-    cols = raw.columns
-    latest = raw.groupBy("order_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != "order_id"]), F.col("ingest_ts"))
-        .alias("row")
-    )
-    return latest.select("order_id", *[F.col("row").getField(c).alias(c) for c in cols if c != "order_id"])
+    by_arrival = Window.partitionBy("order_id").orderBy("ingest_ts")
+    latest = raw.withColumn("_superseded", F.lead(F.lit(True)).over(by_arrival)).where("_superseded IS NULL")
+    return latest.select("order_id", *[c for c in raw.columns if c != "order_id"])
 
 
 def inbound_file_lateness(raw: DataFrame, grace_days: int = 3) -> DataFrame:
