@@ -14,11 +14,11 @@ from orderlens.sources.catalog import replace_table
 def order_versions(raw: DataFrame, buckets: int | None = None) -> DataFrame:
     """Number each order's versions and say when each was current and what it changed.
 
-    Rows equal in ``order_id`` and ``ingest_ts`` are copies of one delivery and count once; they
-    are dropped inside each task first, so an order delivered very often stays small.
+    Rows equal in ``order_id`` and ``ingest_ts`` are copies of one delivery and count once.  Rows
+    move to their order's task first and are sorted only there, for this and for the numbering.
     """
-    versions = raw.dropDuplicates(["order_id", "ingest_ts"])
-    versions = versions.repartition(buckets, "order_id") if buckets else versions
+    moved = raw.repartition(buckets, "order_id") if buckets else raw.repartition("order_id")
+    versions = moved.dropDuplicates(["order_id", "ingest_ts"])
     order = Window.partitionBy("order_id").orderBy("ingest_ts")
     before = F.lag(F.struct(*VERSION_COLUMNS)).over(order)
     numbered = versions.select("*", F.row_number().over(order).alias("version"), F.lead("ingest_ts").over(order).alias("valid_to"), before.alias("_before"))
