@@ -182,6 +182,11 @@ def stream_region_segment_mart(spark, feed, loc) -> DataFrame:
                         with_avg=False)
 
 
+def one_per_delivery(batch: DataFrame) -> DataFrame:
+    """Drop copies of a record inside a batch.  Records move by their key first, so that no task sorts a whole input split."""
+    return batch.repartition("order_id", "ingest_ts").dropDuplicates(["order_id", "ingest_ts"])
+
+
 def write_first_deliveries(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Store the batch's records that no earlier batch has stored, one per (order_id, ingest_ts).
 
@@ -189,7 +194,7 @@ def write_first_deliveries(batch: DataFrame, batch_id: int, folder: str) -> None
     batch's own days are compared.  A replayed batch ignores and replaces its own output.
     """
     key = ["order_id", "ingest_ts"]
-    fresh = batch.dropDuplicates(key).withColumn("arrival_day", F.to_date("ingest_ts"))
+    fresh = one_per_delivery(batch).withColumn("arrival_day", F.to_date("ingest_ts"))
     if path_kind(batch.sparkSession, folder):
         days = [r[0] for r in batch.select(F.to_date("ingest_ts")).distinct().collect()]
         stored = batch.sparkSession.read.schema(f"{SALES_RAW_SCHEMA}, batch BIGINT, arrival_day DATE").parquet(folder)
