@@ -34,11 +34,11 @@ def features(text: bytes) -> np.ndarray:
 def train_ftrl(examples: list[tuple[np.ndarray, int]], rate: float = 0.1, l1: float = 3.0, l2: float = 1.0,
                epochs: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Indices and values of the non-zero weights; index 2**BITS is the intercept, which has no penalty."""
-    z, n, penalty = np.zeros(2**BITS + 1), np.zeros(2**BITS + 1), np.full(2**BITS + 1, l1)
-    penalty[-1] = 0
+    z, n = np.zeros(2**BITS + 1), np.zeros(2**BITS + 1)
 
     def weights(i):
-        return np.where(np.abs(z[i]) <= penalty[i], 0, (np.sign(z[i]) * penalty[i] - z[i]) / ((1 + np.sqrt(n[i])) / rate + l2))
+        penalty = np.where(i == 2**BITS, 0, l1)
+        return np.where(np.abs(z[i]) <= penalty, 0, (np.sign(z[i]) * penalty - z[i]) / ((1 + np.sqrt(n[i])) / rate + l2))
 
     for epoch in range(epochs):
         for k in np.random.default_rng(epoch).permutation(len(examples)):
@@ -48,8 +48,10 @@ def train_ftrl(examples: list[tuple[np.ndarray, int]], rate: float = 0.1, l1: fl
             more = np.sqrt(n[i] + g * g)
             z[i] += g - (more - np.sqrt(n[i])) / rate * w
             n[i] += g * g
-    final = weights(np.arange(len(z)))
-    return np.flatnonzero(final), final[final != 0]
+    at = np.flatnonzero((z > l1) | (z < -l1))  # few; the others have no weight
+    at = np.union1d(at, [2**BITS])
+    final = weights(at)
+    return at[final != 0], final[final != 0]
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 12_000,
@@ -73,8 +75,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 12_000
         return work
 
     def learn(batches):
-        rows = [(np.frombuffer(f, np.uint32), y) for b in batches
-                for f, y in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+        # The features stay in the batches' own memory.
+        rows = [(np.frombuffer(f.as_buffer(), np.uint32), y) for b in batches for f, y in zip(b.column(0), b.column(1).to_pylist())]
         at, value = train_ftrl(rows)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(value)], names=["at", "value"])
 
