@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import add_columns, small, stored, texts
+from orderlens.llm.batches import add_columns, small, stored
 from orderlens.llm.tokens import shared_encoder
 
 
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_id
     def run(batches):
         encoder, end = shared_encoder(tokenizer), np.uint32(end_id).tobytes()
         for batch in small(batches):
-            ids = [encoder.encode(t) + end for t in texts(batch, text)]
+            ids = [x + end for x in encoder.encode_all(batch.column(text))]
             rows = [(row, i // size, x[i:i + size]) for row, x in enumerate(ids) for i in range(0, len(x), size)]
             at, piece, part = zip(*rows) if rows else ((), (), ())
             piece = np.array(piece, np.int64)

@@ -12,6 +12,9 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 SPACE_BEFORE_VISIBLE = re.compile(r" (?=\S)")
@@ -24,7 +27,7 @@ SEEN = [chr(MOVED.get(b, b)) for b in range(256)]
 
 
 class TextEncoder:
-    """``encode(text)`` gives the ids as little-endian unsigned 32-bit integers.
+    """``encode(text)`` and ``encode_all(texts)`` give the ids as little-endian unsigned 32-bit integers.
 
     They equal ``Tokenizer.encode(text, add_special_tokens=False).ids``.  At most twice
     ``remember`` chunks stay in memory: when as many are new, those that have not been used
@@ -71,25 +74,56 @@ class TextEncoder:
         known = marks and (self.known.get(base) or self.older.get(base)) or self.marks[line] + self.word(word, "" if line else self.space)
         return known + self.marks[marks]
 
+    def learn(self, chunks: list[str]) -> list[bytes]:
+        """The chunks' ids, from memory where they are known."""
+        ids = list(map(self.known.get, chunks))
+        new = [i for i, x in enumerate(ids) if x is None]
+        if len(self.known) + len(new) > self.remember:
+            self.older, self.known = self.known, {}
+        for i in new:
+            c = chunks[i]
+            ids[i] = self.known[c] = self.known.get(c) or self.older.get(c) or self.chunk(c)
+        return ids
+
     def encode(self, text: str) -> bytes:
+        if self.spaced:
+            first, *chunks = SPACE_BEFORE_VISIBLE.split(text)  # runs of white space stay in one chunk
+            return self.whole(first) + b"".join(self.learn(chunks))
+        return b"".join(self.learn(text.replace("\n", " ").split(" "))) if self.dropped else self.whole(text)
+
+    def encode_all(self, texts: pa.Array, at_once: int = 1_000_000) -> list[bytes]:
+        """``encode`` for every text of an Arrow array; a null counts as an empty text.
+
+        A chunk is looked up once for all texts that hold it, about ``at_once`` bytes of them at a time.
+        """
+        texts = texts.cast(pa.large_string()).fill_null("")
         if not (self.spaced or self.dropped):
-            return self.whole(text)
-        chunks = text.replace("\n", " \n" if self.spaced else " ").split(" ")
-        ids = list(map(self.known.get, chunks))
+            return [self.whole(t) for t in texts.to_pylist()]
+        part = np.cumsum(pc.binary_length(texts).to_numpy()) // at_once
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        return [ids for a, b in zip(cuts, cuts[1:]) for ids in self._encode_together(texts.slice(a, b - a))]
+
+    def _encode_together(self, texts: pa.Array) -> list[bytes]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n" if self.spaced else " "), " ")
+        seen = split.flatten().dictionary_encode()
+        chunks, at = seen.dictionary.to_numpy(zero_copy_only=False).tolist(), split.offsets.to_numpy()
+        single = np.zeros(len(texts), bool)
         if self.spaced:
-            ids[0] = self.whole(chunks[0])
-        if None in ids:
-            new = [i for i, x in enumerate(ids) if x is None]
-            if self.spaced and any(not c or c[0].isspace() and (c[0] != "\n" or not c[1:] or c[1].isspace()) for c in (chunks[i] for i in new)):
-                chunks = SPACE_BEFORE_VISIBLE.split(text)  # runs of white space stay in one chunk
-                ids = [self.whole(chunks[0]), *map(self.known.get, chunks[1:])]
-                new = [i for i, x in enumerate(ids) if x is None]
-            if len(self.known) + len(new) > self.remember:
-                self.older, self.known = self.known, {}
-            for i in new:
-                c = chunks[i]
-                ids[i] = self.known[c] = self.known.get(c) or self.older.get(c) or self.chunk(c)
-        return b"".join(ids)
+            # Texts with runs of white space have other chunks, and are encoded one by one.
+            odd = np.array([not c or c[0].isspace() and (c[0] != "\n" or not c[1:] or c[1].isspace()) for c in chunks], bool)
+            single = np.logical_or.reduceat(odd[seen.indices.to_numpy()], at[:-1]) if len(texts) else single
+            chunks = ["" if x else c for c, x in zip(chunks, odd)] if odd.any() else chunks
+        ids = pa.array(self.learn(chunks), pa.large_binary()).take(seen.indices)
+        ends, data = np.frombuffer(ids.buffers()[1], np.int64), memoryview(ids.buffers()[2] or b"")
+        out = []
+        for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+            if single[i]:
+                out.append(self.encode(texts[i].as_py()))
+            elif self.spaced:  # no space stands before the first chunk
+                out.append(self.whole(chunks[seen.indices[a].as_py()]) + data[ends[a + 1]:ends[b]])
+            else:
+                out.append(bytes(data[ends[a]:ends[b]]))
+        return out
 
 
 @lru_cache(maxsize=1)

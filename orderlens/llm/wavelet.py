@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import small, stored, texts
+from orderlens.llm.batches import small, stored
 from orderlens.llm.tokens import shared_encoder
 
 HEADER = struct.Struct("<4sqq")  # name of the format, number of ids, number of planes
@@ -131,9 +131,9 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id
 
         for batch in small(batches):
             id_type = batch.column(id_column).type
-            for name, t in zip(batch.column(id_column).to_pylist(), texts(batch, text)):
+            for name, ids in zip(batch.column(id_column).to_pylist(), encoder.encode_all(batch.column(text))):
                 names.append(name)
-                held.append(encoder.encode(t) + end)
+                held.append(ids + end)
                 size += len(held[-1]) // 4
                 if size >= shard_tokens:
                     yield full()

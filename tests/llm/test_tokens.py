@@ -5,6 +5,7 @@ from array import array
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,6 +31,21 @@ def test_chunked_encoding_equals_the_library(name, odd_texts):
         assert array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() == encoder.encode(text), repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_equal_the_library(name, odd_texts, monkeypatch):
+    tokenizer, encoder, rng = Tokenizer.from_file(path(name)), TextEncoder(path(name), remember=300), random.Random(3)
+    odd = ["".join(rng.choice(" \n\ta1'sÉé.,x\u3000\x1c") for _ in range(rng.randint(1, 30))) for _ in range(1500)]
+    texts = [None, "", "\n", "a\n b", *odd_texts, *odd]
+    want = [array("I", tokenizer.encode(t or "", add_special_tokens=False).ids).tobytes() for t in texts]
+    for at_once in (50, 1_000_000):
+        assert encoder.encode_all(pa.array(texts, pa.string()), at_once) == want
+    assert encoder.encode_all(pa.array([], pa.string())) == []
+    looked_up, learn = [], encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda chunks: looked_up.extend(chunks) or learn(chunks))
+    encoder.encode_all(pa.array(["the cat sat on the mat"] * 100))
+    assert sorted(looked_up) == ["cat", "mat", "on", "sat", "the"]
+
+
 def test_wavelet_matrix_answers():
     rng = np.random.default_rng(1)
     for n, top in ((0, 1), (1, 1), (64, 2), (1000, 50257), (777, 5)):
